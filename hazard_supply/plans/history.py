@@ -110,15 +110,6 @@ SELECT CAST(retrieved_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT aler
 FROM alert_areas GROUP BY 1
 """
 
-COUNTY_ALERT_COMPONENTS_SQL = """
-WITH RECURSIVE e AS (SELECT DISTINCT alert_id, county_fips FROM alert_areas),
-links AS (SELECT DISTINCT a.county_fips AS src, b.county_fips AS dst FROM e a JOIN e b USING (alert_id)),
-reach(src, dst) AS (SELECT src, dst FROM links UNION SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src),
-comp AS (SELECT src AS county_fips, min(dst) AS component FROM reach GROUP BY src)
-SELECT county_fips, component, count(*) OVER (PARTITION BY component) AS component_size FROM comp
-"""
-
-
 def county_weather_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.county_weather_history(alert_areas(spark, tables_dir))
 

@@ -55,13 +55,13 @@ class SnapshotSelectionError(ValueError):
     """No snapshot qualifies for a build."""
 
 
-def select_snapshot(snapshots: DataFrame, name: str | None = None) -> DataFrame:
-    """The snapshot a build uses: ``name`` for a replay, else the greatest ``alerts_*.json``.
+def choose_snapshot(snapshots: DataFrame, name: str | None = None):
+    """Name and retrieval instant of the snapshot a build uses.
 
-    Several copies of the chosen name: the earliest landed wins (ties:
-    smallest payload).  Fails when no candidate exists, the chosen name has a
-    bad stamp or its payload is empty.  Only the name, stamp and payload
-    length are brought to the driver for the check.
+    ``name`` for a replay, else the greatest ``alerts_*.json`` name.  Fails
+    when no candidate exists, the chosen name has a bad stamp or its first
+    landed payload is empty.  Only the name, stamp and payload length reach
+    the driver.
     """
     if name is not None:
         candidates = snapshots.where(F.col("file_name") == F.lit(name))
@@ -69,9 +69,9 @@ def select_snapshot(snapshots: DataFrame, name: str | None = None) -> DataFrame:
         names = snapshots.where(is_latest_candidate(F.col("file_name"))).select("file_name")
         newest = names.agg(F.max("file_name").alias("file_name"))
         candidates = snapshots.join(newest, "file_name", "left_semi")
-    chosen = first_landed(candidates).select(
-        "file_name", snapshot_stamp(F.col("file_name")).alias("retrieved_at"), "payload")
-    probe = chosen.select("file_name", "retrieved_at", F.length("payload").alias("n")).collect()
+    chosen = first_landed(candidates)
+    probe = chosen.select("file_name", snapshot_stamp(F.col("file_name")).alias("retrieved_at"),
+                          F.length("payload").alias("n")).collect()
     if not probe:
         what = f"named {name!r}" if name is not None else "named alerts_*.json"
         raise SnapshotSelectionError(f"no snapshot {what} has landed")
@@ -80,7 +80,14 @@ def select_snapshot(snapshots: DataFrame, name: str | None = None) -> DataFrame:
         raise SnapshotSelectionError(f"snapshot {row['file_name']!r} has a malformed retrieval stamp")
     if not row["n"]:
         raise SnapshotSelectionError(f"snapshot {row['file_name']!r} is empty")
-    return chosen
+    return row["file_name"], row["retrieved_at"]
+
+
+def select_snapshot(snapshots: DataFrame, name: str | None = None) -> DataFrame:
+    """The chosen snapshot as one row ``(file_name, retrieved_at, payload)``; see :func:`choose_snapshot`."""
+    chosen_name, _ = choose_snapshot(snapshots, name)
+    chosen = first_landed(snapshots.where(F.col("file_name") == F.lit(chosen_name)))
+    return chosen.select("file_name", snapshot_stamp(F.col("file_name")).alias("retrieved_at"), "payload")
 
 
 def landing_delays(snapshots: DataFrame) -> DataFrame:
