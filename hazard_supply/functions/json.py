@@ -81,6 +81,32 @@ def is_falsy(v: Column) -> Column:
             | ((k == "object") & (F.schema_of_variant(v) == "OBJECT<>")))
 
 
-def is_falsy_small(v: Column) -> Column:
-    """:func:`is_falsy` for values already known to be small (ids, code lists)."""
-    return is_falsy(v)
+def typed(v: Column) -> Column:
+    """A variant paired with its type name: ``struct(v, t)``, ``t`` from ``schema_of_variant``.
+
+    Computing the type once and passing the pair on keeps later
+    expressions small; use it for values that are normally scalars or short
+    lists (walking a large object is proportional to its size).
+    """
+    return F.struct(v.alias("v"), F.schema_of_variant(v).alias("t"))
+
+
+_NUMERIC = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
+
+
+def typed_string(x: Column) -> Column:
+    """Text of a typed JSON string; NULL for any other type (no coercion)."""
+    return F.when(x["t"] == "STRING", F.try_variant_get(x["v"], "$", "string"))
+
+
+def typed_falsy(x: Column) -> Column:
+    """Python-style falsiness of a typed value: absent, null, false, 0, '', [] or {}."""
+    v, t = x["v"], x["t"]
+    numeric = t.isin(*_NUMERIC) | t.startswith("DECIMAL")
+    return (v.isNull()
+            | (t == "VOID")
+            | ((t == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean"))
+            | (numeric & (F.try_variant_get(v, "$", "double") == 0))
+            | ((t == "STRING") & (F.try_variant_get(v, "$", "string") == ""))
+            | (t.startswith("ARRAY") & (F.array_size(as_array(v)) == 0))
+            | (t == "OBJECT<>"))

@@ -63,83 +63,111 @@ def document_error(doc: Column, retrieved_at: Column) -> Column:
             .when((J.kind(doc) != "object") | features.isNull(), F.lit("no_features_list")))
 
 
-def _category(v: Column) -> Column:
-    """Absent -> 'Unknown'; present -> stripped non-blank text, else NULL."""
-    return F.when(v.isNull(), F.lit("Unknown")).otherwise(non_blank(J.as_string(v)))
-
-
-def _time(v: Column) -> Column:
-    """struct(ok, ts): absent or JSON null -> (true, NULL); zoned ISO text -> (true, instant)."""
-    text = J.as_string(v)
-    ts = parse_iso_instant(text)
-    ok = v.isNull() | F.is_variant_null(v) | (text.isNotNull() & ts.isNotNull())
-    return F.struct(ok.alias("ok"), ts.alias("ts"))
-
-
 def _locate(f: Column, i: Column) -> Column:
     """Pass 1 over one feature: its index, whether it is an object, its properties and id."""
     return F.struct(
         i.cast("int").alias("feature_index"),
         J.is_object(f).alias("is_object"),
         J.field(f, "properties").alias("props"),
-        J.field(f, "id").alias("fid"),
+        J.typed(J.field(f, "id")).alias("fid"),
     )
 
 
 def _pick(a: Column) -> Column:
-    """Pass 2: the raw property values that are read (each extracted once)."""
+    """Pass 2: the property values that are read, each with its JSON type."""
     props = a["props"]
     geocode = J.field(props, "geocode")
     return F.struct(
         a["feature_index"].alias("feature_index"),
         a["is_object"].alias("is_object"),
         J.is_object(props).alias("props_object"),
-        F.when(J.is_falsy(a["fid"]), J.field(props, "id")).otherwise(a["fid"]).alias("id"),
-        J.field(props, "event").alias("event"),
-        J.field(props, "areaDesc").alias("area"),
-        J.field(props, "severity").alias("severity"),
-        J.field(props, "certainty").alias("certainty"),
-        J.field(props, "urgency").alias("urgency"),
-        F.when(J.is_object(geocode), J.field(geocode, "SAME")).alias("same"),
-        J.field(props, "effective").alias("effective"),
-        J.field(props, "expires").alias("expires"),
+        a["fid"].alias("fid"),
+        J.typed(J.field(props, "id")).alias("pid"),
+        J.typed(J.field(props, "event")).alias("event"),
+        J.typed(J.field(props, "areaDesc")).alias("area"),
+        J.typed(J.field(props, "severity")).alias("severity"),
+        J.typed(J.field(props, "certainty")).alias("certainty"),
+        J.typed(J.field(props, "urgency")).alias("urgency"),
+        J.typed(F.when(J.is_object(geocode), J.field(geocode, "SAME"))).alias("same"),
+        J.typed(J.field(props, "effective")).alias("effective"),
+        J.typed(J.field(props, "expires")).alias("expires"),
     )
 
 
-def _extract(p: Column) -> Column:
-    """Pass 3: clean and type the picked values."""
+def _texts(p: Column) -> Column:
+    """Pass 3: strings out of the typed values; the id falls back when falsy."""
+    def absent(x):
+        return x["v"].isNull()
+
+    def null_or_absent(x):
+        return x["v"].isNull() | (x["t"] == "VOID")
+
     return F.struct(
         p["feature_index"].alias("feature_index"),
         p["is_object"].alias("is_object"),
         p["props_object"].alias("props_object"),
-        non_blank(J.as_string(p["id"])).alias("alert_id"),
-        non_blank(J.as_string(p["event"])).alias("event"),
-        non_blank(J.as_string(p["area"])).alias("area_description"),
-        _category(p["severity"]).alias("severity"),
-        _category(p["certainty"]).alias("certainty"),
-        _category(p["urgency"]).alias("urgency"),
-        J.is_falsy(p["same"]).alias("no_codes"),
-        J.as_array(p["same"]).alias("same_list"),
-        _time(p["effective"]).alias("effective"),
-        _time(p["expires"]).alias("expires"),
+        F.when(J.typed_falsy(p["fid"]), J.typed_string(p["pid"]))
+         .otherwise(J.typed_string(p["fid"])).alias("id_text"),
+        J.typed_string(p["event"]).alias("event_text"),
+        J.typed_string(p["area"]).alias("area_text"),
+        absent(p["severity"]).alias("severity_absent"), J.typed_string(p["severity"]).alias("severity_text"),
+        absent(p["certainty"]).alias("certainty_absent"), J.typed_string(p["certainty"]).alias("certainty_text"),
+        absent(p["urgency"]).alias("urgency_absent"), J.typed_string(p["urgency"]).alias("urgency_text"),
+        J.typed_falsy(p["same"]).alias("no_codes"),
+        F.when(p["same"]["t"].startswith("ARRAY"), J.as_array(p["same"]["v"])).alias("same_list"),
+        null_or_absent(p["effective"]).alias("effective_null"),
+        J.typed_string(p["effective"]).alias("effective_text"),
+        null_or_absent(p["expires"]).alias("expires_null"),
+        J.typed_string(p["expires"]).alias("expires_text"),
+    )
+
+
+def _category(absent: Column, text: Column) -> Column:
+    """Absent -> 'Unknown'; present -> stripped non-blank text, else NULL."""
+    return F.when(absent, F.lit("Unknown")).otherwise(non_blank(text))
+
+
+def _extract(x: Column) -> Column:
+    """Pass 4: cleaned text, category defaults, code lists and parsed instants."""
+    return F.struct(
+        x["feature_index"].alias("feature_index"),
+        x["is_object"].alias("is_object"),
+        x["props_object"].alias("props_object"),
+        non_blank(x["id_text"]).alias("alert_id"),
+        non_blank(x["event_text"]).alias("event"),
+        non_blank(x["area_text"]).alias("area_description"),
+        _category(x["severity_absent"], x["severity_text"]).alias("severity"),
+        _category(x["certainty_absent"], x["certainty_text"]).alias("certainty"),
+        _category(x["urgency_absent"], x["urgency_text"]).alias("urgency"),
+        x["no_codes"].alias("no_codes"),
+        x["same_list"].alias("same_list"),
+        F.struct(x["effective_null"].alias("null"),
+                 parse_iso_instant(x["effective_text"]).alias("ts")).alias("effective"),
+        F.struct(x["expires_null"].alias("null"),
+                 parse_iso_instant(x["expires_text"]).alias("ts")).alias("expires"),
     )
 
 
 def _code(c: Column, j: Column) -> Column:
-    text = J.as_string(c)
-    county = county_from_same(text)
+    """One SAME list element: its text (strings only) and the county code."""
+    typed = J.typed(c)
+    return F.struct(j.cast("int").alias("code_index"), J.typed_string(typed).alias("same_code"))
+
+
+def _code_checked(c: Column) -> Column:
+    county = county_from_same(c["same_code"])
+    not_string = F.when(c["same_code"].isNull(), F.lit("same_not_string"))
     return F.struct(
-        j.cast("int").alias("code_index"),
-        text.alias("same_code"),
+        c["code_index"].alias("code_index"),
+        c["same_code"].alias("same_code"),
         county.alias("county_fips"),
-        F.when(text.isNull(), F.lit("same_not_string")).alias("list_error"),
-        F.when(text.isNull(), F.lit("same_not_string"))
-         .when(county.isNull(), F.lit("bad_county_code")).alias("code_error"),
+        not_string.alias("list_error"),
+        F.coalesce(not_string, F.when(county.isNull(), F.lit("bad_county_code"))).alias("code_error"),
     )
 
 
 def _assess(x: Column) -> Column:
-    """Second pass: errors per rule and the feature's first broken rule."""
+    """Pass 5: errors per rule and the feature's first broken rule."""
     feature_error = (F.when(~x["is_object"], F.lit("feature_not_object"))
                      .when(~x["props_object"], F.lit("properties_not_object")))
     id_error = F.when(x["alert_id"].isNull(), F.lit("bad_alert_id"))
@@ -149,19 +177,26 @@ def _assess(x: Column) -> Column:
                       .when(x["certainty"].isNull(), F.lit("bad_certainty"))
                       .when(x["urgency"].isNull(), F.lit("bad_urgency")))
     same_not_list = ~x["no_codes"] & x["same_list"].isNull()
-    codes = F.when(~x["no_codes"], F.transform(x["same_list"], _code))
+    codes = F.when(~x["no_codes"],
+                   F.transform(F.transform(x["same_list"], _code), _code_checked))
     has_code_rows = same_not_list | (F.coalesce(F.array_size(codes), F.lit(0)) > 0)
-    time_error = (F.when(~x["effective"]["ok"], F.lit("bad_effective"))
-                  .when(~x["expires"]["ok"], F.lit("bad_expires")))
-    per_code = F.filter(F.transform(codes, lambda c: F.coalesce(c["code_error"], time_error)),
-                        lambda e: e.isNotNull())
+    eff_ok = x["effective"]["null"] | x["effective"]["ts"].isNotNull()
+    exp_ok = x["expires"]["null"] | x["expires"]["ts"].isNotNull()
+    time_error = (F.when(~eff_ok, F.lit("bad_effective"))
+                  .when(~exp_ok, F.lit("bad_expires")))
+    first_code_error = F.get(F.filter(F.transform(codes, lambda c: c["code_error"]),
+                                      lambda e: e.isNotNull()), 0)
+    first_code0 = F.get(codes, 0)["code_error"]
+    # Codes are checked in order, and the times with each code, so a bad time
+    # surfaces at the first code unless that code is itself malformed.
+    per_code = F.coalesce(first_code0, F.when(has_code_rows & ~same_not_list, time_error), first_code_error)
     first = F.coalesce(
         feature_error, id_error,
         F.when(x["event"].isNull(), F.lit("bad_event")),
         category_error,
         F.when(x["area_description"].isNull(), F.lit("bad_area_description")),
         F.when(same_not_list, F.lit("same_not_list")),
-        F.get(per_code, 0),
+        per_code,
     )
     return F.struct(
         x["feature_index"].alias("feature_index"),
@@ -179,6 +214,26 @@ def _assess(x: Column) -> Column:
     )
 
 
+_PASS_CACHE: dict = {}
+
+
+def _feature_passes(spark) -> list[Column]:
+    """The feature-assessment expressions, built once per Spark application.
+
+    They refer to columns by name only, so the same unresolved expressions
+    can be reused by every query; building them costs thousands of calls
+    into the JVM, which would otherwise be repeated for each query.
+    """
+    key = spark.sparkContext.applicationId
+    if _PASS_CACHE.get("key") != key:
+        located = F.when(F.col("doc_error").isNull(),
+                         F.transform(_features_array(F.col("doc")), _locate))
+        steps = [F.transform("features", step) for step in (_pick, _texts, _extract, _assess)]
+        _PASS_CACHE.clear()
+        _PASS_CACHE.update(key=key, passes=[located] + steps)
+    return _PASS_CACHE["passes"]
+
+
 def assess_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot name with its document verdict and assessed features.
 
@@ -189,16 +244,13 @@ def assess_snapshots(snapshots: DataFrame) -> DataFrame:
     snaps = parse_documents(first_landed(snapshots))
     snaps = snaps.withColumn("retrieved_at", snapshot_stamp(F.col("file_name")))
     snaps = snaps.withColumn("doc_error", document_error(F.col("doc"), F.col("retrieved_at")))
-    located = F.when(F.col("doc_error").isNull(),
-                     F.transform(_features_array(F.col("doc")), _locate))
-    snaps = snaps.select("file_name", "landed_at", "retrieved_at", "doc_error", located.alias("_located"))
-    snaps = snaps.select("file_name", "landed_at", "retrieved_at", "doc_error",
-                         F.transform("_located", _pick).alias("_picked"))
-    extracted = F.transform("_picked", _extract)
-    snaps = snaps.select("file_name", "landed_at", "retrieved_at", "doc_error",
-                         extracted.alias("_features"))
-    snaps = snaps.select("file_name", "landed_at", "retrieved_at", "doc_error",
-                         F.transform("_features", _assess).alias("features"))
+    base = ["file_name", "landed_at", "retrieved_at", "doc_error"]
+    passes = _feature_passes(snapshots.sparkSession)
+    snaps = snaps.select(*base, passes[0].alias("features"))
+    # Each pass reads only fields of the previous one, so no JSON value is
+    # typed or parsed twice and the expressions stay small.
+    for step in passes[1:]:
+        snaps = snaps.select(*base, step.alias("features"))
     bad = F.get(F.filter("features", lambda f: f["error"].isNotNull()), 0)
     snaps = snaps.select("*", bad.alias("_bad"))
     first_error = F.coalesce(F.col("doc_error"), F.col("_bad.error"))
