@@ -99,17 +99,6 @@ SELECT as_of, CASE WHEN raw >= 60 THEN 'HIGH' WHEN raw >= 30 THEN 'MEDIUM' ELSE
 FROM s GROUP BY ALL
 """
 
-APPROX_COUNTY_ALERT_COUNT_SQL = """
-SELECT county_fips, count(DISTINCT alert_id)::DOUBLE AS approx_alerts, count(*) AS rows
-FROM alert_areas GROUP BY county_fips
-"""
-
-APPROX_DAILY_DISTINCT_ALERTS_SQL = """
-SELECT CAST(retrieved_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT alert_id)::DOUBLE AS approx_alerts,
-       count(DISTINCT retrieved_at) AS snapshots
-FROM alert_areas GROUP BY 1
-"""
-
 def county_weather_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.county_weather_history(alert_areas(spark, tables_dir))
 
