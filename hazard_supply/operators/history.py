@@ -201,7 +201,8 @@ def risk_band_timeline(facilities: DataFrame, alerts: DataFrame) -> DataFrame:
     baseline = (profile.select(F.explode(F.array(*[
         F.struct(F.lit(b).alias("risk_band"), F.col(f"n0_{b}").alias("n")) for b in BANDS])).alias("x"))
         .groupBy(F.col("x.risk_band").alias("risk_band")).agg(F.sum("x.n").alias("base")))
-    grid = instants.crossJoin(F.broadcast(baseline))  # baseline has exactly three rows
+    grid = instants.select("as_of", F.explode(F.array(*[F.lit(b) for b in BANDS])).alias("risk_band"))
+    grid = grid.join(F.broadcast(baseline), "risk_band")  # baseline has at most three rows
     out = grid.join(per, ["as_of", "risk_band"], "left").select(
         "as_of", "risk_band",
         (F.col("base") + F.coalesce("delta", F.lit(0))).cast("long").alias("facilities"),
@@ -216,12 +217,12 @@ def _exposure_by_instant(alerts: DataFrame, instants: DataFrame) -> DataFrame:
     UTC days they cover; instants carry their own day; the equi-join on
     day plus the inclusive interval test finds the covering intervals.
     """
-    span = instants.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi"))
+    lo = instants.agg(F.min("as_of")).scalar()
+    hi = instants.agg(F.max("as_of")).scalar()
     iv = (alerts.groupBy("county_fips", "effective_at", "expires_at")
           .agg(F.max("severity_rank").alias("rank")))
-    iv = iv.crossJoin(F.broadcast(span))  # one row
-    start = F.greatest(F.coalesce("effective_at", "lo"), F.col("lo"))
-    end = F.least(F.coalesce("expires_at", "hi"), F.col("hi"))
+    start = F.greatest(F.coalesce(F.col("effective_at"), lo), lo)
+    end = F.least(F.coalesce(F.col("expires_at"), hi), hi)
     iv = iv.where(start <= end).withColumn(
         "day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
     inst = instants.withColumn("day", F.to_date("as_of"))

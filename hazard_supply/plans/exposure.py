@@ -151,9 +151,11 @@ def join_exposure(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
 
 def build_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in alert_areas (every row) and in facility_stock, as one row."""
-    a = alert_areas(spark, tables_dir).agg(F.count(F.lit(1)).alias("alert_rows"))
-    f = facility_stock(spark, tables_dir).agg(F.count(F.lit(1)).alias("facility_rows"))
-    return a.crossJoin(f)  # both sides are single-row aggregates
+    a = alert_areas(spark, tables_dir).select(F.lit(1).alias("a"), F.lit(0).alias("f"))
+    f = facility_stock(spark, tables_dir).select(F.lit(0).alias("a"), F.lit(1).alias("f"))
+    counts = a.unionByName(f).agg(F.sum("a").alias("alert_rows"), F.sum("f").alias("facility_rows"))
+    return counts.select(F.coalesce("alert_rows", F.lit(0)).cast("long").alias("alert_rows"),
+                         F.coalesce("facility_rows", F.lit(0)).cast("long").alias("facility_rows"))
 
 
 def facility_risk(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
