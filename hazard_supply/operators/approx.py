@@ -20,9 +20,13 @@ def approx_county_alert_count(alerts: DataFrame) -> DataFrame:
 
 
 def approx_daily_distinct_alerts(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy(F.to_date("retrieved_at").alias("day")).agg(
-        F.approx_count_distinct("alert_id", DISTINCT_RSD).cast("double").alias("approx_alerts"),
-        F.count_distinct("retrieved_at").alias("snapshots"))
+    """Per UTC day: estimated distinct alerts and the exact number of retrievals."""
+    days = alerts.withColumn("day", F.to_date("retrieved_at"))
+    approx = days.groupBy("day").agg(
+        F.approx_count_distinct("alert_id", DISTINCT_RSD).cast("double").alias("approx_alerts"))
+    snaps = (days.select("day", "retrieved_at").distinct()
+             .groupBy("day").agg(F.count(F.lit(1)).alias("snapshots")))
+    return approx.join(snaps, "day").select("day", "approx_alerts", "snapshots")
 
 
 def approx_days_of_supply_quantiles(facilities: DataFrame) -> DataFrame:

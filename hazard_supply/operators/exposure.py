@@ -57,14 +57,17 @@ def weather_aggregates() -> list[Column]:
       smallest text, so the answer does not depend on partitioning
     * distinct event names in code-point order joined with '; '
 
-    All four are mergeable partial aggregates, so a hot county is combined
-    map-side before the shuffle.
+    The sets collected are the distinct alerts, events and (rank, severity)
+    pairs in force in one county at one instant, which stay small however
+    large the history grows.  All aggregates run hash-based with map-side
+    partial aggregation, so a hot county is combined before the shuffle.
     """
-    top = F.min(F.struct((-F.col("severity_rank")).alias("neg_rank"), F.col("severity").alias("severity")))
+    pairs = F.collect_set(F.struct((-F.col("severity_rank")).alias("neg_rank"),
+                                   F.col("severity").alias("severity")))
     return [
-        F.count_distinct("alert_id").alias("active_alert_count"),
+        F.array_size(F.collect_set("alert_id")).cast("long").alias("active_alert_count"),
         F.max("severity_rank").alias("highest_severity_rank"),
-        top["severity"].alias("highest_severity"),
+        F.array_min(pairs)["severity"].alias("highest_severity"),
         F.array_join(F.array_sort(F.collect_set("event")), "; ").alias("active_events"),
     ]
 
@@ -75,7 +78,8 @@ def county_weather(active: DataFrame, keys: tuple[str, ...] = ("county_fips",))
 
 
 def county_alert_count(active: DataFrame) -> DataFrame:
-    return active.groupBy("county_fips").agg(F.count_distinct("alert_id").alias("active_alert_count"))
+    return active.groupBy("county_fips").agg(
+        F.array_size(F.collect_set("alert_id")).cast("long").alias("active_alert_count"))
 
 
 def county_max_rank(active: DataFrame) -> DataFrame:
@@ -83,8 +87,9 @@ def county_max_rank(active: DataFrame) -> DataFrame:
 
 
 def county_top_severity(active: DataFrame) -> DataFrame:
-    top = F.min(F.struct((-F.col("severity_rank")).alias("neg_rank"), F.col("severity").alias("severity")))
-    return active.groupBy("county_fips").agg(top["severity"].alias("highest_severity"))
+    pairs = F.collect_set(F.struct((-F.col("severity_rank")).alias("neg_rank"),
+                                   F.col("severity").alias("severity")))
+    return active.groupBy("county_fips").agg(F.array_min(pairs)["severity"].alias("highest_severity"))
 
 
 def county_event_list(active: DataFrame) -> DataFrame:

@@ -26,18 +26,24 @@ def county_weather_history(alerts: DataFrame) -> DataFrame:
 def alert_lifecycle(alerts: DataFrame) -> DataFrame:
     """One record per alert: first and last retrieval, snapshots, counties, top rank.
 
-    ``last_expires`` is the greatest non-null expiry among the rows of the
-    last retrieval: the maximum of (retrieved_at, expires_at) pairs, where
-    a NULL expiry sorts below any instant.
+    Rows are first reduced to one per (alert, retrieval instant), carrying
+    that retrieval's greatest expiry and rank; the alert record then takes
+    the expiry of its latest retrieval (``max_by`` over unique instants).
+    Distinct counties come from a separate distinct (alert, county) count.
+    Every step is a hash aggregate; no struct buffers, no row expansion.
     """
-    latest = F.max(F.struct(F.col("retrieved_at").alias("t"), F.col("expires_at").alias("e")))
-    return alerts.groupBy("alert_id").agg(
+    per_retrieval = alerts.groupBy("alert_id", "retrieved_at").agg(
+        F.max("expires_at").alias("e"), F.max("severity_rank").alias("r"))
+    life = per_retrieval.groupBy("alert_id").agg(
         F.min("retrieved_at").alias("first_seen"),
         F.max("retrieved_at").alias("last_seen"),
-        F.count_distinct("retrieved_at").alias("snapshots"),
-        F.count_distinct("county_fips").alias("counties"),
-        F.max("severity_rank").alias("max_rank"),
-        latest["e"].alias("last_expires"))
+        F.count(F.lit(1)).alias("snapshots"),
+        F.max("r").alias("max_rank"),
+        F.max_by("e", "retrieved_at").alias("last_expires"))
+    counties = (alerts.select("alert_id", "county_fips").distinct()
+                .groupBy("alert_id").agg(F.count(F.lit(1)).alias("counties")))
+    return life.join(counties, "alert_id").select(
+        "alert_id", "first_seen", "last_seen", "snapshots", "counties", "max_rank", "last_expires")
 
 
 def retrieval_instants(alerts: DataFrame) -> DataFrame:
@@ -91,19 +97,27 @@ def snapshot_changes(alerts: DataFrame) -> DataFrame:
 def latest_alert_state(alerts: DataFrame) -> DataFrame:
     """Per (alert, county): last retrieval listing it and whether the newest one still does."""
     newest = exposure.latest_retrieval(alerts)
-    return (alerts.groupBy("alert_id", "county_fips")
+    listings = alerts.select("alert_id", "county_fips", "retrieved_at").distinct()
+    return (listings.groupBy("alert_id", "county_fips")
             .agg(F.max("retrieved_at").alias("last_retrieved"),
-                 F.count_distinct("retrieved_at").alias("listings"))
+                 F.count(F.lit(1)).alias("listings"))
             .withColumn("still_listed", F.col("last_retrieved") == newest))
 
 
 def event_county_coverage(alerts: DataFrame) -> DataFrame:
-    """Per event text: distinct alerts, counties reached, rows and top rank."""
-    return alerts.groupBy("event").agg(
-        F.count_distinct("alert_id").alias("alerts"),
-        F.count_distinct("county_fips").alias("counties"),
-        F.count(F.lit(1)).alias("rows"),
-        F.max("severity_rank").alias("max_rank"))
+    """Per event text: distinct alerts, counties reached, rows and top rank.
+
+    Each distinct count is its own distinct-then-count branch, joined on the
+    event (one row per event on each side).
+    """
+    totals = alerts.groupBy("event").agg(F.count(F.lit(1)).alias("rows"),
+                                         F.max("severity_rank").alias("max_rank"))
+    n_alerts = (alerts.select("event", "alert_id").distinct()
+                .groupBy("event").agg(F.count(F.lit(1)).alias("alerts")))
+    n_counties = (alerts.select("event", "county_fips").distinct()
+                  .groupBy("event").agg(F.count(F.lit(1)).alias("counties")))
+    return (totals.join(n_alerts, "event").join(n_counties, "event")
+            .select("event", "alerts", "counties", "rows", "max_rank"))
 
 
 def county_alert_episodes(alerts: DataFrame) -> DataFrame:
