@@ -225,3 +225,12 @@ def test_report_csv_keeps_values_verbatim(spark, scratch):
     text = open(files[0], encoding="utf-8").read().splitlines()
     assert text[0].startswith("facility_id,name,county_fips,resource_type,")
     assert text[1].startswith("F1,,00001,x,") and text[2].startswith('F2,"Depot, ""North""",00001, padded ,')
+
+
+def test_line_numbers_per_file(spark, scratch):
+    inv = os.path.join(scratch, "inventory")
+    header = "facility_id,name,county_fips,resource_type,on_hand_units,daily_demand_units,safety_stock_days\n"
+    land(inv, "a.csv", header + "".join(f"A{i},\"n\nm\",37001,w,1,1,1\n" for i in range(5)))
+    land(inv, "b.csv", header + "".join(f"B{i},n,37001,w,1,1,1\n" for i in range(3)))
+    got = sorted((r["file_name"], r["line_no"], r["facility_id"]) for r in read_facility_csv(spark, inv).collect())
+    assert got == sorted([("a.csv", i + 2, f"A{i}") for i in range(5)] + [("b.csv", i + 2, f"B{i}") for i in range(3)])
