@@ -105,6 +105,16 @@ SELECT county_fips, place, facility_id, risk_score, risk_band FROM (
   SELECT *, row_number() OVER (PARTITION BY county_fips ORDER BY risk_score DESC, facility_id) AS place
   FROM ({FACILITY_RISK_SQL})) WHERE place <= 3
 """
+COUNTY_UNITS_AT_RISK_SQL = f"""
+SELECT f.county_fips, f.resource_type, count(*) AS facilities, sum(f.on_hand_units)::BIGINT AS units_on_hand,
+       sum(f.daily_demand_units)::BIGINT AS daily_demand,
+       round(sum(f.on_hand_units)::DOUBLE / sum(f.daily_demand_units) * 100) / 100 AS days_of_cover,
+       any_value(w.highest_severity) AS highest_severity, any_value(w.active_alert_count) AS active_alert_count
+FROM facility_stock f JOIN ({WEATHER_SQL}) w USING (county_fips)
+WHERE w.highest_severity_rank >= 3
+GROUP BY f.county_fips, f.resource_type
+"""
+
 BUILD_COUNTS_SQL = """
 SELECT (SELECT count(*) FROM alert_areas) AS alert_rows, (SELECT count(*) FROM facility_stock) AS facility_rows
 """
@@ -199,3 +209,8 @@ def county_risk_summary(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
 
 def top_facilities_per_county(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return risk.top_per_county(facility_risk(spark, tables_dir, as_of), 3)
+
+
+def county_units_at_risk(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Units on hand and daily demand per county and resource type under a Severe or Extreme alert."""
+    return dashboards.county_units_at_risk(facility_stock(spark, tables_dir), _weather(spark, tables_dir, as_of))
