@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazard_supply.operators import exposure
@@ -46,6 +46,25 @@ def alert_lifecycle(alerts: DataFrame) -> DataFrame:
         "alert_id", "first_seen", "last_seen", "snapshots", "counties", "max_rank", "last_expires")
 
 
+def lifecycle_aggregates() -> list[Column]:
+    """The alert record as one aggregation, for incremental (streaming) state.
+
+    Distinct retrievals and counties are kept as sets, which stay as small
+    as one alert's lifetime; the latest expiry is the maximum of
+    (retrieved_at, expires_at) pairs, where a NULL expiry sorts below any
+    instant.
+    """
+    latest = F.max(F.struct(F.col("retrieved_at").alias("t"), F.col("expires_at").alias("e")))
+    return [
+        F.min("retrieved_at").alias("first_seen"),
+        F.max("retrieved_at").alias("last_seen"),
+        F.array_size(F.collect_set("retrieved_at")).cast("long").alias("snapshots"),
+        F.array_size(F.collect_set("county_fips")).cast("long").alias("counties"),
+        F.max("severity_rank").alias("max_rank"),
+        latest["e"].alias("last_expires"),
+    ]
+
+
 def retrieval_instants(alerts: DataFrame) -> DataFrame:
     """Distinct retrieval instants with the one before and after each.
 

@@ -68,9 +68,13 @@ def archive_snapshots(spark: SparkSession, snapshots: DataFrame, path: str) -> i
     after a crash a rerun anti-joins on the archived seconds and writes the
     rest, neither losing nor repeating a second.  Returns the rows appended.
     """
-    archived = read_archive(spark, path).select("retrieved_at")
-    fresh = winners(snapshots).join(archived, "retrieved_at", "left_anti")
-    fresh = fresh.checkpoint()  # fix the batch before counting and writing it
+    candidates = winners(snapshots).checkpoint()  # fix the batch before reading the archive
+    # Only the archive partitions of the candidates' retrieval dates can hold
+    # their seconds; the date list has one entry per day in the batch.
+    dates = [r["retrieved_date"] for r in candidates.select("retrieved_date").distinct().collect()]
+    archived = (read_archive(spark, path).where(F.col("retrieved_date").isin(dates))
+                .select("retrieved_at"))
+    fresh = candidates.join(archived, "retrieved_at", "left_anti").checkpoint()
     n = fresh.count()
     if n:
         (fresh.select(*[f.name for f in ARCHIVE.fields])

@@ -6,7 +6,10 @@ Every sink is written from ``foreachBatch`` so that a replayed micro-batch
 * append-only sinks keyed by an instant anti-join on what is already there;
 * per-batch outputs are written to a ``batch_id`` partition with dynamic
   partition overwrite, so a replay replaces its own partition;
-* keyed state tables are kept as a change log: each batch recomputes the
-  keys it touched from the accumulated input and appends their new values;
-  the current table is the latest value per key.
+* keyed tables (alert records, per-instant county weather) are streaming
+  aggregations whose state lives in Spark's state store; every updated key
+  is appended to a change log and the current table is the latest value
+  per key;
+* inventory verdicts, which depend on whole files, re-validate only the
+  files a batch touched, read back from an input log partitioned by file.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazard_supply.operators import facilities as fac_ops
-from hazard_supply.operators import history
+from hazard_supply.operators import exposure, history
 from hazard_supply.operators import snapshots as S
 from hazard_supply.schemas import ALERT_COLUMNS
 from hazard_supply.sources import archive as arc
@@ -76,55 +76,61 @@ def normalized_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- keyed upserts
 
-def keyed_stream(spark: SparkSession, rows: DataFrame, keys: list[str],
-                 compute: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str,
-                 extra: Callable[[DataFrame, int], None] | None = None) -> None:
-    """Maintain ``compute`` per key as rows arrive in any order, late rows included.
+def aggregate_stream(spark: SparkSession, aggregated: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Run a streaming aggregation and log every updated key to ``out_dir/changes``.
 
-    Input rows accumulate in ``out_dir/input`` (one partition per batch).
-    For each batch, the keys it touches are recomputed from all accumulated
-    rows of those keys and appended to the change log ``out_dir/changes``.
+    The aggregation state lives in Spark's state store under the checkpoint,
+    so each micro-batch costs work proportional to its own rows and the keys
+    it touches, and late rows of old keys simply update those keys.
     """
-    input_path, changes_path = f"{out_dir}/input", f"{out_dir}/changes"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, input_path)
-        everything = read_batches(spark, input_path).drop("batch_id")
-        touched = batch.select(*keys).distinct()
-        relevant = everything.join(touched, keys, "left_semi")
-        write_batch(compute(relevant), batch_id, changes_path)
-        if extra is not None:
-            extra(relevant, batch_id)
+    def handle(updated: DataFrame, batch_id: int) -> None:
+        write_batch(updated, batch_id, f"{out_dir}/changes")
 
-    run_to_end(rows, handle, checkpoint)
+    q = (aggregated.writeStream.outputMode("update").foreachBatch(handle)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
 
 
 def current(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The keyed table maintained by :func:`keyed_stream`."""
+    """The keyed table kept by :func:`aggregate_stream` or :func:`facility_validation_stream`."""
     return latest_per_key(read_batches(spark, f"{out_dir}/changes"), keys)
 
 
 def lifecycle_stream(spark: SparkSession, alerts: DataFrame, out_dir: str, checkpoint: str) -> None:
-    keyed_stream(spark, alerts, ["alert_id"], history.alert_lifecycle, out_dir, checkpoint)
+    """Per-alert history records kept in the state store, upserted as rows arrive."""
+    aggregate_stream(spark, alerts.groupBy("alert_id").agg(*history.lifecycle_aggregates()), out_dir, checkpoint)
 
 
 def weather_history_stream(spark: SparkSession, alerts: DataFrame, out_dir: str, checkpoint: str) -> None:
-    keyed_stream(spark, alerts, ["retrieved_at", "county_fips"], history.county_weather_history,
-                 out_dir, checkpoint)
+    """Per (retrieval instant, county) weather kept in the state store; late rows update old instants."""
+    active = history.self_active(alerts)
+    aggregate_stream(spark, active.groupBy("retrieved_at", "county_fips").agg(*exposure.weather_aggregates()),
+                     out_dir, checkpoint)
 
 
 def facility_validation_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Keep each inventory file's verdict current; quarantine its bad lines.
 
     A file is re-validated whole whenever any of its lines arrives, because
-    a late line can change which later line repeats a facility id.
+    a late line can change which later line repeats a facility id.  Lines
+    accumulate partitioned by file, so a batch reads back only the files it
+    touched.
     """
-    def report(relevant: DataFrame) -> DataFrame:
-        return fac_ops.facility_validation_report(fac_ops.validate_facilities(relevant))
+    input_path, changes_path = f"{out_dir}/input", f"{out_dir}/changes"
 
-    def quarantine(relevant: DataFrame, batch_id: int) -> None:
-        bad = (fac_ops.validate_facilities(relevant).where(F.col("error").isNotNull())
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(int(batch_id)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_name", "batch_id").parquet(input_path))
+        touched = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
+        if not touched:
+            return
+        relevant = (spark.read.parquet(input_path).where(F.col("file_name").isin(touched))
+                    .drop("batch_id"))
+        checked = fac_ops.validate_facilities(relevant).checkpoint()
+        write_batch(fac_ops.facility_validation_report(checked), batch_id, changes_path)
+        bad = (checked.where(F.col("error").isNotNull())
                .select("file_name", "line_no", "facility_id", "error"))
         write_batch(bad, batch_id, f"{out_dir}/quarantine")
 
-    keyed_stream(spark, lines, ["file_name"], report, out_dir, checkpoint, extra=quarantine)
+    run_to_end(lines, handle, checkpoint)
