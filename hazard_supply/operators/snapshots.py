@@ -20,7 +20,7 @@ from hazard_supply.functions.severity import severity_rank
 from hazard_supply.functions.text import non_blank
 from hazard_supply.functions.timestamps import parse_iso_instant, snapshot_stamp
 from hazard_supply.schemas import ALERT_COLUMNS
-from hazard_supply.sources.snapshots import first_landed
+from hazard_supply.sources.snapshots import first_landed_keys, keep_first_landed, with_digest
 
 # Feature-level rules, in the order the first broken one is reported; the
 # per-code rules follow, code by code.
@@ -237,14 +237,17 @@ def _feature_passes(spark) -> list[Column]:
 def assess_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot name with its document verdict and assessed features.
 
+    The copy used for a name is its earliest landed one (ties: smallest
+    payload).
+
     Columns: file_name, landed_at, retrieved_at, doc_error, features (array of
     assessed feature structs, NULL unless the document is valid), first_error,
     error_feature, status.
     """
-    snaps = parse_documents(first_landed(snapshots))
+    snaps = parse_documents(with_digest(snapshots))
     snaps = snaps.withColumn("retrieved_at", snapshot_stamp(F.col("file_name")))
     snaps = snaps.withColumn("doc_error", document_error(F.col("doc"), F.col("retrieved_at")))
-    base = ["file_name", "landed_at", "retrieved_at", "doc_error"]
+    base = ["file_name", "landed_at", "digest", "retrieved_at", "doc_error"]
     passes = _feature_passes(snapshots.sparkSession)
     snaps = snaps.select(*base, passes[0].alias("features"))
     # Each pass reads only fields of the previous one, so no JSON value is
@@ -254,19 +257,23 @@ def assess_snapshots(snapshots: DataFrame) -> DataFrame:
     bad = F.get(F.filter("features", lambda f: f["error"].isNotNull()), 0)
     snaps = snaps.select("*", bad.alias("_bad"))
     first_error = F.coalesce(F.col("doc_error"), F.col("_bad.error"))
-    return fence(snaps.select(
-        "file_name", "landed_at", "retrieved_at", "doc_error", "features",
+    assessed = fence(snaps.select(
+        "file_name", "landed_at", "digest", "retrieved_at", "doc_error", "features",
         first_error.alias("first_error"),
         F.when(F.col("doc_error").isNull(), F.col("_bad.feature_index")).alias("error_feature"),
         F.when(first_error.isNull(), "valid").otherwise("rejected").alias("status")))
+    # Every landed copy is assessed where it was read; only the compact
+    # assessment of the winning copy of each name crosses the network.
+    return keep_first_landed(assessed, first_landed_keys(snapshots)).drop("digest")
 
 
 def validate_snapshots(snapshots: DataFrame) -> DataFrame:
     """Per snapshot name: retrieval instant and the first failing document check."""
-    snaps = parse_documents(first_landed(snapshots))
+    snaps = parse_documents(with_digest(snapshots))
     ts = snapshot_stamp(F.col("file_name"))
-    return fence(snaps.select("file_name", ts.alias("retrieved_at"),
-                              document_error(F.col("doc"), ts).alias("error")))
+    checked = fence(snaps.select("file_name", "landed_at", "digest", ts.alias("retrieved_at"),
+                                 document_error(F.col("doc"), ts).alias("error")))
+    return keep_first_landed(checked, first_landed_keys(snapshots)).select("file_name", "retrieved_at", "error")
 
 
 def snapshot_alert_counts(snapshots: DataFrame) -> DataFrame:
@@ -275,12 +282,13 @@ def snapshot_alert_counts(snapshots: DataFrame) -> DataFrame:
     0 for an object without ``features``; NULL when the payload is not
     strict JSON, not an object, or ``features`` is not an array.
     """
-    snaps = parse_documents(first_landed(snapshots))
+    snaps = parse_documents(with_digest(snapshots))
     feats = J.field(F.col("doc"), "features")
-    count = (F.when(F.col("doc").isNull() | (J.kind(F.col("doc")) != "object"), F.lit(None))
+    count = (F.when(F.col("doc").isNull() | ~J.is_object(F.col("doc")), F.lit(None))
              .when(feats.isNull(), F.lit(0))
              .otherwise(F.array_size(J.as_array(feats))))
-    return fence(snaps.select("file_name", count.cast("int").alias("feature_count")))
+    counted = fence(snaps.select("file_name", "landed_at", "digest", count.cast("int").alias("feature_count")))
+    return keep_first_landed(counted, first_landed_keys(snapshots)).select("file_name", "feature_count")
 
 
 def _valid_features(assessed: DataFrame) -> DataFrame:

@@ -38,6 +38,45 @@ def first_landed(snapshots: DataFrame) -> DataFrame:
                     F.col("_w.payload").alias("payload")))
 
 
+def with_digest(snapshots: DataFrame) -> DataFrame:
+    """Add ``digest``: the SHA-256 of the payload, a fixed-size stand-in for it."""
+    return snapshots.withColumn("digest", F.sha2("payload", 256))
+
+
+def first_landed_keys(snapshots: DataFrame) -> DataFrame:
+    """``(file_name, landed_at, digest)`` of the copy to use for each file name.
+
+    The earliest landed copy wins; when copies with different payloads land
+    at that same instant, the smallest payload wins.  Payloads are read and
+    hashed once into a small checkpointed key table; they are read again
+    only when such a tie actually exists, and then only tied rows move.
+    """
+    keyed = with_digest(snapshots).select("file_name", "landed_at", "digest").checkpoint()
+    earliest = keyed.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    at_earliest = keyed.join(earliest, ["file_name", "landed_at"], "left_semi").distinct()
+    counts = at_earliest.groupBy("file_name", "landed_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("digest").alias("digest"))
+    single = counts.where(F.col("_n") == 1).select("file_name", "landed_at", "digest")
+    tied = counts.where(F.col("_n") > 1).select("file_name", "landed_at")
+    if not tied.take(1):
+        return single
+    broken = (snapshots.join(tied, ["file_name", "landed_at"], "left_semi")
+              .groupBy("file_name", "landed_at").agg(F.min("payload").alias("_p"))
+              .select("file_name", "landed_at", F.sha2("_p", 256).alias("digest")))
+    return single.unionByName(broken)
+
+
+def keep_first_landed(copies: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``copies`` (one per landed copy, with ``digest``) for the winning copies only.
+
+    Identical copies share a key, so one of them is kept.  ``copies`` should
+    already be reduced to what later steps need: this is where rows cross
+    the network.
+    """
+    triple = ["file_name", "landed_at", "digest"]
+    return copies.join(keys, triple, "left_semi").dropDuplicates(triple)
+
+
 def stamp_snapshots(snapshots: DataFrame) -> DataFrame:
     """Retrieval instant of each distinct file name; ``bad_stamp`` when malformed."""
     names = snapshots.select("file_name").distinct()

@@ -102,6 +102,13 @@ def crafted(spark):
     rows = [(f"alerts_202608{i % 28 + 1:02d}T{i % 24:02d}0000Z.json", T0, payload)
             for i, payload in enumerate(CASES.values())]
     rows.append(("alerts_bad-stamp.json", T0, doc(feature())))
+    # Copies of one name: same instant with different payloads (smallest wins),
+    # identical repeats, and an earlier copy listed after a later one.
+    rows.append(("alerts_20260830T000000Z.json", T0, doc(feature(severity=None))))
+    rows.append(("alerts_20260830T000000Z.json", T0, doc(feature(event="Zeta Warning"))))
+    rows.append(("alerts_20260830T000000Z.json", T0, doc(feature(event="Zeta Warning"))))
+    rows.append(("alerts_20260831T000000Z.json", T0, doc(feature(event="Later"))))
+    rows.append(("alerts_20260831T000000Z.json", T0 - dt.timedelta(hours=1), doc(feature(event="Earlier"))))
     df = spark.createDataFrame(rows, SNAPSHOTS)
     return rows, S.assess_snapshots(df).cache()
 
@@ -150,7 +157,7 @@ def test_operator_views(crafted):
     assert times.where(F.col("error") == "bad_effective").count() == 4
     cats = S.default_categories(assessed)
     assert cats.where(F.col("severity") == "severe").count() == 1
-    assert cats.where(F.col("error") == "bad_severity").count() == 2
+    assert cats.where(F.col("error") == "bad_severity").count() == 3
     text = S.clean_required_text(assessed)
     assert text.where(F.col("error") == "bad_event").count() == 3
 
