@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazard_supply.functions.timestamps import snapshot_stamp
@@ -48,14 +48,16 @@ def first_landed_keys(snapshots: DataFrame) -> DataFrame:
 
     The earliest landed copy wins; when copies with different payloads land
     at that same instant, the smallest payload wins.  Payloads are read and
-    hashed once into a small checkpointed key table; they are read again
+    hashed once into a small checkpointed table (one row per name); they are read again
     only when such a tie actually exists, and then only tied rows move.
     """
-    keyed = with_digest(snapshots).select("file_name", "landed_at", "digest").checkpoint()
-    earliest = keyed.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    at_earliest = keyed.join(earliest, ["file_name", "landed_at"], "left_semi").distinct()
-    counts = at_earliest.groupBy("file_name", "landed_at").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("digest").alias("digest"))
+    keyed = with_digest(snapshots).select("file_name", "landed_at", "digest")
+    # Copies of one name are few, so this window's groups stay small.
+    earliest = F.min("landed_at").over(Window.partitionBy("file_name"))
+    counts = (keyed.withColumn("_earliest", earliest).where(F.col("landed_at") == F.col("_earliest"))
+              .groupBy("file_name", "landed_at")
+              .agg(F.count_distinct("digest").alias("_n"), F.min("digest").alias("digest"))
+              .checkpoint())
     single = counts.where(F.col("_n") == 1).select("file_name", "landed_at", "digest")
     tied = counts.where(F.col("_n") > 1).select("file_name", "landed_at")
     if not tied.take(1):
