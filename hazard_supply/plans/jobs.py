@@ -19,6 +19,7 @@ from hazard_supply.session import job_dir
 from hazard_supply.sources import archive as arc
 from hazard_supply.sources import curated, report
 from hazard_supply.sources.snapshots import choose_snapshot
+from hazard_supply.sources.versions import new_version
 from hazard_supply.plans.tables import alert_areas, alert_snapshots, facility_rows, facility_stock
 
 
@@ -70,8 +71,7 @@ def write_curated(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
 def export_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Write the ranked report CSV and return each facility's place in it."""
     risk_rows = risk.facility_risk(facility_stock(spark, tables_dir), alert_areas(spark, tables_dir), as_of)
-    path = job_dir(spark, "report", tables_dir)
-    report.write_report_csv(risk_rows, path)
+    report.write_report_csv(risk_rows, job_dir(spark, "report", tables_dir))
     ranked = global_position(risk_rows.select("facility_id", "risk_score", "risk_band"), risk.report_order())
     return ranked.select("position", "facility_id", "risk_score", "risk_band")
 
@@ -111,12 +111,12 @@ def run_build(spark: SparkSession, snapshots: DataFrame, lines: DataFrame, inven
     _first_line_error(checked, "inventory")
     alerts = S.alert_rows(assessed)
     facilities = fac_ops.as_facilities(checked).drop("file_name")
-    cur_path, rep_path = f"{out_dir}/curated", f"{out_dir}/report"
+    cur_path = f"{out_dir}/curated"
     counts = {r["table_name"]: r["row_count"] for r in
               curated.write_curated(spark, alerts, facilities, F.lit(retrieved_at), cur_path).collect()}
     risk_rows = risk.facility_risk(curated.read_curated(spark, cur_path, "facilities"),
                                    curated.read_curated(spark, cur_path, "alerts"), F.lit(retrieved_at))
-    report.write_report_csv(risk_rows, rep_path)
+    rep_path = report.write_report_csv(risk_rows, f"{out_dir}/report")
     return BuildResult(counts["alerts"], counts["facilities"], cur_path, rep_path, retrieved_at)
 
 
@@ -166,14 +166,16 @@ def score_inventories(spark: SparkSession, snapshots: DataFrame, lines: DataFram
     checked = fac_ops.validate_facilities(lines)
     checked = checked.checkpoint()  # validated once, used for both outputs
     report_rows = fac_ops.facility_validation_report(checked)
+    # Each run writes a new version folder; the latest with reports/_SUCCESS is current.
+    version = new_version(out_dir)
     (report_rows.where(F.col("status") == "rejected")
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+     .write.mode("errorifexists").parquet(f"{version}/quarantine"))
     facilities = fac_ops.as_facilities(fac_ops.clean_files(checked))
     scored = risk.score(exposure.join_exposure(facilities, weather)).select("file_name", *FACILITY_RISK_COLUMNS)
-    (scored.repartition("file_name").write.mode("overwrite").partitionBy("file_name")
+    (scored.repartition("file_name").write.mode("errorifexists").partitionBy("file_name")
      .option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("emptyValue", "").csv(f"{out_dir}/reports"))
+     .option("emptyValue", "").csv(f"{version}/reports"))
     return scored
 
 
@@ -192,7 +194,8 @@ def load_new_snapshots(spark: SparkSession, history: DataFrame, snapshots: DataF
     the first landed (ties: smaller name) is loaded.  Each instant's rows
     are written by one task into one file, so an interrupted run leaves
     whole instants or none, and a rerun adds only what is missing.
-    Rejected snapshots are recorded in ``out_dir/quarantine``.
+    Rejected snapshots are recorded in a new version folder under
+    ``out_dir/quarantine`` on each run; nothing is deleted.
     Returns the full history: existing rows plus every added row.
     """
     added_path = f"{out_dir}/added"
@@ -205,7 +208,7 @@ def load_new_snapshots(spark: SparkSession, history: DataFrame, snapshots: DataF
         added = spark.createDataFrame([], ALERTS)
     loaded = history.select("retrieved_at").unionByName(added.select("retrieved_at")).distinct()
     assessed = S.assess_snapshots(snapshots)
-    (S.quarantine(assessed).write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+    S.quarantine(assessed).write.mode("errorifexists").parquet(new_version(f"{out_dir}/quarantine"))
     pick = F.min(F.struct(F.col("landed_at").alias("landed_at"), F.col("file_name").alias("file_name")))
     firsts = (assessed.where(F.col("status") == "valid").groupBy("retrieved_at")
               .agg(pick["file_name"].alias("file_name")))

@@ -4,8 +4,9 @@ Every sink is written from ``foreachBatch`` so that a replayed micro-batch
 (after a restart from the checkpoint) leaves the same result:
 
 * append-only sinks keyed by an instant anti-join on what is already there;
-* per-batch outputs are written to a ``batch_id`` partition with dynamic
-  partition overwrite, so a replay replaces its own partition;
+* per-batch outputs are written as a new attempt folder of their batch;
+  readers take one complete attempt per batch, so a replay adds nothing
+  and no file is ever deleted;
 * keyed tables (alert records, per-instant county weather) are streaming
   aggregations whose state lives in Spark's state store; every updated key
   is appended to a change log and the current table is the latest value

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazard_supply.operators import facilities as fac_ops
 from hazard_supply.operators import exposure, history
 from hazard_supply.operators import snapshots as S
-from hazard_supply.schemas import ALERT_COLUMNS
+from hazard_supply.schemas import ALERT_COLUMNS, ALERTS
 from hazard_supply.sources import archive as arc
 from hazard_supply.streaming.sinks import latest_per_key, read_batches, write_batch
 
@@ -59,6 +59,7 @@ def normalize_stream(spark: SparkSession, snapshots: DataFrame, out_dir: str, ch
         ledger = read_batches(spark, ledger_path)
         fresh = batch
         if ledger is not None:
+            # Names judged by earlier batches; a replayed batch judges its own again.
             seen = ledger.where(F.col("batch_id") != batch_id).select("file_name")
             fresh = batch.join(seen, "file_name", "left_anti")
         assessed = S.assess_snapshots(fresh).checkpoint()
@@ -70,8 +71,7 @@ def normalize_stream(spark: SparkSession, snapshots: DataFrame, out_dir: str, ch
 
 
 def normalized_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_batches(spark, f"{out_dir}/alerts")
-    return rows.select(*ALERT_COLUMNS)
+    return read_batches(spark, f"{out_dir}/alerts", ALERTS).select(*ALERT_COLUMNS)
 
 
 # ----------------------------------------------------------------------------- keyed upserts
@@ -117,16 +117,15 @@ def facility_validation_stream(spark: SparkSession, lines: DataFrame, out_dir: s
     touched.
     """
     input_path, changes_path = f"{out_dir}/input", f"{out_dir}/changes"
+    line_schema = lines.schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(int(batch_id)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name", "batch_id").parquet(input_path))
+        write_batch(batch, batch_id, input_path, partition_by=["file_name"])
         touched = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
         if not touched:
             return
-        relevant = (spark.read.parquet(input_path).where(F.col("file_name").isin(touched))
-                    .drop("batch_id"))
+        relevant = (read_batches(spark, input_path, line_schema)
+                    .where(F.col("file_name").isin(touched)).drop("batch_id"))
         checked = fac_ops.validate_facilities(relevant).checkpoint()
         write_batch(fac_ops.facility_validation_report(checked), batch_id, changes_path)
         bad = (checked.where(F.col("error").isNotNull())

@@ -120,12 +120,15 @@ def test_csv_columns_bind_by_name_and_keep_text(spark, scratch):
 def test_rerun_is_identical(spark, landed):
     scratch, snaps, lines = landed
     out = os.path.join(scratch, "out")
-    jobs.run_build(spark, snaps, lines, "facilities.csv", out)
+    one = jobs.run_build(spark, snaps, lines, "facilities.csv", out)
     first = sorted(tuple(r) for r in curated.read_curated(spark, f"{out}/curated", "alerts").collect())
-    first_report = open(glob.glob(f"{out}/report/*.csv")[0], encoding="utf-8").read()
-    jobs.run_build(spark, snaps, lines, "facilities.csv", out)
+    first_report = open(glob.glob(f"{one.report_path}/*.csv")[0], encoding="utf-8").read()
+    two = jobs.run_build(spark, snaps, lines, "facilities.csv", out)
+    assert two.report_path != one.report_path  # a new version; the earlier one is kept
     assert sorted(tuple(r) for r in curated.read_curated(spark, f"{out}/curated", "alerts").collect()) == first
-    assert open(glob.glob(f"{out}/report/*.csv")[0], encoding="utf-8").read() == first_report
+    assert open(glob.glob(f"{two.report_path}/*.csv")[0], encoding="utf-8").read() == first_report
+    from hazard_supply.sources.report import current_report
+    assert current_report(spark, f"{out}/report") == two.report_path
 
 
 def test_snapshot_choice(spark):
@@ -218,8 +221,7 @@ def test_report_csv_keeps_values_verbatim(spark, scratch):
                                  ("F1", "", "00001", "x", 1, 1, 1.0)], FACILITIES)
     rows = risk.facility_risk(fac, spark.createDataFrame([], ALERTS), F.lit(dt.datetime(2026, 8, 1)))
     from hazard_supply.sources.report import write_report_csv
-    out = os.path.join(scratch, "report")
-    write_report_csv(rows, out)
+    out = write_report_csv(rows, os.path.join(scratch, "report"))
     files = glob.glob(os.path.join(out, "*.csv"))
     assert len(files) == 1
     text = open(files[0], encoding="utf-8").read().splitlines()
