@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazard_supply.operators import dashboards, exposure, risk
 from hazard_supply.plans.tables import alert_areas, facility_stock
 
-# Evaluation instant used by every reference query below: the latest retrieval.
+# Evaluation instant used by every SQL statement below: the latest retrieval.
 AS_OF_SQL = "(SELECT max(retrieved_at) FROM alert_areas)"
 
 ACTIVE_SQL = f"""

@@ -43,8 +43,9 @@ def doc(*features):
     return json.dumps({"type": "FeatureCollection", "features": list(features)})
 
 
+# Made-up payloads; several are deliberately malformed or truncated.
 CASES = {
-    "reference fixture": doc(feature()),
+    "one valid feature": doc(feature()),
     "empty features": doc(),
     "empty payload": "",
     "no features key": json.dumps({"type": "FeatureCollection"}),
@@ -130,7 +131,7 @@ def test_rows_match_plain_python(crafted):
     assert sorted(got, key=key) == sorted(want, key=key)
 
 
-def test_reference_fixture(crafted):
+def test_single_valid_feature(crafted):
     _, assessed = crafted
     row = [r for r in S.alert_rows(assessed).collect() if r["event"] == "Flood Warning"
            and r["alert_id"] == "https://alerts.example.test/a1"][0]

@@ -1,4 +1,4 @@
-"""Every job with reference SQL agrees with DuckDB on the same tables."""
+"""Every job with expected-result SQL agrees with DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ PAIRS = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
 
 @pytest.mark.parametrize("module,name", PAIRS, ids=[n for _, n in PAIRS])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, module, name, scale):
+def test_matches_expected_sql(spark, module, name, scale):
     from tests.conftest import data_root
     tables = os.path.join(data_root(), scale)
     assert_same(getattr(module, name)(spark, tables), tables, getattr(module, name.upper() + "_SQL"))
