@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazard_supply.session import configure
+
 
 def county_alert_components(alerts: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Label every county with the smallest county code of its component.
@@ -17,8 +19,8 @@ def county_alert_components(alerts: DataFrame, max_rounds: int = 64) -> DataFram
     nothing (at most the graph diameter); ``max_rounds`` guards against a
     runaway and raises instead of returning unconverged labels.
     """
-    edges = alerts.select("alert_id", "county_fips").distinct()
-    edges = edges.checkpoint()
+    configure(alerts.sparkSession)
+    edges = alerts.select("alert_id", "county_fips").distinct().checkpoint()
     labels = edges.select("county_fips").distinct().withColumn("component", F.col("county_fips"))
     for _ in range(max_rounds):
         alert_label = (edges.join(labels, "county_fips")

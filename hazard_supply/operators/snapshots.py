@@ -20,6 +20,7 @@ from hazard_supply.functions.severity import severity_rank
 from hazard_supply.functions.text import non_blank
 from hazard_supply.functions.timestamps import parse_iso_instant, snapshot_stamp
 from hazard_supply.schemas import ALERT_COLUMNS
+from hazard_supply.session import configure
 from hazard_supply.sources.snapshots import first_landed_keys, keep_first_landed, with_digest
 
 # Feature-level rules, in the order the first broken one is reported; the
@@ -48,6 +49,7 @@ def fence(df: DataFrame) -> DataFrame:
 
 def parse_documents(snapshots: DataFrame) -> DataFrame:
     """Add ``doc``: the payload parsed as exactly one strict JSON value, else NULL."""
+    configure(snapshots.sparkSession)
     return snapshots.withColumn("doc", J.parse_strict(F.col("payload")))
 
 

@@ -17,9 +17,12 @@ def configure(spark: SparkSession) -> SparkSession:
     * Instants are compared and printed in UTC.
     * JSON objects with a repeated key keep the last value, as a typical
       JSON loader does, instead of failing the parse.
+    * A shared checkpoint folder is in place (see :func:`work_dir`), since
+      several operators cut lineage with ``checkpoint()``.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    work_dir(spark)
     return spark
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from hazard_supply.functions import json as J
 from hazard_supply.functions.timestamps import snapshot_stamp
+from hazard_supply.session import configure
 
 ARCHIVE = T.StructType([
     T.StructField("retrieved_at", T.TimestampType()),
@@ -68,6 +69,7 @@ def archive_snapshots(spark: SparkSession, snapshots: DataFrame, path: str) -> i
     after a crash a rerun anti-joins on the archived seconds and writes the
     rest, neither losing nor repeating a second.  Returns the rows appended.
     """
+    configure(spark)
     candidates = winners(snapshots).checkpoint()  # fix the batch before reading the archive
     # Only the archive partitions of the candidates' retrieval dates can hold
     # their seconds; the date list has one entry per day in the batch.

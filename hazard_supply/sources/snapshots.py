@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazard_supply.functions.timestamps import snapshot_stamp
+from hazard_supply.session import configure
 
 
 def read_snapshot_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -51,6 +52,7 @@ def first_landed_keys(snapshots: DataFrame) -> DataFrame:
     hashed once into a small checkpointed table (one row per name); they are read again
     only when such a tie actually exists, and then only tied rows move.
     """
+    configure(snapshots.sparkSession)
     keyed = with_digest(snapshots).select("file_name", "landed_at", "digest")
     # Copies of one name are few, so this window's groups stay small.
     earliest = F.min("landed_at").over(Window.partitionBy("file_name"))
