@@ -12,40 +12,52 @@ ISO_INSTANT = (
 )
 
 
-def _group(text: Column, n: int) -> Column:
-    return F.regexp_extract(text, ISO_INSTANT, n)
+# The matched fields in a fixed order, comma-separated: year, month, day,
+# hour, minute, second, fraction, offset sign, offset hours, offset minutes.
+# Groups that did not take part come out empty.
+_FIELDS = "$1,$2$4,$3$5,$6,$7,$8,$9,$11,$12,$13"
 
 
-def _int_or(text: Column, n: int, default: int) -> Column:
-    g = _group(text, n)
-    return F.when(g == "", F.lit(default)).otherwise(g.try_cast("int"))
+def iso_parts(text: Column) -> Column:
+    """The fields of zoned ISO-8601 text as an array of ten strings, or NULL.
 
+    One pattern match and one rewrite; :func:`instant_from_parts` turns the
+    fields into an instant.  Kept separate so array-lambda code can compute
+    the parts once and read them many times.
+    """
+    return F.when(text.rlike(ISO_INSTANT), F.split(F.regexp_replace(text, ISO_INSTANT, _FIELDS), ","))
 
-def parse_iso_instant(text: Column) -> Column:
-    """UTC instant named by zoned ISO-8601 text, or NULL when it is not one.
 
-    The shape is checked with a pattern, fields are range-checked (no hour
-    24, no leap second, offsets below 24 hours) and the calendar date is
-    validated by ``try_make_timestamp``, so 30 February gives NULL.
+def instant_from_parts(parts: Column) -> Column:
+    """UTC instant from :func:`iso_parts`, NULL when the fields name no real time.
+
+    Fields are range-checked (no hour 24, no leap second, offsets below 24
+    hours) and the calendar date is validated by ``try_make_timestamp``, so
+    30 February gives NULL.
     """
-    matched = text.rlike(ISO_INSTANT)
-    year = _group(text, 1).try_cast("int")
-    month = F.coalesce(F.nullif(_group(text, 2), F.lit("")), _group(text, 4)).try_cast("int")
-    day = F.coalesce(F.nullif(_group(text, 3), F.lit("")), _group(text, 5)).try_cast("int")
-    hour = _group(text, 6).try_cast("int")
-    minute = _int_or(text, 7, 0)
-    second = _int_or(text, 8, 0)
-    frac = _group(text, 9)
+    def num(i: int, default: int | None = None) -> Column:
+        v = F.get(parts, i)
+        if default is None:
+            return v.try_cast("int")
+        return F.when(v == "", F.lit(default)).otherwise(v.try_cast("int"))
+
+    year, month, day, hour = num(0), num(1), num(2), num(3)
+    minute, second = num(4, 0), num(5, 0)
+    frac = F.get(parts, 6)
     micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 6, "0").try_cast("int"))
-    off_sign = F.when(_group(text, 11) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_hour = _int_or(text, 12, 0)
-    off_min = _int_or(text, 13, 0)
+    off_sign = F.when(F.get(parts, 7) == "-", F.lit(-1)).otherwise(F.lit(1))
+    off_hour, off_min = num(8, 0), num(9, 0)
     in_range = ((hour < 24) & (minute < 60) & (second < 60) & (off_hour < 24) & (off_min < 60))
     local = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"),
                                  F.lit("UTC"))
     offset_us = off_sign * (off_hour * 3600 + off_min * 60).cast("long") * 1_000_000
     instant = F.timestamp_micros(F.unix_micros(local) + micros - offset_us)
-    return F.when(matched & in_range & local.isNotNull(), instant)
+    return F.when(parts.isNotNull() & in_range & local.isNotNull(), instant)
+
+
+def parse_iso_instant(text: Column) -> Column:
+    """UTC instant named by zoned ISO-8601 text, or NULL when it is not one."""
+    return instant_from_parts(iso_parts(text))
 
 
 # Compact UTC stamp used in snapshot file names: yyyyMMdd'T'HHmmss'Z'.

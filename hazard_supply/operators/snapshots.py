@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from hazard_supply.functions import json as J
 from hazard_supply.functions.codes import county_from_same
 from hazard_supply.functions.severity import severity_rank
-from hazard_supply.functions.text import non_blank
-from hazard_supply.functions.timestamps import parse_iso_instant, snapshot_stamp
+from hazard_supply.functions.text import strip_text
+from hazard_supply.functions.timestamps import instant_from_parts, iso_parts, snapshot_stamp
 from hazard_supply.schemas import ALERT_COLUMNS
 from hazard_supply.session import configure
 from hazard_supply.sources.snapshots import first_landed_keys, keep_first_landed, with_digest
@@ -97,7 +97,7 @@ def _pick(a: Column) -> Column:
 
 
 def _texts(p: Column) -> Column:
-    """Pass 3: strings out of the typed values; the id falls back when falsy."""
+    """Pass 3: stripped strings out of the typed values; the id falls back when falsy."""
     def absent(x):
         return x["v"].isNull()
 
@@ -108,13 +108,16 @@ def _texts(p: Column) -> Column:
         p["feature_index"].alias("feature_index"),
         p["is_object"].alias("is_object"),
         p["props_object"].alias("props_object"),
-        F.when(J.typed_falsy(p["fid"]), J.typed_string(p["pid"]))
-         .otherwise(J.typed_string(p["fid"])).alias("id_text"),
-        J.typed_string(p["event"]).alias("event_text"),
-        J.typed_string(p["area"]).alias("area_text"),
-        absent(p["severity"]).alias("severity_absent"), J.typed_string(p["severity"]).alias("severity_text"),
-        absent(p["certainty"]).alias("certainty_absent"), J.typed_string(p["certainty"]).alias("certainty_text"),
-        absent(p["urgency"]).alias("urgency_absent"), J.typed_string(p["urgency"]).alias("urgency_text"),
+        strip_text(F.when(J.typed_falsy(p["fid"]), J.typed_string(p["pid"]))
+                   .otherwise(J.typed_string(p["fid"]))).alias("id_text"),
+        strip_text(J.typed_string(p["event"])).alias("event_text"),
+        strip_text(J.typed_string(p["area"])).alias("area_text"),
+        absent(p["severity"]).alias("severity_absent"),
+        strip_text(J.typed_string(p["severity"])).alias("severity_text"),
+        absent(p["certainty"]).alias("certainty_absent"),
+        strip_text(J.typed_string(p["certainty"])).alias("certainty_text"),
+        absent(p["urgency"]).alias("urgency_absent"),
+        strip_text(J.typed_string(p["urgency"])).alias("urgency_text"),
         J.typed_falsy(p["same"]).alias("no_codes"),
         F.when(p["same"]["t"].startswith("ARRAY"), J.as_array(p["same"]["v"])).alias("same_list"),
         null_or_absent(p["effective"]).alias("effective_null"),
@@ -124,32 +127,45 @@ def _texts(p: Column) -> Column:
     )
 
 
-def _category(absent: Column, text: Column) -> Column:
+def _filled(stripped: Column) -> Column:
+    """Stripped text, or NULL when it is NULL or empty."""
+    return F.when(F.length(stripped) > 0, stripped)
+
+
+def _category(absent: Column, stripped: Column) -> Column:
     """Absent -> 'Unknown'; present -> stripped non-blank text, else NULL."""
-    return F.when(absent, F.lit("Unknown")).otherwise(non_blank(text))
+    return F.when(absent, F.lit("Unknown")).otherwise(_filled(stripped))
 
 
 def _extract(x: Column) -> Column:
-    """Pass 4: cleaned text, category defaults, code lists and parsed instants."""
+    """Pass 4: cleaned text, category defaults, code lists and the fields of the times."""
     return F.struct(
         x["feature_index"].alias("feature_index"),
         x["is_object"].alias("is_object"),
         x["props_object"].alias("props_object"),
-        non_blank(x["id_text"]).alias("alert_id"),
-        non_blank(x["event_text"]).alias("event"),
-        non_blank(x["area_text"]).alias("area_description"),
+        _filled(x["id_text"]).alias("alert_id"),
+        _filled(x["event_text"]).alias("event"),
+        _filled(x["area_text"]).alias("area_description"),
         _category(x["severity_absent"], x["severity_text"]).alias("severity"),
         _category(x["certainty_absent"], x["certainty_text"]).alias("certainty"),
         _category(x["urgency_absent"], x["urgency_text"]).alias("urgency"),
         x["no_codes"].alias("no_codes"),
         x["same_list"].alias("same_list"),
         F.struct(x["effective_null"].alias("null"),
-                 parse_iso_instant(x["effective_text"]).alias("ts")).alias("effective"),
+                 iso_parts(x["effective_text"]).alias("parts")).alias("effective"),
         F.struct(x["expires_null"].alias("null"),
-                 parse_iso_instant(x["expires_text"]).alias("ts")).alias("expires"),
+                 iso_parts(x["expires_text"]).alias("parts")).alias("expires"),
     )
 
 
+def _instants(x: Column) -> Column:
+    """Pass 5: validity instants from their parsed fields."""
+    return x.withField("effective", F.struct(x["effective"]["null"].alias("null"),
+                                             instant_from_parts(x["effective"]["parts"]).alias("ts"))) \
+            .withField("expires", F.struct(x["expires"]["null"].alias("null"),
+                                           instant_from_parts(x["expires"]["parts"]).alias("ts")))
+
+
 def _code(c: Column, j: Column) -> Column:
     """One SAME list element: its text (strings only) and the county code."""
     typed = J.typed(c)
@@ -169,7 +185,7 @@ def _code_checked(c: Column) -> Column:
 
 
 def _assess(x: Column) -> Column:
-    """Pass 5: errors per rule and the feature's first broken rule."""
+    """Pass 6: errors per rule and the feature's first broken rule."""
     feature_error = (F.when(~x["is_object"], F.lit("feature_not_object"))
                      .when(~x["props_object"], F.lit("properties_not_object")))
     id_error = F.when(x["alert_id"].isNull(), F.lit("bad_alert_id"))
@@ -230,7 +246,7 @@ def _feature_passes(spark) -> list[Column]:
     if _PASS_CACHE.get("key") != key:
         located = F.when(F.col("doc_error").isNull(),
                          F.transform(_features_array(F.col("doc")), _locate))
-        steps = [F.transform("features", step) for step in (_pick, _texts, _extract, _assess)]
+        steps = [F.transform("features", step) for step in (_pick, _texts, _extract, _instants, _assess)]
         _PASS_CACHE.clear()
         _PASS_CACHE.update(key=key, passes=[located] + steps)
     return _PASS_CACHE["passes"]
