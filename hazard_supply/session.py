@@ -36,7 +36,8 @@ def work_dir(spark: SparkSession) -> str:
     """
     chosen = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_WORK_DIR_KEY, None)
     if chosen:
-        spark.sparkContext.setCheckpointDir(chosen)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(chosen)
         return chosen.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
