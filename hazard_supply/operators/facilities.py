@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazard_supply.functions.codes import is_county_fips
-from hazard_supply.schemas import FACILITY_COLUMNS
 from hazard_supply.sources.facilities import distinct_lines, read_facilities
 
 INT_MIN, INT_MAX = -2147483648, 2147483647
@@ -84,7 +83,3 @@ def clean_files(checked: DataFrame) -> DataFrame:
     """Lines of the files in which every line is clean."""
     bad_files = checked.where(F.col("error").isNotNull()).select("file_name").distinct()
     return checked.join(bad_files, "file_name", "left_anti")
-
-
-def facility_columns(df: DataFrame) -> DataFrame:
-    return df.select(*FACILITY_COLUMNS)
