@@ -80,7 +80,8 @@ def export_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
 
 def _snapshot_alerts(snapshots: DataFrame, name: str) -> DataFrame:
     """Assessed snapshot ``name``; raises BuildError when it is rejected."""
-    assessed = S.assess_snapshots(snapshots.where(F.col("file_name") == F.lit(name)))
+    # One snapshot's assessment, fixed once: read for the verdict, then for the rows.
+    assessed = S.assess_snapshots(snapshots.where(F.col("file_name") == F.lit(name))).checkpoint()
     verdict = assessed.select("status", "first_error", "error_feature").collect()
     if verdict and verdict[0]["status"] != "valid":
         v = verdict[0]
@@ -107,7 +108,7 @@ def run_build(spark: SparkSession, snapshots: DataFrame, lines: DataFrame, inven
     """
     name, retrieved_at = choose_snapshot(snapshots, snapshot)
     assessed = _snapshot_alerts(snapshots, name)
-    checked = fac_ops.validate_facilities(lines.where(F.col("file_name") == F.lit(inventory)))
+    checked = fac_ops.validate_facilities(lines.where(F.col("file_name") == F.lit(inventory))).checkpoint()
     _first_line_error(checked, "inventory")
     alerts = S.alert_rows(assessed)
     facilities = fac_ops.as_facilities(checked).drop("file_name")
