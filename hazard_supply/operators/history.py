@@ -144,19 +144,34 @@ def county_alert_episodes(alerts: DataFrame) -> DataFrame:
 
     Closed intervals that overlap or touch merge.  Alert rows repeat across
     retrievals, so intervals are first reduced to distinct
-    (county, alert, start, end, rank); the gaps-and-islands pass then runs
-    per county over that much smaller set: an interval starts a new episode
-    when it begins after every earlier interval of the county has ended.
+    (county, alert, start, end).  Merging is then split so that no county,
+    however hot, is ordered in a single task:
+
+    1. local episodes per (county, week of the interval's start), in parallel;
+    2. the local episodes (far fewer rows) are merged per county;
+    3. every interval is mapped to its county episode through its local one,
+       and episodes are aggregated (distinct alerts, top rank).
     """
     iv = (alerts.where(F.col("effective_at").isNotNull() & F.col("expires_at").isNotNull()
                        & (F.col("effective_at") <= F.col("expires_at")))
           .groupBy("county_fips", "alert_id", "effective_at", "expires_at")
-          .agg(F.max("severity_rank").alias("rank")))
-    w = Window.partitionBy("county_fips").orderBy("effective_at", "expires_at", "alert_id")
-    reach = F.max("expires_at").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = iv.withColumn("_new", F.when(reach.isNull() | (F.col("effective_at") > reach), 1).otherwise(0))
-    episodes = starts.withColumn("_episode", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (episodes.groupBy("county_fips", "_episode")
+          .agg(F.max("severity_rank").alias("rank"))
+          .withColumn("week", F.date_trunc("week", "effective_at")))
+    w1 = Window.partitionBy("county_fips", "week").orderBy("effective_at", "expires_at", "alert_id")
+    reach1 = F.max("expires_at").over(w1.rowsBetween(Window.unboundedPreceding, -1))
+    new1 = F.when(reach1.isNull() | (F.col("effective_at") > reach1), 1).otherwise(0)
+    iv = iv.withColumn("_new", new1).withColumn(
+        "local", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
+    local = (iv.groupBy("county_fips", "week", "local")
+             .agg(F.min("effective_at").alias("ls"), F.max("expires_at").alias("le")))
+    w2 = Window.partitionBy("county_fips").orderBy("ls", "le", "week", "local")
+    reach2 = F.max("le").over(w2.rowsBetween(Window.unboundedPreceding, -1))
+    new2 = F.when(reach2.isNull() | (F.col("ls") > reach2), 1).otherwise(0)
+    mapping = (local.withColumn("_new", new2)
+               .withColumn("episode", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+               .select("county_fips", "week", "local", "episode"))
+    return (iv.join(mapping, ["county_fips", "week", "local"])
+            .groupBy("county_fips", "episode")
             .agg(F.min("effective_at").alias("episode_start"), F.max("expires_at").alias("episode_end"),
                  F.count_distinct("alert_id").alias("alerts"), F.max("rank").alias("max_rank"))
             .select("county_fips", "episode_start", "episode_end", "alerts", "max_rank"))

@@ -59,8 +59,10 @@ FROM alert_areas GROUP BY event
 """
 
 COUNTY_ALERT_EPISODES_SQL = """
-WITH iv AS (SELECT county_fips, alert_id, effective_at, expires_at, severity_rank FROM alert_areas
-            WHERE effective_at IS NOT NULL AND expires_at IS NOT NULL AND effective_at <= expires_at),
+WITH iv AS (SELECT county_fips, alert_id, effective_at, expires_at, max(severity_rank) AS severity_rank
+            FROM alert_areas
+            WHERE effective_at IS NOT NULL AND expires_at IS NOT NULL AND effective_at <= expires_at
+            GROUP BY county_fips, alert_id, effective_at, expires_at),
 m AS (SELECT *, max(expires_at) OVER (PARTITION BY county_fips ORDER BY effective_at, expires_at, alert_id
                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM iv),
 e AS (SELECT *, sum(CASE WHEN reach IS NULL OR effective_at > reach THEN 1 ELSE 0 END)

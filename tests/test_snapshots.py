@@ -168,7 +168,7 @@ def _snapshots_of(tables_dir):
     return duckdb.sql(f"SELECT file_name, landed_at AT TIME ZONE 'UTC', payload FROM '{path}'").fetchall()
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
 def test_tables_match_plain_python(spark, scale):
     from tests.conftest import data_root
     tables = os.path.join(data_root(), scale)
