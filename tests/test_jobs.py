@@ -236,3 +236,50 @@ def test_line_numbers_per_file(spark, scratch):
     land(inv, "b.csv", header + "".join(f"B{i},n,37001,w,1,1,1\n" for i in range(3)))
     got = sorted((r["file_name"], r["line_no"], r["facility_id"]) for r in read_facility_csv(spark, inv).collect())
     assert got == sorted([("a.csv", i + 2, f"A{i}") for i in range(5)] + [("b.csv", i + 2, f"B{i}") for i in range(3)])
+
+
+def test_incremental_history_adds_only_new_instants(spark, scratch, sf_mid):
+    from tests import brute
+    from tests.compare import duckdb_rows
+    snaps = spark.read.parquet(os.path.join(sf_mid, "alert_snapshots.parquet"))
+    history = spark.read.parquet(os.path.join(sf_mid, "alert_areas.parquet"))
+    out = os.path.join(scratch, "history")
+    first = jobs.load_new_snapshots(spark, history, snaps, out)
+    again = jobs.load_new_snapshots(spark, history, snaps, out)
+    # Expected: existing rows, plus the rows of the first landed accepted
+    # snapshot of every instant not yet in the history.
+    rows = duckdb_rows(sf_mid, "SELECT file_name, landed_at AT TIME ZONE 'UTC' AS t, payload FROM alert_snapshots")
+    triples = list(rows.itertuples(index=False, name=None))
+    best = brute.first_landed([(n, t.to_pydatetime(), p) for n, t, p in triples])
+    landed = {}
+    for n, t, _ in triples:
+        landed[n] = min(landed.get(n, t), t)
+    loaded = {r[0] for r in history.select("retrieved_at").distinct().collect()}
+    by_instant = {}
+    for name, payload in best.items():
+        err, _, out_rows = brute.assess(name, payload)
+        if err is None:
+            inst = brute.stamp(name)
+            key = (landed[name], name)
+            if inst not in loaded and (inst not in by_instant or key < by_instant[inst][0]):
+                by_instant[inst] = (key, out_rows)
+    expected_new = sum(len(v[1]) for v in by_instant.values())
+    assert first.count() == history.count() + expected_new
+    assert again.count() == first.count()
+
+
+def test_inventory_reports_match_single_file_builds(spark, scratch, sf_small):
+    snaps = spark.read.parquet(os.path.join(sf_small, "alert_snapshots.parquet"))
+    lines = spark.read.parquet(os.path.join(sf_small, "facility_rows.parquet"))
+    reports = jobs.score_inventories(spark, snaps, lines, os.path.join(scratch, "reports"))
+    clean = [r["file_name"] for r in reports.select("file_name").distinct().collect()]
+    bad = [r["file_name"] for r in lines.select("file_name").distinct().collect() if r["file_name"] not in clean]
+    assert clean and bad  # the small tables hold one clean and one rejected file
+    for name in clean:
+        built = jobs.run_build(spark, snaps, lines, name, os.path.join(scratch, "build-" + name))
+        single = risk.facility_risk(curated.read_curated(spark, built.curated_path, "facilities"),
+                                    curated.read_curated(spark, built.curated_path, "alerts"), F.lit(built.as_of))
+        got = sorted(tuple(r) for r in reports.where(F.col("file_name") == name).drop("file_name").collect())
+        assert got == sorted(tuple(r) for r in single.collect())
+    with pytest.raises(jobs.BuildError):
+        jobs.run_build(spark, snaps, lines, bad[0], os.path.join(scratch, "bad"))
