@@ -258,21 +258,49 @@ def risk_band_timeline(facilities: DataFrame, alerts: DataFrame) -> DataFrame:
     return out.where(F.col("facilities") > 0)
 
 
+def merge_intervals(df: DataFrame, keys: list[str], start: str = "start", end: str = "end") -> DataFrame:
+    """Union of closed intervals per group: ``keys + [start, end]``, one row per maximal run.
+
+    Overlapping or touching intervals merge.  Intervals are merged per
+    (group, week of start) first, in parallel, and the resulting local runs
+    (far fewer rows) are merged per group, so a hot group is never ordered
+    in one task.
+    """
+    iv = df.select(*keys, start, end).distinct().withColumn("_week", F.date_trunc("week", start))
+    w1 = Window.partitionBy(*keys, "_week").orderBy(start, end)
+    reach1 = F.max(end).over(w1.rowsBetween(Window.unboundedPreceding, -1))
+    iv = iv.withColumn("_new", F.when(reach1.isNull() | (F.col(start) > reach1), 1).otherwise(0))
+    iv = iv.withColumn("_run", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
+    local = iv.groupBy(*keys, "_week", "_run").agg(F.min(start).alias(start), F.max(end).alias(end))
+    w2 = Window.partitionBy(*keys).orderBy(start, end)
+    reach2 = F.max(end).over(w2.rowsBetween(Window.unboundedPreceding, -1))
+    local = local.withColumn("_new", F.when(reach2.isNull() | (F.col(start) > reach2), 1).otherwise(0))
+    local = local.withColumn("_run", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+    return local.groupBy(*keys, "_run").agg(F.min(start).alias(start), F.max(end).alias(end)).drop("_run")
+
+
 def _exposure_by_instant(alerts: DataFrame, instants: DataFrame) -> DataFrame:
     """(as_of, county_fips, rank): counties with an alert row in force at each instant.
 
-    Intervals are clipped to the span of the instants and expanded to the
-    UTC days they cover; instants carry their own day; the equi-join on
-    day plus the inclusive interval test finds the covering intervals.
+    Open ends are clipped to the span of the instants.  Each interval counts
+    for every rank level up to its own, and intervals are merged per
+    (county, level), so what is expanded over days is bounded by counties x
+    5 levels x days, however many alerts there are.  Instants meet the
+    merged runs through an equi-join on (UTC day) plus the interval test;
+    a county's rank at an instant is the highest level covering it.
     """
     lo = instants.agg(F.min("as_of")).scalar()
     hi = instants.agg(F.max("as_of")).scalar()
-    iv = (alerts.groupBy("county_fips", "effective_at", "expires_at")
-          .agg(F.max("severity_rank").alias("rank")))
     start = F.greatest(F.coalesce(F.col("effective_at"), lo), lo)
     end = F.least(F.coalesce(F.col("expires_at"), hi), hi)
-    iv = iv.where(start <= end).withColumn(
-        "day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
+    iv = (alerts.where(F.col("effective_at").isNull() | F.col("expires_at").isNull()
+                       | (F.col("effective_at") <= F.col("expires_at")))
+          .select("county_fips", start.alias("start"), end.alias("end"), "severity_rank")
+          .where(F.col("start") <= F.col("end")))
+    levels = iv.select("county_fips", "start", "end",
+                       F.explode(F.sequence(F.lit(0), F.greatest(F.col("severity_rank"), F.lit(0)))).alias("level"))
+    runs = merge_intervals(levels, ["county_fips", "level"])
+    runs = runs.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
     inst = instants.withColumn("day", F.to_date("as_of"))
-    hit = iv.join(inst, "day").where(exposure.in_force(F.col("effective_at"), F.col("expires_at"), F.col("as_of")))
-    return hit.groupBy("as_of", "county_fips").agg(F.max("rank").alias("rank"))
+    hit = runs.join(inst, "day").where((F.col("start") <= F.col("as_of")) & (F.col("end") >= F.col("as_of")))
+    return hit.groupBy("as_of", "county_fips").agg(F.max("level").alias("rank"))
