@@ -54,7 +54,11 @@ def archive_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_alert_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = job_dir(spark, "snapshot_archive", tables_dir)
+    """Archive alert_snapshots and report each archived snapshot's feature count.
+
+    Uses its own archive folder, so it never races :func:`archive_snapshots`.
+    """
+    path = job_dir(spark, "snapshot_ingest", tables_dir)
     return ingest_snapshots(spark, alert_snapshots(spark, tables_dir), path)
 
 
