@@ -15,6 +15,9 @@ def read_snapshot_files(spark: SparkSession, path: str, glob: str | None = None)
     Each file is one multi-line document, read whole (one row per file) and
     decoded as UTF-8; ``landed_at`` is the file's modification time.  Files
     are spread over tasks, so any number of snapshots can be read at once.
+    Spark's file scan skips zero-byte files, so an empty landed file yields
+    no row here; a landing table that records every file (with an empty
+    payload) lets :func:`choose_snapshot` reject an empty newest snapshot.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
