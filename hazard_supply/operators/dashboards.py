@@ -20,7 +20,7 @@ def county_risk_summary(risk: DataFrame) -> DataFrame:
         F.count(F.when(F.col("supply_status") == "CRITICAL", 1)).alias("critical"),
         F.count(F.when(F.col("risk_band") == "HIGH", 1)).alias("high"),
         F.max("risk_score").alias("max_risk_score"),
-        F.first("highest_severity").alias("highest_severity"),
+        F.max("highest_severity").alias("highest_severity"),  # equal on all of a county's rows
         F.max("active_alert_count").alias("active_alert_count"))
 
 
