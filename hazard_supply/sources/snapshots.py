@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,19 +17,43 @@ def read_snapshot_files(spark: SparkSession, path: str, glob: str | None = None)
     Each file is one multi-line document, read whole (one row per file) and
     decoded as UTF-8; ``landed_at`` is the file's modification time.  Files
     are spread over tasks, so any number of snapshots can be read at once.
-    Spark's file scan skips zero-byte files, so an empty landed file yields
-    no row here; a landing table that records every file (with an empty
-    payload) lets :func:`choose_snapshot` reject an empty newest snapshot.
+
+    Spark's file scan skips zero-byte files, but its file listing keeps them:
+    listed paths without a scanned row are found with a distributed
+    anti-join, and only those (normally none or a few) are added with an
+    empty payload, so an empty newest snapshot is rejected rather than
+    silently passed over.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     raw = reader.text(path, wholetext=True)
-    return raw.select(
+    # The listing spells an empty authority as "scheme:///", the scan as "scheme:/".
+    same_form = r"^([A-Za-z][A-Za-z0-9+.-]*):///"
+    rows = raw.select(
+        F.regexp_replace(F.col("_metadata.file_path"), same_form, "$1:/").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("payload"),
     )
+    listed = raw.inputFiles()
+    if not listed:
+        return rows.drop("_path")
+    catalogue = (spark.createDataFrame([(p,) for p in listed], "_path string")
+                 .select(F.regexp_replace("_path", same_form, "$1:/").alias("_path")))
+    missing = [r["_path"] for r in catalogue.join(rows.select("_path"), "_path", "left_anti").collect()]
+    if not missing:
+        return rows.drop("_path")
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    empty = []
+    for p in missing:
+        hp = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(p))
+        status = hp.getFileSystem(conf).getFileStatus(hp)
+        landed = dt.datetime.fromtimestamp(status.getModificationTime() / 1000.0, dt.timezone.utc)
+        empty.append((hp.getName(), landed.replace(tzinfo=None), ""))
+    extra = spark.createDataFrame(empty, "file_name string, landed_at timestamp, payload string")
+    return rows.drop("_path").unionByName(extra)
 
 
 def first_landed(snapshots: DataFrame) -> DataFrame:

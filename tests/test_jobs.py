@@ -283,3 +283,15 @@ def test_inventory_reports_match_single_file_builds(spark, scratch, sf_small):
         assert got == sorted(tuple(r) for r in single.collect())
     with pytest.raises(jobs.BuildError):
         jobs.run_build(spark, snaps, lines, bad[0], os.path.join(scratch, "bad"))
+
+
+def test_empty_newest_file_is_rejected(spark, scratch):
+    raw = os.path.join(scratch, "raw")
+    land(raw, "alerts_20260801T000000Z.json", alert_doc())
+    land(raw, "alerts_20260802T000000Z.json", "")  # landed but empty
+    snaps = read_snapshot_files(spark, raw)
+    assert sorted(r["file_name"] for r in snaps.collect()) == ["alerts_20260801T000000Z.json",
+                                                              "alerts_20260802T000000Z.json"]
+    with pytest.raises(SnapshotSelectionError, match="empty"):
+        select_snapshot(snaps)
+    assert select_snapshot(snaps, "alerts_20260801T000000Z.json").count() == 1
