@@ -1,4 +1,4 @@
-"""Counties linked by shared alerts: connected components by label propagation."""
+"""Connected components of a graph of links, and counties linked by shared alerts."""
 
 from __future__ import annotations
 
@@ -8,38 +8,64 @@ from pyspark.sql import functions as F
 from hazard_supply.session import configure
 
 
-def county_alert_components(alerts: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Label every county with the smallest county code of its component.
+def _attach_to_smallest(links: DataFrame) -> DataFrame:
+    """Tie every larger neighbour of a node to the smallest node next to it."""
+    both = links.union(links.select("b", "a"))
+    smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return (both.join(smallest, "a").where("b > a")
+            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
-    The bipartite alert-county graph is reduced by min-label propagation:
-    each alert takes the smallest label of its counties, each county the
-    smallest label of its alerts, until no label changes.  Rounds are
-    distributed joins and aggregations; the labels are checkpointed each
-    round to cut lineage.  The loop ends when a round changes
-    nothing (at most the graph diameter); ``max_rounds`` guards against a
-    runaway and raises instead of returning unconverged labels.
+
+def _gather_smaller(links: DataFrame) -> DataFrame:
+    """Tie the smaller neighbours of a node, and the node, to the smallest of them."""
+    down = links.where("a > b")
+    smallest = down.groupBy("a").agg(F.min("b").alias("m"))
+    siblings = down.join(smallest, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return siblings.union(smallest.select("a", "m")).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label every linked node with the smallest node it can reach.
+
+    ``links`` has two columns of one orderable type, in either direction and
+    with repeats; rows with a null end are ignored.  Returns ``(node,
+    component)`` for the nodes that occur in a link between two different
+    nodes.
+
+    Two rewritings alternate, each an aggregation and a join on one column:
+    larger neighbours move to the smallest node around, then smaller ones
+    do.  Links never multiply, and a chain shortens by a factor each time, so
+    the number of steps grows with the logarithm of its length.  It ends only
+    when a step changes nothing.
+    """
+    configure(links.sparkSession)
+    first, second = links.columns
+    links = (links.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"),
+                          (F.col(first) != F.col(second)).alias("differ"))
+             .where("differ").select("a", "b").distinct().checkpoint())
+    state = None
+    while True:
+        links = _gather_smaller(_attach_to_smallest(links).checkpoint()).checkpoint()
+        seen = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if seen == state:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                links.select("b", "b").distinct())
+        state = seen
+
+
+def county_alert_components(alerts: DataFrame) -> DataFrame:
+    """Label every county with the smallest county code linked to it by shared alerts.
+
+    Each alert ties its counties to the smallest of them, which leaves one
+    small graph of county pairs however long the history is.
     """
     configure(alerts.sparkSession)
-    edges = alerts.select("alert_id", "county_fips").distinct().checkpoint()
-    labels = edges.select("county_fips").distinct().withColumn("component", F.col("county_fips"))
-    for _ in range(max_rounds):
-        alert_label = (edges.join(labels, "county_fips")
-                       .groupBy("alert_id").agg(F.min("component").alias("component")))
-        proposed = (edges.join(alert_label, "alert_id")
-                    .groupBy("county_fips").agg(F.min("component").alias("proposed")))
-        updated = (labels.join(proposed, "county_fips", "left")
-                   .select("county_fips",
-                           F.least("component", F.coalesce("proposed", "component")).alias("component"),
-                           (F.col("proposed") < F.col("component")).alias("_changed")))
-        # Counties are five-digit codes, so the label table is small; a
-        # reliable checkpoint each round keeps lineage flat and survives
-        # executor loss.
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("county_fips", "component")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"county components did not converge in {max_rounds} rounds")
+    pairs = alerts.select("alert_id", "county_fips").distinct()
+    smallest = pairs.groupBy("alert_id").agg(F.min("county_fips").alias("smallest"))
+    links = pairs.join(smallest, "alert_id").select("county_fips", "smallest").distinct().checkpoint()
+    linked = connected_components(links)
+    labels = (links.select("county_fips").distinct()
+              .join(linked.withColumnRenamed("node", "county_fips"), "county_fips", "left")
+              .select("county_fips", F.coalesce("component", "county_fips").alias("component")))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("county_fips", "component", "component_size")

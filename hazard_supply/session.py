@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
-_WORK_DIR_KEY = "spark.hazard_supply.workDir"
-
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the session settings every operator assumes.
@@ -29,30 +25,31 @@ def configure(spark: SparkSession) -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """Root folder for checkpoints, archives and job outputs.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when that is unset
-    and Spark runs in local mode does it fall back to a private temporary
-    folder (tests, laptops); on a cluster an unset checkpoint folder is an
-    error, because a machine-local folder would not survive executor loss.
+    This is the session's ``spark.checkpoint.dir``, which all executors
+    share.  Where it is unset, a folder inside the warehouse is used, which
+    is shared as well.
     """
-    chosen = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(_WORK_DIR_KEY, None)
-    if chosen:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(chosen)
-        return chosen.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    chosen = tempfile.mkdtemp(prefix="hazard-supply-")
-    spark.conf.set(_WORK_DIR_KEY, chosen)
-    spark.sparkContext.setCheckpointDir(chosen)
-    return chosen
+    chosen = spark.conf.get("spark.checkpoint.dir", None)
+    if not chosen:
+        chosen = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_hazard_supply_work"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(chosen)
+    return chosen.rstrip("/")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme and authority, as Spark resolves it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.makeQualified(hadoop_path).toString()
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Folder for one job's outputs over one input folder.
+    """Default folder for one job's outputs over one input folder.
 
-    The folder is keyed by the input path, so reruns over the same input
-    reuse (and must leave unchanged) their earlier output, while different
-    inputs never share state.
+    The folder is keyed by the qualified input path, so reruns over the same
+    input reuse (and must leave unchanged) their earlier output wherever they
+    are started, while different inputs never share state.
     """
-    key = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
+    key = hashlib.sha1(qualified(spark, source).encode("utf-8")).hexdigest()[:16]
     return f"{work_dir(spark)}/hazard_supply/{job}/{key}"
