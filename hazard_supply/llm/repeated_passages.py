@@ -87,18 +87,24 @@ class SuffixAutomaton:
 
 
 def anchored_runs(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring windows with one anchor: anchor, text, first word and number of windows."""
+    """Runs of neighbouring windows with one anchor: anchor, text, first word and number of windows.
+
+    The anchor is one place in the text, so equal windows are always in different runs.
+    """
     gram = min(_GRAM, size)
     low, span, width = hash_windows(words, gram), 1, size - gram + 1
+    place = np.arange(len(low))
     while span < width:
         shift = min(span, width - span)
-        low = np.minimum(low[: len(low) - shift], low[shift:])
+        later = low[shift:] < low[: len(low) - shift]
+        low = np.where(later, low[shift:], low[: len(low) - shift])
+        place = np.where(later, place[shift:], place[: len(place) - shift])
         span += shift
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(low)]
     inside = np.flatnonzero(np.arange(len(low)) + size <= first[1:][text])
     if not len(inside):
         return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
-    starts = np.flatnonzero(np.concatenate([[True], (np.diff(inside) != 1) | (np.diff(text[inside]) != 0) | (low[inside][1:] != low[inside][:-1])]))
+    starts = np.flatnonzero(np.concatenate([[True], (np.diff(text[inside]) != 0) | (np.diff(place[inside]) != 0)]))
     return low[inside][starts], text[inside][starts], inside[starts], np.diff(np.append(starts, len(inside)))
 
 
