@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hazard_supply.llm.words import hash_spans, hash_windows, hash_words, mix, slices, text_bytes, word_bounds
 from hazard_supply.session import configure
 
-_GRAM = 16  # words in the runs that anchors are chosen from
+_GRAM = 8  # words in the runs that anchors are chosen from
 _SHARD = 20_000  # pieces compared in one task
 
 
@@ -169,8 +169,10 @@ def mark_repeated(docs: DataFrame, size: int) -> DataFrame:
     spark = configure(docs.sparkSession)
     texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), "text", F.xxhash64("text").alias("text_key"))
     runs = texts.mapInArrow(_find_runs(size), "id long, text_key long, anchor long, piece long, start int, n int")
+    often = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    runs = runs.join(often, "anchor").checkpoint()
     pieces = runs.groupBy("anchor", "piece").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "text_key", "start", "n")).alias("source"))
-    anchors = pieces.groupBy("anchor").agg(F.sum("times").alias("total"), F.count(F.lit(1)).alias("different")).where("total > 1")
+    anchors = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("different"))
     shared = pieces.join(anchors, "anchor").select("anchor", "piece", "times", "different", "source.*").checkpoint()
 
     compared = shared.where("different > 1")
