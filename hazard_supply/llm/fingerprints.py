@@ -23,7 +23,7 @@ def _uniform(bits: Column, part: int) -> Column:
     return (F.shiftrightunsigned(bits, part * _BITS).bitwiseAND(F.lit((1 << _BITS) - 1)) + F.lit(0.5)) * F.lit(2.0**-_BITS)
 
 
-def fingerprints(texts: DataFrame, keys: list[str], columns: list[str], samples: int = 32) -> DataFrame:
+def fingerprints(texts: DataFrame, keys: list[str], columns: list[str], samples: int = 64) -> DataFrame:
     """Fingerprint several text columns of each row.
 
     ``keys`` tell rows apart; rows with equal keys are taken as one text.  Words
