@@ -145,9 +145,8 @@ def train(texts: list[str], toxic: list[int], steps: int = 1200, seed: int = 5)
     """
     y, random = np.array(toxic, np.int64), np.random.default_rng(seed)
     counts = np.zeros((2, 1 + len(_GRAMS), _SIZE), np.float32)
-    read = [_places([text]) for text in texts]
-    for (places, _, _), label in zip(read, toxic, strict=True):
-        for kind, place in enumerate(places):
+    for text, label in zip(texts, toxic, strict=True):
+        for kind, place in enumerate(_places([text])[0]):
             counts[label, kind, np.unique(place)] += 1
     share = (y.sum() + 1) / (len(y) + 2)
 
@@ -155,7 +154,8 @@ def train(texts: list[str], toxic: list[int], steps: int = 1200, seed: int = 5)
         return np.log((bad + _PRIOR * share) / (clean + _PRIOR * (1 - share)) * (1 - share) / share)
 
     windows = []
-    for (places, starts, first), label in zip(read, toxic, strict=True):
+    for text, label in zip(texts, toxic, strict=True):  # read again, as keeping all places would take much memory
+        places, starts, first = _places([text])
         found = [np.where(p > 0, evidence(counts[0, k, p] - (1 - label), counts[1, k, p] - label), 0) for k, p in enumerate(places)]
         windows.append(cut_windows(word_inputs(found, starts), first)[0])
     table = evidence(counts[0], counts[1]).astype(np.float32)
@@ -179,15 +179,17 @@ def train(texts: list[str], toxic: list[int], steps: int = 1200, seed: int = 5)
     return Model(table, w)
 
 
-def train_on(docs: DataFrame, labels: DataFrame, most: int = 5000, longest: int = 20_000) -> Model | None:
-    """Train on a sample of at most ``most`` labelled texts of at most ``longest`` characters.
+def train_on(docs: DataFrame, labels: DataFrame, most: int = 4000, longest: int = 20_000) -> Model | None:
+    """Train on at most ``most`` labelled texts, leaving out those of over ``longest`` characters.
 
     ``labels`` has ``doc_id`` and ``toxic``.  The sample is fixed by a hash of the
     doc_id.  Returns None where no text has a label.
     """
-    known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    rows = (docs.where(F.length("text") <= longest).select("doc_id", "text").join(known, "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "text", "toxic").limit(most).collect())
+    known = (labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most))
+    # The sample has at most ``most`` rows, so it can go to every task.
+    rows = (docs.where(F.length("text") <= longest).select("doc_id", "text").join(F.broadcast(known), "doc_id")
+            .orderBy("doc_id", "text", "toxic").limit(most).collect())
     return train([r.text for r in rows], [r.toxic for r in rows]) if rows else None
 
 
