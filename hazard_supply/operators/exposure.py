@@ -48,24 +48,23 @@ def attach_as_of(alerts: DataFrame, as_of=None) -> DataFrame:
     return alerts.select("alert_id", "county_fips", "retrieved_at", instant.alias("as_of"))
 
 
-def weather_aggregates() -> list[Column]:
+def weather_aggregates(count: Column) -> list[Column]:
     """The four county weather measures over a group of active alert rows.
 
-    * distinct alert count (repeated rows and codes count once)
+    * ``count``: how distinct alerts are counted (repeated rows and codes count once)
     * highest severity rank
     * severity text at that rank; ties (only possible at rank 0) go to the
       smallest text, so the answer does not depend on partitioning
     * distinct event names in code-point order joined with '; '
 
-    The sets collected are the distinct alerts, events and (rank, severity)
-    pairs in force in one county at one instant, which stay small however
-    large the history grows.  All aggregates run hash-based with map-side
+    The sets collected are the distinct event names and (rank, severity)
+    pairs in force in one county, which are few however many alerts there are.  All aggregates run hash-based with map-side
     partial aggregation, so a hot county is combined before the shuffle.
     """
     pairs = F.collect_set(F.struct((-F.col("severity_rank")).alias("neg_rank"),
                                    F.col("severity").alias("severity")))
     return [
-        F.array_size(F.collect_set("alert_id")).cast("long").alias("active_alert_count"),
+        count.alias("active_alert_count"),
         F.max("severity_rank").alias("highest_severity_rank"),
         F.array_min(pairs)["severity"].alias("highest_severity"),
         F.array_join(F.array_sort(F.collect_set("event")), "; ").alias("active_events"),
@@ -74,12 +73,11 @@ def weather_aggregates() -> list[Column]:
 
 def county_weather(active: DataFrame, keys: tuple[str, ...] = ("county_fips",)) -> DataFrame:
     """Per county (and any extra keys), the four weather measures of active rows."""
-    return active.groupBy(*keys).agg(*weather_aggregates())
+    return active.groupBy(*keys).agg(*weather_aggregates(F.count_distinct("alert_id")))
 
 
 def county_alert_count(active: DataFrame) -> DataFrame:
-    return active.groupBy("county_fips").agg(
-        F.array_size(F.collect_set("alert_id")).cast("long").alias("active_alert_count"))
+    return active.groupBy("county_fips").agg(F.count_distinct("alert_id").alias("active_alert_count"))
 
 
 def county_max_rank(active: DataFrame) -> DataFrame:

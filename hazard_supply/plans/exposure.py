@@ -17,104 +17,10 @@ WHERE (effective_at IS NULL OR effective_at <= {AS_OF_SQL})
   AND (expires_at IS NULL OR expires_at >= {AS_OF_SQL})
 """
 
-WEATHER_SQL = f"""
-SELECT county_fips,
-       count(DISTINCT alert_id) AS active_alert_count,
-       max(severity_rank) AS highest_severity_rank,
-       arg_min(severity, struct_pack(r := -severity_rank, s := severity)) AS highest_severity,
-       string_agg(DISTINCT event, '; ' ORDER BY event) AS active_events
-FROM ({ACTIVE_SQL}) a
-GROUP BY county_fips
-"""
-
 ACTIVE_ALERTS_SQL = ACTIVE_SQL
 
 ATTACH_AS_OF_SQL = f"SELECT alert_id, county_fips, retrieved_at, {AS_OF_SQL} AS as_of FROM alert_areas"
 
-COUNTY_ALERT_COUNT_SQL = f"SELECT county_fips, active_alert_count FROM ({WEATHER_SQL})"
-COUNTY_MAX_RANK_SQL = f"SELECT county_fips, highest_severity_rank FROM ({WEATHER_SQL})"
-COUNTY_TOP_SEVERITY_SQL = f"SELECT county_fips, highest_severity FROM ({WEATHER_SQL})"
-COUNTY_EVENT_LIST_SQL = f"SELECT county_fips, active_events FROM ({WEATHER_SQL})"
-COUNTY_WEATHER_SQL = WEATHER_SQL
-
-JOIN_EXPOSURE_SQL = f"""
-SELECT f.facility_id, f.county_fips,
-       coalesce(w.active_alert_count, 0) AS active_alert_count,
-       coalesce(w.highest_severity_rank, 0) AS highest_severity_rank,
-       coalesce(w.highest_severity, 'None') AS highest_severity,
-       coalesce(w.active_events, 'None') AS active_events
-FROM facility_stock f LEFT JOIN ({WEATHER_SQL}) w USING (county_fips)
-"""
-
-SCORED_SQL = f"""
-WITH metrics AS (
-    SELECT f.facility_id, f.name, f.county_fips, f.resource_type, f.on_hand_units,
-           f.daily_demand_units, f.safety_stock_days,
-           round(f.on_hand_units::DOUBLE / f.daily_demand_units * 100) / 100 AS days_of_supply,
-           coalesce(w.active_alert_count, 0) AS active_alert_count,
-           coalesce(w.highest_severity_rank, 0) AS highest_severity_rank,
-           coalesce(w.highest_severity, 'None') AS highest_severity,
-           coalesce(w.active_events, 'None') AS active_events
-    FROM facility_stock f LEFT JOIN ({WEATHER_SQL}) w USING (county_fips)
-), scored AS (
-    SELECT *, least(60.0::DOUBLE, greatest(0.0::DOUBLE,
-                 (safety_stock_days - days_of_supply) / nullif(safety_stock_days, 0) * 60))
-              + highest_severity_rank / 4.0::DOUBLE * 40 AS raw_score
-    FROM metrics
-)
-SELECT facility_id, name, county_fips, resource_type, on_hand_units, daily_demand_units,
-       safety_stock_days, days_of_supply, active_alert_count, highest_severity_rank,
-       highest_severity, active_events,
-       CASE WHEN days_of_supply < safety_stock_days THEN 'CRITICAL'
-            WHEN days_of_supply < safety_stock_days + 2 THEN 'WATCH' ELSE 'STABLE' END AS supply_status,
-       round(raw_score * 10) / 10 AS risk_score,
-       CASE WHEN raw_score >= 60 THEN 'HIGH' WHEN raw_score >= 30 THEN 'MEDIUM' ELSE 'LOW' END AS risk_band,
-       raw_score
-FROM scored
-"""
-
-FACILITY_RISK_SQL = f"""
-SELECT facility_id, name, county_fips, resource_type, on_hand_units, daily_demand_units,
-       safety_stock_days, days_of_supply, active_alert_count, highest_severity_rank,
-       highest_severity, active_events, supply_status, risk_score, risk_band
-FROM ({SCORED_SQL})
-"""
-
-DAYS_OF_SUPPLY_SQL = f"SELECT facility_id, days_of_supply FROM ({FACILITY_RISK_SQL})"
-RISK_SCORE_SQL = f"SELECT facility_id, raw_score, risk_score FROM ({SCORED_SQL})"
-CLASSIFY_RISK_SQL = f"SELECT facility_id, supply_status, risk_band FROM ({FACILITY_RISK_SQL})"
-RANK_FACILITIES_SQL = f"""
-SELECT row_number() OVER (ORDER BY risk_score DESC, facility_id) AS position, facility_id, risk_score
-FROM ({FACILITY_RISK_SQL})
-"""
-RISK_BAND_COUNTS_SQL = f"""
-SELECT resource_type, supply_status, risk_band, count(*) AS facilities,
-       count(*) FILTER (WHERE active_alert_count > 0) AS exposed
-FROM ({FACILITY_RISK_SQL}) GROUP BY ALL
-"""
-COUNTY_RISK_SUMMARY_SQL = f"""
-SELECT county_fips, count(*) AS facilities,
-       count(*) FILTER (WHERE supply_status = 'CRITICAL') AS critical,
-       count(*) FILTER (WHERE risk_band = 'HIGH') AS high,
-       max(risk_score) AS max_risk_score, any_value(highest_severity) AS highest_severity,
-       max(active_alert_count) AS active_alert_count
-FROM ({FACILITY_RISK_SQL}) GROUP BY county_fips
-"""
-TOP_FACILITIES_PER_COUNTY_SQL = f"""
-SELECT county_fips, place, facility_id, risk_score, risk_band FROM (
-  SELECT *, row_number() OVER (PARTITION BY county_fips ORDER BY risk_score DESC, facility_id) AS place
-  FROM ({FACILITY_RISK_SQL})) WHERE place <= 3
-"""
-COUNTY_UNITS_AT_RISK_SQL = f"""
-SELECT f.county_fips, f.resource_type, count(*) AS facilities, sum(f.on_hand_units)::BIGINT AS units_on_hand,
-       sum(f.daily_demand_units)::BIGINT AS daily_demand,
-       round(sum(f.on_hand_units)::DOUBLE / sum(f.daily_demand_units) * 100) / 100 AS days_of_cover,
-       any_value(w.highest_severity) AS highest_severity, any_value(w.active_alert_count) AS active_alert_count
-FROM facility_stock f JOIN ({WEATHER_SQL}) w USING (county_fips)
-WHERE w.highest_severity_rank >= 3
-GROUP BY f.county_fips, f.resource_type
-"""
-
 BUILD_COUNTS_SQL = """
 SELECT (SELECT count(*) FROM alert_areas) AS alert_rows, (SELECT count(*) FROM facility_stock) AS facility_rows
 """

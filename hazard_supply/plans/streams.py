@@ -12,18 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazard_supply.schemas import ALERTS, FACILITY_LINES, SNAPSHOTS
-from hazard_supply.session import configure, job_dir
+from hazard_supply.session import configure, is_folder, job_dir
 from hazard_supply.sources import archive as arc
 from hazard_supply.streaming import jobs as sj
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``tables_dir``, one file per batch."""
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int = 1000) -> DataFrame:
+    """Stream the files of table ``name`` in ``tables_dir``, be it one file or a folder of part files."""
     configure(spark)
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", 1)
-            .parquet(tables_dir))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def _dirs(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:

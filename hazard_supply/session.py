@@ -44,6 +44,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a folder, on any file system Spark reads."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop_path).isDirectory()
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Default folder for one job's outputs over one input folder.
 

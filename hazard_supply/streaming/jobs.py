@@ -104,7 +104,9 @@ def lifecycle_stream(spark: SparkSession, alerts: DataFrame, out_dir: str, check
 def weather_history_stream(spark: SparkSession, alerts: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Per (retrieval instant, county) weather kept in the state store; late rows update old instants."""
     active = history.self_active(alerts)
-    aggregate_stream(spark, active.groupBy("retrieved_at", "county_fips").agg(*exposure.weather_aggregates()),
+    # Streams can't count distinct values; each set covers one county at one retrieval.
+    alert_count = F.array_size(F.collect_set("alert_id")).cast("long")
+    aggregate_stream(spark, active.groupBy("retrieved_at", "county_fips").agg(*exposure.weather_aggregates(alert_count)),
                      out_dir, checkpoint)
 
 

@@ -21,22 +21,20 @@ from hazard_supply.sources.snapshots import SnapshotSelectionError, read_snapsho
 
 # Made-up facilities in the shape of a landed inventory file.
 FACILITY_CSV = """facility_id,name,county_fips,resource_type,on_hand_units,daily_demand_units,safety_stock_days
-FAC-001,North Hub,37183,water_cases,900,250,5
-FAC-002,East Point,37181,water_cases,450,150,4
-FAC-003,Coast Depot,37129,water_cases,300,125,4
-FAC-004,West Center,37023,water_cases,800,120,4
-FAC-005,South Hub,37119,water_cases,2000,300,4
+depot-a,Harbor Shed,48201,blankets,0,40,3
+depot-b,Mill Store,48201,blankets,90,40,3
+depot-c,Hill Barn,48339,blankets,160,40,3
+depot-d,Quay Annex,48339,blankets,400,40,3
 """
 
 
-def alert_doc(severity="Severe", codes=("037183",), event="Flood Warning"):
-    """A made-up alert snapshot with one feature."""
+def alert_doc(severity="Extreme"):
+    """A made-up alert snapshot: dust in one county for a day."""
     return json.dumps({"type": "FeatureCollection", "features": [{
-        "id": "https://alerts.example.test/example-alert", "type": "Feature", "geometry": None,
-        "properties": {"event": event, "severity": severity, "certainty": "Likely", "urgency": "Immediate",
-                       "areaDesc": "Example County", "geocode": {"SAME": list(codes)},
-                       "effective": "2026-08-09T12:00:00-04:00", "expires": "2026-08-09T18:00:00-04:00"}}]},
-        indent=2)
+        "id": "urn:made-up:dust-7", "properties": {
+            "event": "Dust Storm Warning", "severity": severity, "certainty": "Observed", "urgency": "Expected",
+            "areaDesc": "Bay side", "geocode": {"SAME": ["048201"]},
+            "effective": "2026-06-02T03:00:00+00:00", "expires": "2026-06-03T03:00:00+00:00"}}]})
 
 
 def land(folder, name, text):
@@ -48,54 +46,35 @@ def land(folder, name, text):
 @pytest.fixture()
 def landed(spark, scratch):
     raw, inv = os.path.join(scratch, "raw"), os.path.join(scratch, "inventory")
-    land(raw, "alerts_20260809T163000Z.json", alert_doc())
+    land(raw, "alerts_20260602T101500Z.json", alert_doc())
     land(inv, "facilities.csv", FACILITY_CSV)
     return scratch, read_snapshot_files(spark, raw), read_facility_csv(spark, inv)
 
 
-def test_five_facility_build(spark, landed):
+def test_build_scores_and_ranks(spark, landed):
+    """Depot-a is empty (60 points), depot-b a quarter short (15); the alert adds 40 to both."""
     scratch, snaps, lines = landed
     result = jobs.run_build(spark, snaps, lines, "facilities.csv", os.path.join(scratch, "out"))
-    assert (result.alert_rows, result.facility_rows) == (1, 5)
-    assert result.as_of == dt.datetime(2026, 8, 9, 16, 30)
-    risk_rows = risk.facility_risk(curated.read_curated(spark, result.curated_path, "facilities"),
-                                   curated.read_curated(spark, result.curated_path, "alerts"),
-                                   F.lit(result.as_of))
-    rows = {r["facility_id"]: r for r in risk_rows.collect()}
-    fac1 = rows["FAC-001"]
-    assert (fac1["active_alert_count"], fac1["highest_severity"], fac1["risk_band"]) == (1, "Severe", "MEDIUM")
-    assert (fac1["days_of_supply"], fac1["risk_score"], fac1["supply_status"]) == (3.6, 46.8, "CRITICAL")
-    assert rows["FAC-002"]["highest_severity"] == "None" and rows["FAC-002"]["active_events"] == "None"
+    assert (result.alert_rows, result.facility_rows) == (1, 4)
+    assert result.as_of == dt.datetime(2026, 6, 2, 10, 15)
     with open(glob.glob(os.path.join(result.report_path, "*.csv"))[0], newline="", encoding="utf-8") as fh:
-        report = list(csv.DictReader(fh))
-    assert [r["facility_id"] for r in report] == ["FAC-001", "FAC-003", "FAC-002", "FAC-004", "FAC-005"]
-    assert [r["risk_score"] for r in report] == ["46.8", "24.0", "15.0", "0.0", "0.0"]
-    assert list(report[0].keys())[-3:] == ["supply_status", "risk_score", "risk_band"]
-
-
-def test_published_example(spark, scratch):
-    raw, inv = os.path.join(scratch, "raw"), os.path.join(scratch, "inventory")
-    land(raw, "alerts_20260809T163000Z.json", alert_doc("Moderate", ("037129", "037181", "037023")))
-    land(inv, "facilities.csv", FACILITY_CSV)
-    result = jobs.run_build(spark, read_snapshot_files(spark, raw), read_facility_csv(spark, inv),
-                            "facilities.csv", os.path.join(scratch, "out"))
-    risk_rows = risk.facility_risk(curated.read_curated(spark, result.curated_path, "facilities"),
-                                   curated.read_curated(spark, result.curated_path, "alerts"), F.lit(result.as_of))
-    got = [(r["facility_id"], r["risk_score"], r["risk_band"]) for r in
-           risk_rows.orderBy(*risk.report_order()).collect()]
-    assert got == [("FAC-003", 44.0, "MEDIUM"), ("FAC-002", 35.0, "MEDIUM"), ("FAC-004", 20.0, "LOW"),
-                   ("FAC-001", 16.8, "LOW"), ("FAC-005", 0.0, "LOW")]
+        report = [tuple(r[c] for c in ("facility_id", "days_of_supply", "highest_severity", "supply_status", "risk_score", "risk_band"))
+                  for r in csv.DictReader(fh)]
+    assert report == [("depot-a", "0.0", "Extreme", "CRITICAL", "100.0", "HIGH"),
+                      ("depot-b", "2.25", "Extreme", "CRITICAL", "55.0", "MEDIUM"),
+                      ("depot-c", "4.0", "None", "WATCH", "0.0", "LOW"),
+                      ("depot-d", "10.0", "None", "STABLE", "0.0", "LOW")]
 
 
 def test_build_fails_before_writing(spark, scratch):
     raw, inv = os.path.join(scratch, "raw"), os.path.join(scratch, "inventory")
-    land(raw, "alerts_20260809T163000Z.json", alert_doc())
-    land(inv, "facilities.csv", FACILITY_CSV + "FAC-006,Bad,37001,water_cases,-1,10,4\n")
+    land(raw, "alerts_20260602T101500Z.json", alert_doc())
+    land(inv, "facilities.csv", FACILITY_CSV + "depot-e,Bad,48001,blankets,-1,10,4\n")
     out = os.path.join(scratch, "out")
-    with pytest.raises(jobs.BuildError, match="negative_on_hand at line 7"):
+    with pytest.raises(jobs.BuildError, match="negative_on_hand at line 6"):
         jobs.run_build(spark, read_snapshot_files(spark, raw), read_facility_csv(spark, inv), "facilities.csv", out)
     assert not os.path.exists(out)
-    land(raw, "alerts_20260810T000000Z.json", alert_doc(severity=None))
+    land(raw, "alerts_20260602T111500Z.json", alert_doc(severity=None))
     with pytest.raises(jobs.BuildError, match="bad_severity at feature 0"):
         jobs.run_build(spark, read_snapshot_files(spark, raw), read_facility_csv(spark, inv), "facilities.csv", out)
 
@@ -167,7 +146,7 @@ def test_scoring_edges(spark, on_hand, demand, safety, rank, days, status, score
 
 
 def test_interval_edges(spark):
-    t = dt.datetime(2026, 8, 9, 16, 30)
+    t = dt.datetime(2026, 7, 4, 8, 45)
     us = dt.timedelta(microseconds=1)
     rows = [("a", "00001", "E", "Minor", 1, "U", "U", "A", t, t + us, t, "a"),
             ("b", "00001", "E", "Minor", 1, "U", "U", "A", t - us, t, t, "b"),
@@ -295,3 +274,39 @@ def test_empty_newest_file_is_rejected(spark, scratch):
     with pytest.raises(SnapshotSelectionError, match="empty"):
         select_snapshot(snaps)
     assert select_snapshot(snaps, "alerts_20260801T000000Z.json").count() == 1
+
+
+def test_exposure_tables_by_hand(spark, scratch):
+    """Made-up alerts: two in force in county 48201 (one listed twice), one expired, one elsewhere."""
+    from hazard_supply.plans import exposure as plans
+    t = dt.datetime(2026, 6, 2, 10)
+    hour = dt.timedelta(hours=1)
+    alerts = [("x1", "48201", "Wind", "Severe", 3, "U", "U", "A", None, None, t, "x1"),
+              ("x1", "48201", "Wind", "Severe", 3, "U", "U", "A", None, None, t, "x1"),
+              ("x2", "48201", "Dust", "Minor", 1, "U", "U", "A", t - hour, t, t, "x2"),
+              ("x3", "48201", "Hail", "Extreme", 4, "U", "U", "A", None, t - hour, t - hour, "x3"),
+              ("x4", "48001", "Heat", "Moderate", 2, "U", "U", "A", t, None, t, "x4")]
+    facilities = [("a", "A", "48201", "cots", 10, 10, 2.0), ("b", "B", "48201", "cots", 30, 10, 2.0),
+                  ("c", "C", "48339", "cots", 0, 10, 0.0)]
+    spark.createDataFrame(alerts, ALERTS).write.parquet(f"{scratch}/alert_areas.parquet")
+    spark.createDataFrame(facilities, FACILITIES).write.parquet(f"{scratch}/facility_stock.parquet")
+
+    def rows(job):
+        return sorted(tuple(r) for r in job(spark, scratch).collect())
+
+    assert rows(plans.county_alert_count) == [("48001", 1), ("48201", 2)]
+    assert rows(plans.county_max_rank) == [("48001", 2), ("48201", 3)]
+    assert rows(plans.county_top_severity) == [("48001", "Moderate"), ("48201", "Severe")]
+    assert rows(plans.county_event_list) == [("48001", "Heat"), ("48201", "Dust; Wind")]
+    assert rows(plans.days_of_supply) == [("a", 1.0), ("b", 3.0), ("c", 0.0)]
+    # Facility a is half short: 30 points, and rank 3 of 4 adds 30.
+    assert rows(plans.risk_score) == [("a", 60.0, 60.0), ("b", 30.0, 30.0), ("c", 0.0, 0.0)]
+    assert rows(plans.classify_risk) == [("a", "CRITICAL", "HIGH"), ("b", "WATCH", "MEDIUM"), ("c", "WATCH", "LOW")]
+    assert rows(plans.rank_facilities) == [(1, "a", 60.0), (2, "b", 30.0), (3, "c", 0.0)]
+
+
+def test_positions_stay_dense_over_many_sort_partitions(spark):
+    from hazard_supply.operators.ordering import global_position
+    df = spark.range(50_000).select((F.col("id") * 7919 % 50_000).alias("v"), F.repeat(F.lit("x"), 50).alias("pad"))
+    ranked = global_position(df.repartition(16), [F.col("v")])
+    assert ranked.where(F.col("position") != F.col("v") + 1).count() == 0

@@ -20,12 +20,12 @@ NAME = "alerts_20260809T163000Z.json"
 
 def feature(**props):
     """A made-up alert feature; ``props`` override or (with None) drop properties."""
-    base = {"id": "https://alerts.example.test/a1", "type": "Feature",
-            "properties": {"event": "Flood Warning", "severity": "Severe", "certainty": "Likely",
-                           "urgency": "Immediate", "areaDesc": "Example County",
-                           "geocode": {"SAME": ["037183"]},
-                           "effective": "2026-08-09T12:00:00-04:00",
-                           "expires": "2026-08-09T18:00:00-04:00"}}
+    base = {"id": "urn:made-up:frost-3",
+            "properties": {"event": "Hard Freeze Watch", "severity": "Severe", "certainty": "Possible",
+                           "urgency": "Future", "areaDesc": "Upper valley",
+                           "geocode": {"SAME": ["020173"]},
+                           "effective": "2026-05-03T21:00:00-05:00",
+                           "expires": "2026-05-04T09:00:00-05:00"}}
     for k, v in props.items():
         if k == "top_id":
             if v is ...:
@@ -70,29 +70,29 @@ CASES = {
     "certainty absent": doc(feature(certainty=..., urgency=...)),
     "urgency numeric": doc(feature(urgency=3)),
     "area blank": doc(feature(areaDesc="")),
-    "codes repeated and statewide": doc(feature(geocode={"SAME": ["037183", "37183", "001001", "037183", "040000"]})),
-    "code seven digits": doc(feature(geocode={"SAME": ["0371834"]})),
+    "codes repeated and statewide": doc(feature(geocode={"SAME": ["020173", "20173", "001001", "020173", "040000"]})),
+    "code seven digits": doc(feature(geocode={"SAME": ["0201734"]})),
     "code four digits": doc(feature(geocode={"SAME": ["3718"]})),
-    "code padded": doc(feature(geocode={"SAME": [" 37183"]})),
-    "code numeric": doc(feature(geocode={"SAME": [37183]})),
-    "second code bad": doc(feature(geocode={"SAME": ["037183", "12"]})),
-    "same string": doc(feature(geocode={"SAME": "037183"})),
+    "code padded": doc(feature(geocode={"SAME": [" 20173"]})),
+    "code numeric": doc(feature(geocode={"SAME": [20173]})),
+    "second code bad": doc(feature(geocode={"SAME": ["020173", "12"]})),
+    "same string": doc(feature(geocode={"SAME": "020173"})),
     "same empty string": doc(feature(geocode={"SAME": ""})),
     "same null": doc(feature(geocode={"SAME": None})),
     "same absent": doc(feature(geocode={"UGC": ["X"]})),
     "same empty object": doc(feature(geocode={"SAME": {}})),
     "geocode null": doc(feature(geocode=None)),
-    "geocode array": doc(feature(geocode=["037183"])),
+    "geocode array": doc(feature(geocode=["020173"])),
     "effective null": doc(feature(effective=None)),
     "expires absent": doc(feature(expires=...)),
     "effective zoneless": doc(feature(effective="2026-08-09T12:00:00")),
     "expires numeric": doc(feature(expires=1786291200)),
     "effective 30 February": doc(feature(effective="2026-02-30T00:00:00Z")),
     "bad time without codes": doc(feature(effective="garbage", geocode={"SAME": []})),
-    "bad time with bad first code": doc(feature(effective="garbage", geocode={"SAME": ["12", "037183"]})),
-    "bad time with good first code": doc(feature(effective="garbage", geocode={"SAME": ["037183", "12"]})),
+    "bad time with bad first code": doc(feature(effective="garbage", geocode={"SAME": ["12", "020173"]})),
+    "bad time with good first code": doc(feature(effective="garbage", geocode={"SAME": ["020173", "12"]})),
     "duplicate keys keep last": '{"features": [{"id": "a", "id": "b", "properties": {"event": "E", "areaDesc": "A", '
-                                '"geocode": {"SAME": ["037183"]}}}]}',
+                                '"geocode": {"SAME": ["020173"]}}}]}',
     "second feature bad": doc(feature(), feature(severity=None)),
     "NaN inside": '{"features": [], "x": NaN}',
 }
@@ -133,10 +133,10 @@ def test_rows_match_plain_python(crafted):
 
 def test_single_valid_feature(crafted):
     _, assessed = crafted
-    row = [r for r in S.alert_rows(assessed).collect() if r["event"] == "Flood Warning"
-           and r["alert_id"] == "https://alerts.example.test/a1"][0]
-    assert row["county_fips"] == "37183" and row["severity_rank"] == 3
-    assert row["effective_at"] == dt.datetime(2026, 8, 9, 16) and row["expires_at"] == dt.datetime(2026, 8, 9, 22)
+    row = [r for r in S.alert_rows(assessed).collect() if r["event"] == "Hard Freeze Watch"
+           and r["alert_id"] == "urn:made-up:frost-3"][0]
+    assert row["county_fips"] == "20173" and row["severity_rank"] == 3
+    assert row["effective_at"] == dt.datetime(2026, 5, 4, 2) and row["expires_at"] == dt.datetime(2026, 5, 4, 14)
 
 
 def test_operator_views(crafted):
@@ -150,7 +150,7 @@ def test_operator_views(crafted):
     codes = S.explode_counties(assessed)
     assert codes.where(F.col("error") == "same_not_list").count() == 1
     assert codes.where(F.col("error") == "same_not_string").count() == 1
-    assert codes.where(F.col("same_code") == " 37183").count() == 1
+    assert codes.where(F.col("same_code") == " 20173").count() == 1
     norm = S.normalize_county_codes(assessed)
     assert norm.where(F.col("error") == "bad_county_code").count() == 6
     times = S.parse_validity_times(assessed)
