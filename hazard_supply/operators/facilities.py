@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazard_supply.functions.codes import is_county_fips
@@ -29,11 +29,16 @@ def line_errors(typed: DataFrame) -> DataFrame:
             .when(out_of_int("on_hand_units") | out_of_int("daily_demand_units"), F.lit("int_overflow")))
     checked = typed.withColumn("error", rule)
     # The first clean line of each (file, id) keeps the id; later clean lines repeat it.
-    first_clean = F.min(F.when(F.col("error").isNull(), F.col("line_no"))).over(
-        Window.partitionBy("file_name", "facility_id"))
-    repeated = F.col("error").isNull() & (F.col("line_no") > first_clean)
-    return checked.withColumn(
-        "error", F.when(repeated, F.lit("duplicate_facility_id")).otherwise(F.col("error")))
+    # Only ids that repeat are joined back, so many lines under one id stay spread over tasks.
+    firsts = (checked.where(F.col("error").isNull())
+              .groupBy(F.col("file_name").alias("_file"), F.col("facility_id").alias("_id"))
+              .agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"))
+              .where(F.col("_first") < F.col("_last")))
+    same_id = F.col("file_name").eqNullSafe(F.col("_file")) & F.col("facility_id").eqNullSafe(F.col("_id"))
+    repeated = F.col("error").isNull() & (F.col("line_no") > F.col("_first"))
+    return (checked.join(firsts, same_id, "left")
+            .withColumn("error", F.when(repeated, F.lit("duplicate_facility_id")).otherwise(F.col("error")))
+            .select(*checked.columns))
 
 
 def validate_facilities(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """End-to-end jobs that write outputs: archive, curated tables, reports, history.
 
-Outputs go under the session's shared work folder (``spark.checkpoint.dir``),
-in a folder keyed by the job and its input folder, so a rerun over the same
-input finds (and must leave unchanged) what the previous run wrote.
+Every job takes the folder for its outputs as ``out_dir``.  Without one they go
+under the session's shared work folder (``spark.checkpoint.dir``), in a folder
+keyed by the job and its input folder, so a rerun over the same input finds
+(and must leave unchanged) what the previous run wrote.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ class BuildError(ValueError):
 class BuildResult:
     alert_rows: int
     facility_rows: int
-    curated_path: str
+    curated_path: str  # holds all builds
+    version_path: str  # holds the tables of this build alone
     report_path: str
     as_of: object
 
@@ -46,36 +48,36 @@ def ingest_snapshots(spark: SparkSession, snapshots: DataFrame, archive_path: st
                                    arc.feature_count(F.col("payload")).alias("feature_count")))
 
 
-def archive_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append-only archive of alert_snapshots (one payload per retrieval second)."""
-    path = job_dir(spark, "snapshot_archive", tables_dir)
+    path = out_dir or job_dir(spark, "snapshot_archive", tables_dir)
     arc.archive_snapshots(spark, alert_snapshots(spark, tables_dir), path)
     return arc.read_archive(spark, path).select("retrieved_at", "retrieved_date", "file_name", "payload")
 
 
-def ingest_alert_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_alert_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive alert_snapshots and report each archived snapshot's feature count.
 
     Uses its own archive folder, so it never races :func:`archive_snapshots`.
     """
-    path = job_dir(spark, "snapshot_ingest", tables_dir)
+    path = out_dir or job_dir(spark, "snapshot_ingest", tables_dir)
     return ingest_snapshots(spark, alert_snapshots(spark, tables_dir), path)
 
 
 # ----------------------------------------------------------------------------- curated tables
 
-def write_curated(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def write_curated(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Write alert_areas, facility_stock and the run instant as the curated tables."""
     alerts = alert_areas(spark, tables_dir)
     instant = exposure.as_of_column(alerts, as_of)
-    path = job_dir(spark, "curated", tables_dir)
+    path = out_dir or job_dir(spark, "curated", tables_dir)
     return curated.write_curated(spark, alerts, facility_stock(spark, tables_dir), instant, path)
 
 
-def export_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def export_report(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Write the ranked report CSV and return each facility's place in it."""
     risk_rows = risk.facility_risk(facility_stock(spark, tables_dir), alert_areas(spark, tables_dir), as_of)
-    report.write_report_csv(risk_rows, job_dir(spark, "report", tables_dir))
+    report.write_report_csv(risk_rows, out_dir or job_dir(spark, "report", tables_dir))
     ranked = global_position(risk_rows.select("facility_id", "risk_score", "risk_band"), risk.report_order())
     return ranked.select("position", "facility_id", "risk_score", "risk_band")
 
@@ -110,24 +112,34 @@ def run_build(spark: SparkSession, snapshots: DataFrame, lines: DataFrame, inven
     nothing is written for bad input.  Then alerts and facilities replace
     the curated tables (run table last) and the report CSV is replaced.
     """
+    checked = fac_ops.validate_facilities(lines.where(F.col("file_name") == F.lit(inventory))).checkpoint()
+    return _build(spark, snapshots, checked, out_dir, snapshot)
+
+
+def _build(spark: SparkSession, snapshots: DataFrame, checked: DataFrame, out_dir: str, snapshot: str | None) -> BuildResult:
+    """:func:`run_build` from the validated lines of one inventory file."""
     name, retrieved_at = choose_snapshot(snapshots, snapshot)
     assessed = _snapshot_alerts(snapshots, name)
-    checked = fac_ops.validate_facilities(lines.where(F.col("file_name") == F.lit(inventory))).checkpoint()
     _first_line_error(checked, "inventory")
     alerts = S.alert_rows(assessed)
     facilities = fac_ops.as_facilities(checked).drop("file_name")
     cur_path = f"{out_dir}/curated"
-    counts = {r["table_name"]: r["row_count"] for r in
-              curated.write_curated(spark, alerts, facilities, F.lit(retrieved_at), cur_path).collect()}
-    risk_rows = risk.facility_risk(curated.read_curated(spark, cur_path, "facilities"),
-                                   curated.read_curated(spark, cur_path, "alerts"), F.lit(retrieved_at))
-    rep_path = report.write_report_csv(risk_rows, f"{out_dir}/report")
-    return BuildResult(counts["alerts"], counts["facilities"], cur_path, rep_path, retrieved_at)
+    version = curated.write_version(spark, alerts, facilities, F.lit(retrieved_at), cur_path)
+    counts = {r["table_name"]: r["row_count"] for r in curated.row_counts(spark, version).collect()}
+    rep_path = report.write_report_csv(open_build(spark, version), f"{out_dir}/report")
+    return BuildResult(counts["alerts"], counts["facilities"], cur_path, version, rep_path, retrieved_at)
+
+
+def open_build(spark: SparkSession, version_path: str) -> DataFrame:
+    """The ``facility_risk`` rows of one finished build, at its own run instant."""
+    as_of = curated.read_version(spark, version_path, "run").first()["as_of"]
+    return risk.facility_risk(curated.read_version(spark, version_path, "facilities"),
+                              curated.read_version(spark, version_path, "alerts"), F.lit(as_of))
 
 
-def first_valid_inventory(lines: DataFrame) -> str | None:
-    """Smallest inventory file name whose lines are all clean."""
-    rep = fac_ops.facility_validation_report(fac_ops.validate_facilities(lines))
+def first_valid_inventory(checked: DataFrame) -> str | None:
+    """Smallest inventory file name whose validated lines are all clean."""
+    rep = fac_ops.facility_validation_report(checked)
     row = rep.where(F.col("status") == "valid").agg(F.min("file_name").alias("f")).collect()[0]
     return row["f"]
 
@@ -138,23 +150,25 @@ def _empty_risk(spark: SparkSession) -> DataFrame:
 
 
 def build_facility_risk(spark: SparkSession, tables_dir: str, snapshot: str | None = None,
-                        inventory: str | None = None) -> DataFrame:
+                        inventory: str | None = None, out_dir: str | None = None) -> DataFrame:
     """End-to-end build; returns the built report rows, or no rows when validation fails.
 
     Without ``inventory`` the first inventory file (by name) with no bad
     line is used.
     """
-    snaps, lines = alert_snapshots(spark, tables_dir), facility_rows(spark, tables_dir)
-    inventory = inventory or first_valid_inventory(lines)
+    lines = facility_rows(spark, tables_dir)
+    if inventory is not None:
+        lines = lines.where(F.col("file_name") == F.lit(inventory))
+    checked = fac_ops.validate_facilities(lines).checkpoint()  # read to choose the file, then for its rows
+    inventory = inventory or first_valid_inventory(checked)
     if inventory is None:
         return _empty_risk(spark)
     try:
-        result = run_build(spark, snaps, lines, inventory, job_dir(spark, "build", tables_dir), snapshot)
+        result = _build(spark, alert_snapshots(spark, tables_dir), checked.where(F.col("file_name") == F.lit(inventory)),
+                        out_dir or job_dir(spark, "build", tables_dir), snapshot)
     except BuildError:
         return _empty_risk(spark)
-    return risk.facility_risk(curated.read_curated(spark, result.curated_path, "facilities"),
-                              curated.read_curated(spark, result.curated_path, "alerts"),
-                              F.lit(result.as_of))
+    return open_build(spark, result.version_path)
 
 
 # ----------------------------------------------------------------------------- inventory reports
@@ -163,7 +177,8 @@ def score_inventories(spark: SparkSession, snapshots: DataFrame, lines: DataFram
     """Score every clean inventory file against the newest snapshot; quarantine the rest.
 
     County weather is computed once and joined to the facilities of all
-    clean files together; the reports are written one folder per file.
+    clean files together; the reports are written one folder per file, in
+    report order, and a large one as several part files.
     """
     name, retrieved_at = choose_snapshot(snapshots)
     assessed = _snapshot_alerts(snapshots, name)
@@ -177,16 +192,17 @@ def score_inventories(spark: SparkSession, snapshots: DataFrame, lines: DataFram
      .write.mode("errorifexists").parquet(f"{version}/quarantine"))
     facilities = fac_ops.as_facilities(fac_ops.clean_files(checked))
     scored = risk.score(exposure.join_exposure(facilities, weather)).select("file_name", *FACILITY_RISK_COLUMNS)
-    (scored.repartition("file_name").write.mode("errorifexists").partitionBy("file_name")
+    in_order = ["file_name", *risk.report_order()]
+    (scored.repartitionByRange(*in_order).sortWithinPartitions(*in_order).write.mode("errorifexists").partitionBy("file_name")
      .option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", "").csv(f"{version}/reports"))
     return scored
 
 
-def inventory_risk_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def inventory_risk_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return score_inventories(spark, alert_snapshots(spark, tables_dir), facility_rows(spark, tables_dir),
-                             job_dir(spark, "inventory_reports", tables_dir))
+                             out_dir or job_dir(spark, "inventory_reports", tables_dir))
 
 
 # ----------------------------------------------------------------------------- incremental history
@@ -212,7 +228,7 @@ def load_new_snapshots(spark: SparkSession, history: DataFrame, snapshots: DataF
             raise
         added = spark.createDataFrame([], ALERTS)
     loaded = history.select("retrieved_at").unionByName(added.select("retrieved_at")).distinct()
-    assessed = S.assess_snapshots(snapshots)
+    assessed = S.assess_snapshots(snapshots).checkpoint()  # parsed once for all three uses
     S.quarantine(assessed).write.mode("errorifexists").parquet(new_version(f"{out_dir}/quarantine"))
     pick = F.min(F.struct(F.col("landed_at").alias("landed_at"), F.col("file_name").alias("file_name")))
     firsts = (assessed.where(F.col("status") == "valid").groupBy("retrieved_at")
@@ -224,6 +240,6 @@ def load_new_snapshots(spark: SparkSession, history: DataFrame, snapshots: DataF
     return history.select(*ALERT_COLUMNS).unionByName(added.select(*ALERT_COLUMNS))
 
 
-def incremental_alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_alert_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return load_new_snapshots(spark, alert_areas(spark, tables_dir), alert_snapshots(spark, tables_dir),
-                              job_dir(spark, "alert_history", tables_dir))
+                              out_dir or job_dir(spark, "alert_history", tables_dir))

@@ -46,18 +46,15 @@ def stream_normalize_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_alert_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream_lifecycle", tables_dir)
-    sj.lifecycle_stream(spark, table_stream(spark, tables_dir, "alert_areas", ALERTS), out, ckpt)
-    return sj.current(spark, out, ["alert_id"])
+    return sj.lifecycle_stream(spark, table_stream(spark, tables_dir, "alert_areas", ALERTS), out, ckpt)
 
 
 def stream_county_weather_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream_weather_history", tables_dir)
-    sj.weather_history_stream(spark, table_stream(spark, tables_dir, "alert_areas", ALERTS), out, ckpt)
-    return sj.current(spark, out, ["retrieved_at", "county_fips"])
+    return sj.weather_history_stream(spark, table_stream(spark, tables_dir, "alert_areas", ALERTS), out, ckpt)
 
 
 def stream_facility_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "stream_facility_validation", tables_dir)
-    sj.facility_validation_stream(spark, table_stream(spark, tables_dir, "facility_rows", FACILITY_LINES),
-                                  out, ckpt)
-    return sj.current(spark, out, ["file_name"])
+    return sj.facility_validation_stream(spark, table_stream(spark, tables_dir, "facility_rows", FACILITY_LINES),
+                                         out, ckpt)

@@ -6,6 +6,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazard_supply.operators import facilities as fac_ops
 from hazard_supply.operators import exposure, history
@@ -91,32 +92,41 @@ def aggregate_stream(spark: SparkSession, aggregated: DataFrame, out_dir: str, c
     q.awaitTermination()
 
 
-def current(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The keyed table kept by :func:`aggregate_stream` or :func:`facility_validation_stream`."""
-    return latest_per_key(read_batches(spark, f"{out_dir}/changes"), keys)
+def current(spark: SparkSession, out_dir: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
+    """The keyed table kept by :func:`aggregate_stream` or :func:`facility_validation_stream`.
+
+    With ``schema`` the table is empty while no batch has been written.
+    """
+    return latest_per_key(read_batches(spark, f"{out_dir}/changes", schema), keys)
 
 
-def lifecycle_stream(spark: SparkSession, alerts: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Per-alert history records kept in the state store, upserted as rows arrive."""
-    aggregate_stream(spark, alerts.groupBy("alert_id").agg(*history.lifecycle_aggregates()), out_dir, checkpoint)
+def lifecycle_stream(spark: SparkSession, alerts: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+    """Per-alert history records kept in the state store, upserted as rows arrive; returns them."""
+    records = alerts.groupBy("alert_id").agg(*history.lifecycle_aggregates())
+    aggregate_stream(spark, records, out_dir, checkpoint)
+    return current(spark, out_dir, ["alert_id"], records.schema)
 
 
-def weather_history_stream(spark: SparkSession, alerts: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Per (retrieval instant, county) weather kept in the state store; late rows update old instants."""
+def weather_history_stream(spark: SparkSession, alerts: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+    """Per (retrieval instant, county) weather kept in the state store; late rows update old instants.
+
+    Returns the weather of all instants so far.
+    """
     active = history.self_active(alerts)
     # Streams can't count distinct values; each set covers one county at one retrieval.
     alert_count = F.array_size(F.collect_set("alert_id")).cast("long")
-    aggregate_stream(spark, active.groupBy("retrieved_at", "county_fips").agg(*exposure.weather_aggregates(alert_count)),
-                     out_dir, checkpoint)
+    weather = active.groupBy("retrieved_at", "county_fips").agg(*exposure.weather_aggregates(alert_count))
+    aggregate_stream(spark, weather, out_dir, checkpoint)
+    return current(spark, out_dir, ["retrieved_at", "county_fips"], weather.schema)
 
 
-def facility_validation_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str) -> None:
+def facility_validation_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Keep each inventory file's verdict current; quarantine its bad lines.
 
     A file is re-validated whole whenever any of its lines arrives, because
     a late line can change which later line repeats a facility id.  Lines
     accumulate partitioned by file, so a batch reads back only the files it
-    touched.
+    touched.  Returns the verdicts of all files so far.
     """
     input_path, changes_path = f"{out_dir}/input", f"{out_dir}/changes"
     line_schema = lines.schema
@@ -135,3 +145,6 @@ def facility_validation_stream(spark: SparkSession, lines: DataFrame, out_dir: s
         write_batch(bad, batch_id, f"{out_dir}/quarantine")
 
     run_to_end(lines, handle, checkpoint)
+    no_lines = spark.createDataFrame([], line_schema)
+    verdicts = fac_ops.facility_validation_report(fac_ops.validate_facilities(no_lines))
+    return current(spark, out_dir, ["file_name"], verdicts.schema)

@@ -310,3 +310,39 @@ def test_positions_stay_dense_over_many_sort_partitions(spark):
     df = spark.range(50_000).select((F.col("id") * 7919 % 50_000).alias("v"), F.repeat(F.lit("x"), 50).alias("pad"))
     ranked = global_position(df.repartition(16), [F.col("v")])
     assert ranked.where(F.col("position") != F.col("v") + 1).count() == 0
+
+
+def test_a_build_stays_readable_after_a_later_one(spark, scratch, sf_small):
+    snaps = spark.read.parquet(os.path.join(sf_small, "alert_snapshots.parquet"))
+    lines = spark.read.parquet(os.path.join(sf_small, "facility_rows.parquet"))
+    inventory = jobs.first_valid_inventory(jobs.fac_ops.validate_facilities(lines))
+    first = jobs.run_build(spark, snaps, lines, inventory, scratch)
+    before = sorted(tuple(r) for r in jobs.open_build(spark, first.version_path).collect())
+    one = lines.where(F.col("file_name") == inventory).orderBy("line_no").limit(1)
+    second = jobs.run_build(spark, snaps, one, inventory, scratch)
+    assert second.curated_path == first.curated_path
+    assert jobs.open_build(spark, second.version_path).count() == 1
+    assert sorted(tuple(r) for r in jobs.open_build(spark, first.version_path).collect()) == before
+
+
+def test_reports_are_written_in_report_order(spark, scratch, sf_small):
+    from pathlib import Path
+    snaps = spark.read.parquet(os.path.join(sf_small, "alert_snapshots.parquet"))
+    lines = spark.read.parquet(os.path.join(sf_small, "facility_rows.parquet"))
+    reports = jobs.score_inventories(spark, snaps, lines, scratch)
+    for name in {r["file_name"] for r in reports.select("file_name").distinct().collect()}:
+        want = [r[0] for r in reports.where(F.col("file_name") == name).orderBy(*risk.report_order()).select("facility_id").collect()]
+        got = []
+        for part in sorted(Path(scratch).glob(f"v=*/reports/file_name={name}/*.csv")):
+            got += [r["facility_id"] for r in spark.read.option("header", True).csv(str(part)).coalesce(1).collect()]
+        assert got == want
+
+
+def test_repeated_ids_within_a_file(spark):
+    rows = [("a", 2, None, None), ("a", 3, "", None), ("a", 4, "x", None), ("a", 5, "x", None), ("b", 2, "x", None),
+            ("a", 6, "x", "bad"), ("a", 7, "x", None)]
+    typed = spark.createDataFrame(rows, "file_name string, line_no int, facility_id string, error string").selectExpr(
+        "*", "'37001' AS county_fips", "1L AS on_hand_units", "1L AS daily_demand_units", "1 AS safety_stock_days")
+    got = {(r["file_name"], r["line_no"]): r["error"] for r in jobs.fac_ops.line_errors(typed).collect()}
+    assert len(got) == len(rows) and got[("a", 6)] == "bad"
+    assert {k for k, v in got.items() if v == "duplicate_facility_id"} == {("a", 5), ("a", 7)}

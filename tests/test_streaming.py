@@ -96,3 +96,15 @@ def test_archive_stream_first_arrival_wins(spark, scratch, sf_small):
                           .parquet(landing), out, ckpt)
     got = arc.read_archive(spark, out).select("retrieved_at", "retrieved_date", "file_name", "payload")
     same(got, arc.winners(spark.read.parquet(src)))
+
+
+def test_streams_over_an_empty_table_give_typed_empty_tables(spark, scratch):
+    for i, (run, schema) in enumerate([(sj.lifecycle_stream, ALERTS), (sj.weather_history_stream, ALERTS),
+                                       (sj.facility_validation_stream, FACILITY_LINES)]):
+        landing = os.path.join(scratch, f"landing{i}")
+        os.makedirs(landing)
+        got = run(spark, spark.readStream.schema(schema).parquet(landing), f"{scratch}/out{i}", f"{scratch}/ckpt{i}")
+        assert got.columns and got.count() == 0
+        spark.createDataFrame([], schema).write.mode("append").parquet(landing)
+        got = run(spark, spark.readStream.schema(schema).parquet(landing), f"{scratch}/out{i}", f"{scratch}/ckpt{i}")
+        assert got.columns and got.count() == 0
