@@ -27,13 +27,47 @@ from hazard_supply.llm.words import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def rank_file(content: bytes) -> tiktoken.Encoding:
+_LONG = 10_000
+_LONG_RUN = regex.compile(rf"\p{{White_Space}}{{{_LONG},}}")
+
+
+class Encoding(tiktoken.Encoding):
+    """Splits and encodes texts with white space of any length.
+
+    The look-ahead of the split pattern exhausts the matcher's stack on very long
+    runs of white space.  Such a run is one match, less its last character where
+    more text follows, so it is cut out here and encoded unsplit.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
+        super().__init__("split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self.special_text = regex.compile(f"({'|'.join(map(regex.escape, special))})") if special else None
+
+    def encode_ordinary(self, text: str) -> list[int]:
+        """Ids of the text; strings of special tokens are ordinary text."""
+        ids, done = [], 0
+        for run in _LONG_RUN.finditer(text) if len(text) >= _LONG else ():
+            end = run.end() - (run.end() < len(text))
+            ids += super().encode_ordinary(text[done : run.start()]) + self.unsplit.encode_ordinary(text[run.start() : end])
+            done = end
+        return ids + super().encode_ordinary(text[done:])
+
+    def encode_special(self, text: str) -> list[int]:
+        """Ids of the text; strings of special tokens become those tokens."""
+        if len(text) < _LONG or not self.special_text:
+            return self.encode(text, allowed_special="all")
+        parts = self.special_text.split(text)  # every second part is a special token
+        return [i for k, part in enumerate(parts) for i in ([self.encode_single_token(part)] if k % 2 else self.encode_ordinary(part))]
+
+
+def rank_file(content: bytes) -> Encoding:
     """An encoding from a rank file: a base64 token and its id on each line."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in content.splitlines() if line)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return Encoding(ranks, {})
 
 
-def byte_level_json(content: bytes) -> tiktoken.Encoding:
+def byte_level_json(content: bytes) -> Encoding:
     """An encoding from a byte-level BPE tokenizer file whose ids follow its merge order.
 
     Such files write each byte as a printable character: bytes that are
@@ -45,7 +79,7 @@ def byte_level_json(content: bytes) -> tiktoken.Encoding:
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in described["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("json", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return Encoding(ranks, special)
 
 
 @dataclass
@@ -60,7 +94,7 @@ class Encoded:
 class TreeEncoder:
     """Encodes texts of any length in pieces of at most ``leaf`` characters."""
 
-    def __init__(self, encoding: tiktoken.Encoding, leaf: int = 1 << 15):
+    def __init__(self, encoding: Encoding, leaf: int = 1 << 15):
         self.encoding, self.leaf = encoding, leaf
         self.pattern = regex.compile(SPLIT_PATTERN)
 

@@ -17,11 +17,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazard_supply.llm.byte_bpe import byte_level_json
+from hazard_supply.llm.byte_bpe import Encoding, byte_level_json
 from hazard_supply.llm.words import slices
 from hazard_supply.session import configure
 
@@ -170,7 +169,7 @@ def pack(pieces: DataFrame, capacity: int, order: list[str]) -> DataFrame:
 
 
 @cache
-def _encoding(tokenizer: bytes) -> tiktoken.Encoding:
+def _encoding(tokenizer: bytes) -> Encoding:
     return byte_level_json(tokenizer)
 
 
@@ -189,7 +188,7 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int, separator: in
         for batch in slices(batches, most=1 << 22):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.array(encoding.encode(text or "", allowed_special="all"), "<u4").tobytes() + end
+                ids = np.array(encoding.encode_special(text or ""), "<u4").tobytes() + end
                 size, start = len(ids) // 4, 0
                 for piece in range(-(-size // capacity)):
                     stop = size - capacity * (-(-size // capacity) - 1 - piece)
