@@ -5,8 +5,8 @@ assessed with array functions on the snapshot's own row: id fallback,
 required text, category defaults, SAME code lists, county codes and
 validity times, each with the rule that breaks first.  The verdict for the
 whole snapshot ("any error rejects it") is therefore computed without a
-shuffle or a join, and a snapshot that is much larger than the rest never
-lands in a single reducer.
+shuffle or a join; each assessed snapshot then crosses the network once, as
+one row.
 """
 
 from __future__ import annotations
