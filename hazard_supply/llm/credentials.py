@@ -26,7 +26,10 @@ _ANY_CASE = re.ASCII | re.IGNORECASE
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", _ANY_CASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CONTEXT = re.compile(r"""\b(?:pass(?:word|wd|phrase|code)|secret|token|api[ _-]?key|credentials?)\b["']?\s*(?:is|was|:|=|->)\s*["']?([!-~]{8,128})""", _ANY_CASE)
+_CONTEXT = re.compile(r"""\b(?:pass(?:word|wd|phrase|code)|secret|token|api[ _-]?key|credentials?)\b["']?\s*(?:is|was|:|=|->)\s*(["']?)([!-~]{8,})""", _ANY_CASE)
+#: Where a quoted value ends: at a quote that is not escaped and has no further part of the value behind it.
+_CLOSING = {quote: re.compile(rf"(?<!\\){quote}(?![^\s,;:.)\]}}>])") for quote in "\"'"}
+_LONG_RUN = re.compile(r"(.)\1{32,}")
 _CUES = ("pass", "secret", "token", "api", "credential")
 
 #: Common passwords and words in them, most frequent first.
@@ -53,14 +56,19 @@ _HELD = 1 << 18  # words counted in memory before they are passed on
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def guess_cost(value: str, words: Set[str] = frozenset()) -> float:
+def guess_cost(value: str, words: Set[str] = frozenset(), enough: float = float("inf")) -> float:
     """Least log10 number of guesses over all ways to cut the value into spans.
 
     ``words`` are lower-case words that a guesser knows besides the built-in ones.
+    Once the cost is sure to reach ``enough``, the rest of the value is not read.
     """
+    value = _LONG_RUN.sub(lambda run: run[1] * 32, value)  # a longer run is hardly more to guess
     low, n = value.lower(), len(value)
     best = [0.0] + [float("inf")] * n
     for i in range(n):
+        # No span is longer than 32, so every way to write the value has a cut among the next 32 places.
+        if i % 32 == 0 and (least := min(best[i : i + 32])) >= enough:
+            return least
         base = best[i] + (log10(2) if i else 0)
         run = walk = True
         letters = value[i].isalpha()
@@ -86,8 +94,8 @@ def find_secrets(text: str, guesses: float = 10.0, words: Set[str] = frozenset()
     """Spans ``(start, end, kind)`` by start, then kind, in code points.
 
     A value in a credential context that costs at least ``10 ** guesses``
-    guesses and lies in no span of another kind is of kind ``guess``.  ``words``
-    are known to the guesser.
+    guesses is of kind ``guess``, unless a span of another kind covers all of it.
+    ``words`` are known to the guesser.
     """
     low = text.lower()
     found = [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
@@ -97,9 +105,10 @@ def find_secrets(text: str, guesses: float = 10.0, words: Set[str] = frozenset()
         found += [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
         fixed = list(found)
         for m in _CONTEXT.finditer(text):
-            value = m[1].rstrip(".,;:!?)\"'")
-            start, end = m.start(1), m.start(1) + len(value)
-            if len(value) >= 8 and not any(a < end and start < b for a, b, _ in fixed) and guess_cost(value, words) >= guesses:
+            closing = m[1] and _CLOSING[m[1]].search(m[2])
+            value = (m[2][: closing.start()] if closing else m[2]).rstrip(".,;:!?)\"'")
+            start, end = m.start(2), m.start(2) + len(value)
+            if len(value) >= 8 and not any(a <= start and end <= b for a, b, _ in fixed) and guess_cost(value, words, guesses) >= guesses:
                 found.append((start, end, "guess"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
