@@ -26,7 +26,8 @@ _ANY_CASE = re.ASCII | re.IGNORECASE
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", _ANY_CASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_CONTEXT = re.compile(r"""\b(?:pass(?:word|wd|phrase|code)|secret|token|api[ _-]?key|credentials?)\b["']?\s*(?:is|was|:|=|->)\s*(["']?)([!-~]{8,})""", _ANY_CASE)
+#: The word may be part of a name such as DB_PASSWORD or secret_key_2; up to eight parts may follow it.
+_CONTEXT = re.compile(r"""(?<![A-Za-z0-9])(?:pass(?:word|wd|phrase|code)|secret|token|api[ _-]?key|credentials?)(?![A-Za-z0-9])(?:[_-]++[A-Za-z0-9]++){0,8}+_*+["']?\s*(?:is|was|:|=|->)\s*(["']?)([!-~]{8,})""", _ANY_CASE)
 #: Where a quoted value ends: at a quote that is not escaped and has no further part of the value behind it.
 _CLOSING = {quote: re.compile(rf"(?<!\\){quote}(?![^\s,;:.)\]}}>])") for quote in "\"'"}
 _LONG_RUN = re.compile(r"(.)\1{32,}")
