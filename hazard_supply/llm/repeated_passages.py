@@ -91,6 +91,8 @@ def anchored_runs(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.n
 
     The anchor is one place in the text, so equal windows are always in different runs.
     """
+    if len(words) < size:
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
     gram = min(_GRAM, size)
     low, span, width = hash_windows(words, gram), 1, size - gram + 1
     place = np.arange(len(low))
