@@ -172,7 +172,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .mapInArrow(_sets_of(shingle_words), "group long, node long, parts int, shingles binary")
             .withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
             .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))))
-    shards = max(1, math.ceil((members.agg(F.sum(F.col("n_shingles") + _PER_DOCUMENT)).first()[0] or 0) / _BLOCK))
+    # Each block is copied once for every block of its group.
+    copied = members.join(parts, "group").agg(F.sum((F.col("n_shingles") + _PER_DOCUMENT) * F.col("parts"))).first()[0] or 0
+    shards = max(1, math.ceil(copied / _BLOCK))
     links = (sets.select("group", "node", "part", "shingles", F.least("part", "other").alias("low"),
                          F.greatest("part", "other").alias("high"))
              .groupBy(F.pmod(F.xxhash64("group", "low", "high"), F.lit(shards)).alias("shard"))
