@@ -1,8 +1,9 @@
 """Byte-level BPE over long texts: encode pieces of a text and join them as a monoid.
 
 The split pattern reads from left to right without looking back, so only the
-last match of a piece can change when more text follows, and matching falls
-back into step as soon as one new match ends where an old one did.  Joining two
+last two matches of a piece can change when more text follows (an apostrophe and
+a letter may become 're), and matching falls back into step as soon as one new
+match ends where an old one did.  Joining two
 encoded pieces therefore re-encodes a window around their boundary, which
 grows until such a place is found; all ids outside it are final.
 """
@@ -15,6 +16,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from hazard_supply.llm.words import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+_FINAL = 3  # a match that ends so many characters before the text does stays when more text follows
 _LONG = 10_000
 _LONG_RUN = regex.compile(rf"\p{{White_Space}}{{{_LONG},}}")
 
@@ -84,11 +87,11 @@ def byte_level_json(content: bytes) -> Encoding:
 
 @dataclass
 class Encoded:
-    """A text, its ids, and where its last match of the split pattern starts."""
+    """A text, its ids, and where its last two matches of the split pattern start."""
 
     text: str
     ids: list[int]
-    last: int
+    open: int
 
 
 class TreeEncoder:
@@ -112,33 +115,33 @@ class TreeEncoder:
         if len(text) > self.leaf:
             half = len(text) // 2
             return self.join(self._tree(text[:half]), self._tree(text[half:]))
-        last = 0
-        for match in self.pattern.finditer(text):
-            last = match.start()
-        return Encoded(text, self.encoding.encode_ordinary(text), last)
+        return Encoded(text, self.encoding.encode_ordinary(text), self._open(text))
+
+    def _open(self, text: str) -> int:
+        return ([0, 0] + [m.start() for m in self.pattern.finditer(text)])[-2]
+
+    def _ids(self, text: str, end: int) -> list[int]:
+        """Ids of the matches up to ``end``, split as they are when the rest of the text follows."""
+        return [i for m in takewhile(lambda m: m.end() <= end, self.pattern.finditer(text)) for i in self.encoding.unsplit.encode_ordinary(m[0])]
 
     def join(self, left: Encoded, right: Encoded) -> Encoded:
         """Encode the joined text from two encoded parts."""
         if not left.text or not right.text:
             return left if left.text else right
-        open_part, reach = left.text[left.last :], 64
+        open_part, reach = left.text[left.open :], 64
         text = left.text + right.text
+        kept = left.ids[: len(left.ids) - len(self.encoding.encode_ordinary(open_part))]
         while reach < len(right.text):
-            window = open_part + right.text[:reach]
-            own = {m.end() for m in self.pattern.finditer(right.text[:reach]) if m.end() < reach}
-            # A match that ends before the window does is final.
+            near = right.text[:reach]
+            window = open_part + near
+            own = {m.end() for m in self.pattern.finditer(near) if m.end() + _FINAL <= reach}
             common = next((m.end() for m in self.pattern.finditer(window)
-                           if m.end() < len(window) and m.end() - len(open_part) in own), None)
-            if common is not None and (cut := common - len(open_part)) <= right.last:
-                encode = self.encoding.encode_ordinary
-                kept = left.ids[: len(left.ids) - len(encode(open_part))]
-                return Encoded(text, kept + encode(window[:common]) + right.ids[len(encode(right.text[:cut])) :],
-                               len(left.text) + right.last)
+                           if m.end() + _FINAL <= len(window) and m.end() - len(open_part) in own), None)
+            if common is not None and (cut := common - len(open_part)) <= right.open:
+                return Encoded(text, kept + self._ids(window, common) + right.ids[len(self._ids(near, cut)) :], len(left.text) + right.open)
             reach *= 4
-        tail = text[left.last :]
-        last = max(m.start() for m in self.pattern.finditer(tail))
-        kept = left.ids[: len(left.ids) - len(self.encoding.encode_ordinary(open_part))]
-        return Encoded(text, kept + self.encoding.encode_ordinary(tail), left.last + last)
+        tail = text[left.open :]
+        return Encoded(text, kept + self.encoding.encode_ordinary(tail), left.open + self._open(tail))
 
 
 @cache
