@@ -1,10 +1,9 @@
-"""Exact top-k inner products by reading sorted lists without random access.
+"""Exact top-k inner products with bounds from the largest components.
 
-Each dimension is a list of the candidates' components by size.  The lists are
-read in step, from the largest components down.  What is unread of a candidate
-is at most the size reached, which bounds its score from below and above.
-Reading stops once no candidate outside the best k can still get in; only then
-are the scores of those left resolved in full.
+Queries are multiplied with the candidates' components down to a certain size.
+What is left out of a candidate is at most that size, which bounds its score
+from below and above.  Once few candidates can still be among the best k, their
+scores are resolved in full; until then smaller components are taken in too.
 """
 
 from __future__ import annotations
@@ -37,7 +36,7 @@ def top_of_block(queries: np.ndarray, query_ids: np.ndarray, items: np.ndarray,
     for depth in [*depths, 0.0]:
         if not len(active):
             break
-        seen = size >= depth  # what the lists hold down to this size
+        seen = size >= depth  # components of this size or more
         known = queries[active] @ np.where(seen, items, 0).T
         slack = depth * (weight[active] @ (~seen).T.astype(np.float64))
         low, high = known - slack, known + slack
