@@ -1,10 +1,13 @@
-"""Strict JSON parsing and JSON value typing on VARIANT columns.
+"""Strict JSON documents, and the types of JSON values held as VARIANT.
 
-JSON is parsed once into Spark's VARIANT type.  Three states are kept
-apart: an absent key (SQL NULL), a JSON ``null`` (a variant null) and a
-value.  Types are read from ``schema_of_variant``.
+A document is checked and split with streaming parses of its text, so its
+size is bounded only by what a string can hold; only the elements of a list
+become VARIANT values.  Three states are kept apart: an absent key (SQL
+NULL), a JSON ``null`` (a variant null) and a value.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,21 +15,62 @@ from pyspark.sql import functions as F
 # array position when the document is exactly one complete JSON value.
 _SENTINEL = "~end-of-document-marker-5f2c~"
 
+# Strict syntax, and texts of any length.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def document_type(text: Column) -> Column:
+    """Type of the one strict JSON value that the text holds; NULL if it holds none or more.
+
+    One of object, array, string, number, boolean or null.  Spark's parser
+    stops after the first value and ignores what follows, so the text is
+    wrapped as ``[<text>, "<marker>"]``: the wrapped form only parses to two
+    elements ending in the marker when the text is one complete value
+    (surrounding white space allowed).  Empty text, NaN, single quotes,
+    comments and truncated documents all give NULL.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit('\n,"' + _SENTINEL + '"]'))
+    ok = once(F.from_json(wrapped, "array<string>", _STRICT),
+              lambda items: (F.array_size(items) == 2) & (F.get(items, 1) == F.lit(_SENTINEL)))
+    first = F.regexp_extract(text, r"^[ \t\n\r]*([^ \t\n\r])", 1)
+    return F.when(ok, F.when(first == "{", "object").when(first == "[", "array").when(first == '"', "string")
+                  .when(first.isin("t", "f"), "boolean").when(first == "n", "null").otherwise("number"))
+
+
+def has_key(text: Column, key: str) -> Column:
+    """Whether the text is a JSON object with this key, whatever its value."""
+    return F.coalesce(F.array_contains(F.json_object_keys(text), key), F.lit(False))
+
+
+def list_under(text: Column, key: str, element: str = "string") -> Column:
+    """The elements of the list that a JSON object holds under ``key``, as ``array<element>``.
+
+    NULL when the text is no object or the value is absent, null or no list.
+    The last value of a repeated key counts.  Elements as ``string`` may have
+    any size; a ``variant`` may not exceed Spark's limit of 128 MB, see
+    :func:`variants_under`.
+    """
+    items = F.from_json(text, f"`{key}` array<{element}>", _STRICT)[key]
+    # A later value that is no list leaves the earlier list in place.
+    times = F.array_size(F.filter(F.json_object_keys(text), lambda k: k == F.lit(key)))
+    last = F.from_json(text, f"`{key}` string", _STRICT)[key]
+    return F.when((times == 1) | last.startswith("["), items)
+
 
-def parse_strict(text: Column) -> Column:
-    """Parse text holding exactly one strict JSON value; NULL otherwise.
+def variants_under(text: Column, key: str) -> Column:
+    """:func:`list_under` with variant elements.
 
-    Spark's parser stops after the first value and ignores what follows, so
-    the text is wrapped as ``[<text>, "<marker>"]``: the wrapped form only
-    parses to a two-element array ending in the marker when the text is one
-    complete value (surrounding white space allowed).  Empty text, NaN,
-    single quotes, comments and truncated documents all give NULL.
+    A single element over Spark's limit for one variant fails the query with
+    a message that says so, since reading the list as absent would lose it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"' + _SENTINEL + '"]')))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    ok = (F.array_size(items) == 2) & (
-        F.try_variant_get(F.element_at(items, 2), "$", "string") == F.lit(_SENTINEL))
-    return F.when(ok, F.element_at(items, 1))
+    too_large = F.raise_error(F.lit(f"an element of '{key}' exceeds the 128 MB that Spark allows one variant"))
+    return once(list_under(text, key, "variant"), lambda items: F.when(items.isNotNull(), items).when(
+        list_under(text, key).isNotNull(), too_large))
 
 
 def is_object(v: Column) -> Column:

@@ -1,7 +1,7 @@
 """Snapshot documents to curated alert-county rows.
 
-A snapshot is parsed once into a VARIANT and all of its features are
-assessed with array functions on the snapshot's own row: id fallback,
+A snapshot of any size is split into its features, each a VARIANT, and all
+of them are assessed with array functions on the snapshot's own row: id fallback,
 required text, category defaults, SAME code lists, county codes and
 validity times, each with the rule that breaks first.  The verdict for the
 whole snapshot ("any error rejects it") is therefore computed without a
@@ -47,22 +47,23 @@ def fence(df: DataFrame) -> DataFrame:
     return packed.select(*[F.col("_row." + c).alias(c) for c in cols])
 
 
-def parse_documents(snapshots: DataFrame) -> DataFrame:
-    """Add ``doc``: the payload parsed as exactly one strict JSON value, else NULL."""
-    configure(snapshots.sparkSession)
-    return snapshots.withColumn("doc", J.parse_strict(F.col("payload")))
-
+def document_error(payload: Column, retrieved_at: Column) -> Column:
+    """First failing document check: not_json, bad_stamp, no_features_list."""
+    return J.once(J.document_type(payload), lambda kind: (
+        F.when(kind.isNull(), F.lit("not_json"))
+        .when(retrieved_at.isNull(), F.lit("bad_stamp"))
+        .when((kind != "object") | J.list_under(payload, "features").isNull(), F.lit("no_features_list"))))
 
-def _features_array(doc: Column) -> Column:
-    return J.as_array(J.field(doc, "features"))
 
+def feature_count(payload: Column) -> Column:
+    """Length of the top-level ``features`` array.
 
-def document_error(doc: Column, retrieved_at: Column) -> Column:
-    """First failing document check: not_json, bad_stamp, no_features_list."""
-    features = _features_array(doc)
-    return (F.when(doc.isNull(), F.lit("not_json"))
-            .when(retrieved_at.isNull(), F.lit("bad_stamp"))
-            .when((J.kind(doc) != "object") | features.isNull(), F.lit("no_features_list")))
+    0 for a JSON object without ``features``; NULL when the payload is not
+    one strict JSON value, not an object, or ``features`` is not an array.
+    """
+    return F.when(J.document_type(payload) == "object",
+                  F.when(J.has_key(payload, "features"), F.array_size(J.list_under(payload, "features")))
+                  .otherwise(F.lit(0))).cast("int")
 
 
 def _locate(f: Column, i: Column) -> Column:
@@ -245,7 +246,7 @@ def _feature_passes(spark) -> list[Column]:
     key = spark.sparkContext.applicationId
     if _PASS_CACHE.get("key") != key:
         located = F.when(F.col("doc_error").isNull(),
-                         F.transform(_features_array(F.col("doc")), _locate))
+                         F.transform(J.variants_under(F.col("payload"), "features"), _locate))
         steps = [F.transform("features", step) for step in (_pick, _texts, _extract, _instants, _assess)]
         _PASS_CACHE.clear()
         _PASS_CACHE.update(key=key, passes=[located] + steps)
@@ -262,9 +263,9 @@ def assess_snapshots(snapshots: DataFrame) -> DataFrame:
     assessed feature structs, NULL unless the document is valid), first_error,
     error_feature, status.
     """
-    snaps = parse_documents(with_digest(snapshots))
-    snaps = snaps.withColumn("retrieved_at", snapshot_stamp(F.col("file_name")))
-    snaps = snaps.withColumn("doc_error", document_error(F.col("doc"), F.col("retrieved_at")))
+    configure(snapshots.sparkSession)
+    snaps = with_digest(snapshots).withColumn("retrieved_at", snapshot_stamp(F.col("file_name")))
+    snaps = snaps.withColumn("doc_error", document_error(F.col("payload"), F.col("retrieved_at")))
     base = ["file_name", "landed_at", "digest", "retrieved_at", "doc_error"]
     passes = _feature_passes(snapshots.sparkSession)
     snaps = snaps.select(*base, passes[0].alias("features"))
@@ -287,25 +288,16 @@ def assess_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def validate_snapshots(snapshots: DataFrame) -> DataFrame:
     """Per snapshot name: retrieval instant and the first failing document check."""
-    snaps = parse_documents(with_digest(snapshots))
     ts = snapshot_stamp(F.col("file_name"))
-    checked = fence(snaps.select("file_name", "landed_at", "digest", ts.alias("retrieved_at"),
-                                 document_error(F.col("doc"), ts).alias("error")))
+    checked = fence(with_digest(snapshots).select("file_name", "landed_at", "digest", ts.alias("retrieved_at"),
+                                                  document_error(F.col("payload"), ts).alias("error")))
     return keep_first_landed(checked, first_landed_keys(snapshots)).select("file_name", "retrieved_at", "error")
 
 
 def snapshot_alert_counts(snapshots: DataFrame) -> DataFrame:
-    """Features per snapshot before county expansion.
-
-    0 for an object without ``features``; NULL when the payload is not
-    strict JSON, not an object, or ``features`` is not an array.
-    """
-    snaps = parse_documents(with_digest(snapshots))
-    feats = J.field(F.col("doc"), "features")
-    count = (F.when(F.col("doc").isNull() | ~J.is_object(F.col("doc")), F.lit(None))
-             .when(feats.isNull(), F.lit(0))
-             .otherwise(F.array_size(J.as_array(feats))))
-    counted = fence(snaps.select("file_name", "landed_at", "digest", count.cast("int").alias("feature_count")))
+    """Features per snapshot before county expansion; see :func:`feature_count`."""
+    counted = fence(with_digest(snapshots).select("file_name", "landed_at", "digest",
+                                                  feature_count(F.col("payload")).alias("feature_count")))
     return keep_first_landed(counted, first_landed_keys(snapshots)).select("file_name", "feature_count")
 
 

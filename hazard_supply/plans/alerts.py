@@ -62,15 +62,11 @@ def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     of the payload, so payloads never travel through the shuffle.
     """
     snaps = alert_snapshots(spark, tables_dir)
-    doc = J.parse_strict(F.col("payload"))
-    checked = snaps.select(
-        "file_name", "landed_at", F.sha2("payload", 256).alias("_digest"), doc.alias("doc"))
-    checked = S.fence(checked.select(
-        "file_name", "landed_at", "_digest",
-        F.col("doc").isNotNull().alias("parsed"),
-        J.kind(F.col("doc")).alias("doc_type"),
-        F.coalesce(J.is_object(F.col("doc")) & J.field(F.col("doc"), "features").isNotNull(),
-                   F.lit(False)).alias("feature_key")))
+    kind = J.document_type(F.col("payload"))
+    checked = S.fence(snaps.select("file_name", "landed_at", F.sha2("payload", 256).alias("_digest"),
+                                   kind.alias("doc_type"), J.has_key(F.col("payload"), "features").alias("_key")))
+    checked = checked.select("file_name", "landed_at", "_digest", F.col("doc_type").isNotNull().alias("parsed"),
+                             "doc_type", (F.col("_key") & F.col("doc_type").isNotNull()).alias("feature_key"))
     return checked.dropDuplicates(["file_name", "landed_at", "_digest"]).drop("_digest")
 
 

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from hazard_supply.operators import exposure, facilities as fac_ops, risk, snapshots as S
 from hazard_supply.operators.ordering import global_position
-from hazard_supply.schemas import ALERT_COLUMNS, ALERTS, FACILITIES, FACILITY_RISK_COLUMNS
+from hazard_supply.schemas import ALERT_COLUMNS, ALERTS, FACILITIES, FACILITY_RISK_COLUMNS, VERDICTS
 from hazard_supply.session import job_dir
 from hazard_supply.sources import archive as arc
 from hazard_supply.sources import curated, report
 from hazard_supply.sources.snapshots import choose_snapshot
-from hazard_supply.sources.versions import new_version
+from hazard_supply.sources.versions import new_version, read_or_empty
 from hazard_supply.plans.tables import alert_areas, alert_snapshots, facility_rows, facility_stock
 
 
@@ -45,7 +45,7 @@ def ingest_snapshots(spark: SparkSession, snapshots: DataFrame, archive_path: st
     arc.archive_snapshots(spark, snapshots, archive_path)
     archived = arc.read_archive(spark, archive_path)
     return S.fence(archived.select("retrieved_at", "file_name", "landed_at",
-                                   arc.feature_count(F.col("payload")).alias("feature_count")))
+                                   S.feature_count(F.col("payload")).alias("feature_count")))
 
 
 def archive_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -211,32 +211,40 @@ def load_new_snapshots(spark: SparkSession, history: DataFrame, snapshots: DataF
     """Append alert rows of snapshots whose retrieval instant is not loaded yet.
 
     ``history`` is the existing curated history; rows added by earlier runs
-    live in ``out_dir/added``.  Among accepted snapshots sharing an instant,
+    live in ``out_dir/added`` and give way to the history once it holds
+    their instant.  Among accepted snapshots sharing an instant,
     the first landed (ties: smaller name) is loaded.  Each instant's rows
     are written by one task into one file, so an interrupted run leaves
     whole instants or none, and a rerun adds only what is missing.
-    Rejected snapshots are recorded in a new version folder under
+
+    ``out_dir/judged`` keeps the verdict on every snapshot, so a run parses
+    only those without one, besides valid ones whose instant is no longer loaded.
+    All rejected snapshots go to a new version folder under
     ``out_dir/quarantine`` on each run; nothing is deleted.
     Returns the full history: existing rows plus every added row.
     """
-    added_path = f"{out_dir}/added"
-    try:
-        added = spark.read.schema(ALERTS).parquet(added_path)
-        added.limit(1).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        added = spark.createDataFrame([], ALERTS)
-    loaded = history.select("retrieved_at").unionByName(added.select("retrieved_at")).distinct()
-    assessed = S.assess_snapshots(snapshots).checkpoint()  # parsed once for all three uses
-    S.quarantine(assessed).write.mode("errorifexists").parquet(new_version(f"{out_dir}/quarantine"))
+    added_path, judged_path = f"{out_dir}/added", f"{out_dir}/judged"
+    in_history = history.select("retrieved_at").distinct()
+    loaded = in_history.unionByName(read_or_empty(spark, added_path, ALERTS).select("retrieved_at")).distinct()
+    copy = ["file_name", "landed_at"]
+    used = snapshots.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    judged = read_or_empty(spark, judged_path, VERDICTS)
+    settled = (judged.where(F.col("first_error").isNotNull())
+               .unionByName(judged.join(loaded, "retrieved_at", "left_semi")).select(*copy))
+    open_names = used.join(settled, copy, "left_anti").select("file_name")
+    # Parsed once for all uses; fixed before the tables it was chosen by grow.
+    assessed = S.assess_snapshots(snapshots.join(open_names, "file_name", "left_semi")).checkpoint()
     pick = F.min(F.struct(F.col("landed_at").alias("landed_at"), F.col("file_name").alias("file_name")))
     firsts = (assessed.where(F.col("status") == "valid").groupBy("retrieved_at")
               .agg(pick["file_name"].alias("file_name")))
     chosen = firsts.join(loaded, "retrieved_at", "left_anti")
     fresh = S.alert_rows(assessed.join(chosen, ["retrieved_at", "file_name"], "left_semi"))
     fresh.repartition("retrieved_at").write.mode("append").parquet(added_path)
-    added = spark.read.schema(ALERTS).parquet(added_path)
+    assessed.select(*VERDICTS.names).write.mode("append").parquet(judged_path)
+    rejected = read_or_empty(spark, judged_path, VERDICTS).where(F.col("first_error").isNotNull())
+    (rejected.join(used, copy, "left_semi").dropDuplicates(copy)
+     .write.mode("errorifexists").parquet(new_version(f"{out_dir}/quarantine")))
+    added = read_or_empty(spark, added_path, ALERTS).join(in_history, "retrieved_at", "left_anti")
     return history.select(*ALERT_COLUMNS).unionByName(added.select(*ALERT_COLUMNS))
 
 

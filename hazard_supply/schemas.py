@@ -52,6 +52,14 @@ SNAPSHOTS = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+VERDICTS = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("retrieved_at", T.TimestampType()),
+    T.StructField("first_error", T.StringType()),
+    T.StructField("error_feature", T.IntegerType()),
+])
+
 FACILITY_LINES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.IntegerType()),

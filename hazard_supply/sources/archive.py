@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hazard_supply.functions import json as J
 from hazard_supply.functions.timestamps import snapshot_stamp
 from hazard_supply.session import configure
+from hazard_supply.sources.versions import read_or_empty
 
 ARCHIVE = T.StructType([
     T.StructField("retrieved_at", T.TimestampType()),
@@ -19,19 +19,6 @@ ARCHIVE = T.StructType([
 ])
 
 
-def feature_count(payload: Column) -> Column:
-    """Length of the top-level ``features`` array.
-
-    0 for a JSON object without ``features``; NULL when the payload is not
-    one strict JSON value, not an object, or ``features`` is not an array.
-    """
-    doc = J.parse_strict(payload)
-    feats = J.field(doc, "features")
-    return (F.when(doc.isNull() | ~J.is_object(doc), F.lit(None))
-            .when(feats.isNull(), F.lit(0))
-            .otherwise(F.array_size(J.as_array(feats)))).cast("int")
-
-
 def archivable(snapshots: DataFrame) -> DataFrame:
     """Completely landed rows: a ``.json`` name with a valid stamp and a non-empty payload."""
     ts = snapshot_stamp(F.col("file_name"))
@@ -52,12 +39,7 @@ def winners(snapshots: DataFrame) -> DataFrame:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive as a table (empty and typed when nothing is archived yet)."""
-    try:
-        return spark.read.schema(ARCHIVE).parquet(path)
-    except Exception as err:  # no archive written yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], ARCHIVE)
+    return read_or_empty(spark, path, ARCHIVE)
 
 
 def archive_snapshots(spark: SparkSession, snapshots: DataFrame, path: str) -> int:

@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SUCCESS = "_SUCCESS"
 
@@ -27,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, empty while nothing has been written there."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the sub-folders of ``path`` starting with ``prefix`` (sorted)."""
     fs, p = _fs(spark, path)

@@ -35,7 +35,7 @@ def test_strip_matches_unicode_white_space(spark):
     ('{"a":01}', False),
 ])
 def test_strict_json(spark, text, ok):
-    got = one_column(spark, [text], lambda c: J.parse_strict(c).isNotNull())[0]
+    got = one_column(spark, [text], lambda c: J.document_type(c).isNotNull())[0]
     assert got is ok
     assert brute.strict_load(text)[0] is ok
 

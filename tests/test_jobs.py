@@ -18,6 +18,7 @@ from hazard_supply.sources import archive as arc
 from hazard_supply.sources import curated
 from hazard_supply.sources.facilities import FacilityFileError, read_facility_csv
 from hazard_supply.sources.snapshots import SnapshotSelectionError, read_snapshot_files, select_snapshot
+from hazard_supply.sources.versions import latest_version
 
 # Made-up facilities in the shape of a landed inventory file.
 FACILITY_CSV = """facility_id,name,county_fips,resource_type,on_hand_units,daily_demand_units,safety_stock_days
@@ -247,6 +248,28 @@ def test_incremental_history_adds_only_new_instants(spark, scratch, sf_mid):
     assert again.count() == first.count()
 
 
+def test_history_that_gains_an_added_instant_holds_it_once(spark, scratch):
+    """Made-up snapshots: one is loaded, then its rows also arrive in the history."""
+    from tests.test_snapshots import doc, feature
+    first, bad, later = (f"alerts_2026080{i}T000000Z.json" for i in (1, 2, 3))
+    at = dt.datetime(2026, 8, 4)
+    rows = [(first, at, doc(feature())), (bad, at, doc(feature(event="")))]
+    none = spark.createDataFrame([], ALERTS)
+    added = jobs.load_new_snapshots(spark, none, spark.createDataFrame(rows, SNAPSHOTS), scratch).collect()
+    assert len(added) == 1
+    history = spark.createDataFrame(added, ALERTS)
+    snapshots = spark.createDataFrame(rows + [(later, at, doc(feature(event="Late Frost")))], SNAPSHOTS)
+    for _ in range(2):
+        full = jobs.load_new_snapshots(spark, history, snapshots, scratch)
+        assert sorted(r["event"] for r in full.collect()) == ["Hard Freeze Watch", "Late Frost"]
+    # Each snapshot was judged once, and the rejected one is still reported.
+    assert spark.read.parquet(f"{scratch}/judged").count() == 3
+    quarantine = spark.read.parquet(latest_version(spark, f"{scratch}/quarantine"))
+    assert [(r["file_name"], r["first_error"]) for r in quarantine.collect()] == [(bad, "bad_event")]
+    # A history that loses the instant gets it back.
+    assert jobs.load_new_snapshots(spark, none, snapshots, scratch).count() == 2
+
+
 def test_inventory_reports_match_single_file_builds(spark, scratch, sf_small):
     snaps = spark.read.parquet(os.path.join(sf_small, "alert_snapshots.parquet"))
     lines = spark.read.parquet(os.path.join(sf_small, "facility_rows.parquet"))

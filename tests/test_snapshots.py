@@ -94,6 +94,13 @@ CASES = {
     "duplicate keys keep last": '{"features": [{"id": "a", "id": "b", "properties": {"event": "E", "areaDesc": "A", '
                                 '"geocode": {"SAME": ["020173"]}}}]}',
     "second feature bad": doc(feature(), feature(severity=None)),
+    "repeated features, last is a list": '{"features": 5, "features": [1], "features": [' + json.dumps(feature()) + "]}",
+    "repeated features, last is a number": '{"features": [], "features": 5}',
+    "repeated features, last is null": '{"features": [], "features": null}',
+    "features is text that spells a list": '{"features": "[]"}',
+    "list around an object": "[" + doc(feature()) + "]",
+    "text after the document": doc(feature()) + ' {"features": []}',
+    "second document after a comma": doc(feature()) + ', {"features": []}',
     "NaN inside": '{"features": [], "x": NaN}',
 }
 
@@ -139,6 +146,25 @@ def test_single_valid_feature(crafted):
     assert row["effective_at"] == dt.datetime(2026, 5, 4, 2) and row["expires_at"] == dt.datetime(2026, 5, 4, 14)
 
 
+def test_documents_of_any_size(spark, scratch):
+    """A made-up snapshot of 140 MB and one with a text of 25 MB; neither fits one VARIANT."""
+    long_text = json.dumps(feature(description="frost in the valley "))[:-3]
+    many = F.concat(F.lit('{"features": ['), F.repeat(F.lit(json.dumps(feature(note="x" * 14_000)) + ","), 9_999),
+                    F.lit(json.dumps(feature(event="Last One", geocode={"SAME": ["001001", "001003"]})) + "]}"))
+    wide = F.concat(F.lit('{"features": [' + long_text), F.repeat(F.lit("0123456789"), 2_500_000), F.lit('"}}]}'))
+    names = ["alerts_20260801T000000Z.json", "alerts_20260802T000000Z.json"]
+    df = (spark.range(1).select(F.lit(names[0]).alias("file_name"), many.alias("payload"))
+          .union(spark.range(1).select(F.lit(names[1]), wide))
+          .select("file_name", F.lit(T0).alias("landed_at"), "payload"))
+    df.write.parquet(f"{scratch}/landed")
+    df = spark.read.parquet(f"{scratch}/landed")
+    assert df.where(F.length("payload") > 140_000_000).count() == 1
+    assert {tuple(r) for r in S.snapshot_alert_counts(df).collect()} == {(names[0], 10_000), (names[1], 1)}
+    rows = S.normalize_alerts(df).groupBy("retrieved_at", "event").count().collect()
+    assert sorted((r["retrieved_at"].day, r["event"], r["count"]) for r in rows) == [
+        (1, "Hard Freeze Watch", 9_999), (1, "Last One", 2), (2, "Hard Freeze Watch", 1)]
+
+
 def test_operator_views(crafted):
     _, assessed = crafted
     ef = S.explode_features(assessed)
