@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazard_supply.llm import byte_bpe, credentials, near_duplicates, packing, repeated_passages, token_counts, top_k, toxicity
+from hazard_supply.llm import byte_bpe, credentials, exact_duplicates, filter_audit, near_duplicates, packing, repeated_passages, token_counts, top_k, toxicity
 from hazard_supply.plans.tables import table
 
 
@@ -63,3 +63,21 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train_on(docs, table(spark, tables_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in each order, per language."""
+    failures = filter_audit.text_failures(table(spark, tables_dir, "documents"))
+    return filter_audit.audit_filters(failures, table(spark, tables_dir, "labels"))
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that are equal but for white space, taken in as two batches.
+
+    Ids grow as documents arrive, so the lower half of them is the snapshot that
+    the other half is screened against.
+    """
+    docs = table(spark, tables_dir, "documents")
+    middle = docs.agg(F.percentile_approx("doc_id", 0.5).alias("id")).first()["id"]
+    older = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
+    return exact_duplicates.exact_duplicates([docs.where(older), docs.where(~older)])
