@@ -99,7 +99,8 @@ def _same_bytes(texts: DataFrame, matches: DataFrame) -> DataFrame:
         F.struct(F.col("home").alias("at"), F.col("old_id").alias("id"), F.col("old_sha256").alias("sha256")))).alias("side"))
     sides = sides.select(F.col("batch").alias("match"), "text_sha256", "home", "side.*")
     here = (texts["batch"] == sides["at"]) & texts["doc_id"].eqNullSafe(sides["id"]) & (F.sha2(texts["text"], 256) == sides["sha256"])
-    return (texts.join(sides, here).groupBy(F.col("match").alias("batch"), "text_sha256", "home")
+    # One shuffle of the texts at any size, as no bound on the number of matches is known.
+    return (texts.join(sides.hint("merge"), here).groupBy(F.col("match").alias("batch"), "text_sha256", "home")
             .agg(F.collect_set("at").alias("sides"), F.collect_set("text").alias("texts"))
             .where((F.size("sides") == 2) & (F.size("texts") == 1)))
 
