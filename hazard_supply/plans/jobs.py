@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from hazard_supply.operators import exposure, facilities as fac_ops, risk, snapshots as S
 from hazard_supply.operators.ordering import global_position
-from hazard_supply.schemas import ALERT_COLUMNS, ALERTS, FACILITIES, FACILITY_RISK_COLUMNS, VERDICTS
+from hazard_supply.schemas import (
+    ALERT_COLUMNS, ALERTS, FACILITIES, FACILITY_COLUMNS, FACILITY_RISK_COLUMNS, MERGED_FACILITIES, VERDICTS)
 from hazard_supply.session import job_dir
 from hazard_supply.sources import archive as arc
 from hazard_supply.sources import curated, report
 from hazard_supply.sources.snapshots import choose_snapshot
-from hazard_supply.sources.versions import new_version, read_or_empty
+from hazard_supply.sources.versions import latest_version, new_version, read_or_empty
 from hazard_supply.plans.tables import alert_areas, alert_snapshots, facility_rows, facility_stock
 
 
@@ -171,6 +172,78 @@ def build_facility_risk(spark: SparkSession, tables_dir: str, snapshot: str | No
     return open_build(spark, result.version_path)
 
 
+def store_build(spark: SparkSession, facilities: DataFrame, alerts: DataFrame, location: str, as_of=None,
+                report_path: str | None = None) -> str:
+    """Keep a build's alerts, facilities and instant at ``location``, and its ranked report at a path of its own.
+
+    The build is one new version folder and counts once it is whole, so it replaces
+    the earlier build at that place in one step.  Returns the folder of the report.
+    """
+    version = curated.write_version(spark, alerts, facilities, exposure.as_of_column(alerts, as_of), location)
+    return report.write_report_csv(open_build(spark, version), report_path or f"{location.rstrip('/')}-report")
+
+
+def reopen(spark: SparkSession, location: str) -> DataFrame:
+    """The latest whole build at ``location`` as the relation ``facility_risk``, from what was stored alone.
+
+    All tables come from the one version found now, also while a new build is
+    written.  Fails where no build was finished.
+    """
+    out = open_build(spark, curated.latest_build(spark, location))
+    out.createOrReplaceTempView("facility_risk")
+    return out
+
+
+def reopen_build(spark: SparkSession, tables_dir: str, as_of=None, location: str | None = None) -> DataFrame:
+    """Store a build of alert_areas and facility_stock at ``location``, then reopen it from there."""
+    location = location or job_dir(spark, "kept_build", tables_dir)
+    store_build(spark, facility_stock(spark, tables_dir), alert_areas(spark, tables_dir), location, as_of)
+    return reopen(spark, location)
+
+
+# ----------------------------------------------------------------------------- inventory merge
+
+def merge_inventories(spark: SparkSession, facilities: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Merge the clean inventory files of ``lines`` into ``facilities`` by facility id.
+
+    Of the lines with one id, the one in the greatest file name counts.  Files
+    with any bad line are left out whole and listed with their first error in the
+    new version's ``quarantine``.  The merged table becomes current when its own
+    folder ``facilities`` is whole (see :func:`read_inventory`), so readers see the
+    earlier one until then; merging the same files into it again changes no facility.
+
+    Returns the merged facilities with ``change`` (added, replaced or kept) and ``source_file``.
+    """
+    checked = fac_ops.validate_facilities(lines).checkpoint()  # validated once, used for both outputs
+    version = new_version(out_dir)
+    (fac_ops.facility_validation_report(checked).where(F.col("status") == "rejected")
+     .select("file_name", "first_error_line", "first_error").write.mode("errorifexists").parquet(f"{version}/quarantine"))
+    values = F.struct(*FACILITY_COLUMNS[1:])
+    latest = (fac_ops.as_facilities(fac_ops.clean_files(checked)).groupBy("facility_id")
+              .agg(F.max_by(values, "file_name").alias("new"), F.max("file_name").alias("source_file")))
+    stored = facilities.select("facility_id", values.alias("old"))
+    merged = stored.join(latest, "facility_id", "full").select(
+        "facility_id", F.coalesce("new", "old").alias("v"),
+        F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "added").otherwise("replaced").alias("change"), "source_file")
+    path = f"{version}/facilities"
+    merged.select("facility_id", "v.*", "change", "source_file").write.mode("errorifexists").parquet(path)
+    return spark.read.schema(MERGED_FACILITIES).parquet(path)
+
+
+def read_inventory(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The facilities of the latest whole merge under ``out_dir``."""
+    version = latest_version(spark, out_dir, marker="facilities/_SUCCESS")
+    if version is None:
+        raise FileNotFoundError(f"no complete merge under {out_dir}")
+    return spark.read.schema(FACILITIES).parquet(f"{version}/facilities")
+
+
+def merge_facility_inventories(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge every clean inventory file of facility_rows into facility_stock."""
+    return merge_inventories(spark, facility_stock(spark, tables_dir), facility_rows(spark, tables_dir),
+                             out_dir or job_dir(spark, "merged_inventory", tables_dir))
+
+
 # ----------------------------------------------------------------------------- inventory reports
 
 def score_inventories(spark: SparkSession, snapshots: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:

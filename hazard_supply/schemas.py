@@ -37,6 +37,12 @@ FACILITIES = T.StructType([
     T.StructField("safety_stock_days", T.DoubleType()),
 ])
 
+MERGED_FACILITIES = T.StructType([
+    *FACILITIES.fields,
+    T.StructField("change", T.StringType()),
+    T.StructField("source_file", T.StringType()),
+])
+
 RUN = T.StructType([T.StructField("as_of", T.TimestampType())])
 
 WEATHER_COLUMNS = ["active_alert_count", "highest_severity_rank", "highest_severity", "active_events"]

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from hazard_supply.operators import exposure, risk
 from hazard_supply.plans import jobs
-from hazard_supply.schemas import ALERTS, FACILITIES, SNAPSHOTS
+from hazard_supply.plans.facilities import MERGE_FACILITY_INVENTORIES_SQL
+from hazard_supply.schemas import ALERTS, FACILITIES, FACILITY_LINES, SNAPSHOTS
 from hazard_supply.sources import archive as arc
 from hazard_supply.sources import curated
 from hazard_supply.sources.facilities import FacilityFileError, read_facility_csv
 from hazard_supply.sources.snapshots import SnapshotSelectionError, read_snapshot_files, select_snapshot
 from hazard_supply.sources.versions import latest_version
+from tests.compare import assert_same
+from tests.conftest import data_root
 
 # Made-up facilities in the shape of a landed inventory file.
 FACILITY_CSV = """facility_id,name,county_fips,resource_type,on_hand_units,daily_demand_units,safety_stock_days
@@ -270,6 +273,57 @@ def test_history_that_gains_an_added_instant_holds_it_once(spark, scratch):
     assert jobs.load_new_snapshots(spark, none, snapshots, scratch).count() == 2
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_merged_inventories_match_sql(spark, scratch, scale):
+    tables = os.path.join(data_root(), scale)
+    merged = jobs.merge_facility_inventories(spark, tables, scratch)
+    assert assert_same(merged, tables, MERGE_FACILITY_INVENTORIES_SQL) > 0
+
+
+def test_merging_again_changes_no_facility(spark, scratch):
+    """Made-up inventories: two clean files that share an id, and a bad one."""
+    def line(file_name, line_no, facility_id, units, county="48201"):
+        return file_name, line_no, facility_id, f" {facility_id}", county, None, units, "5", "2", "note"
+
+    stock = spark.createDataFrame([("a", "old", "48201", "water", 1, 2, 3.0), ("b", "old", "48201", "water", 1, 2, 3.0)], FACILITIES)
+    lines = [line("i-1.csv", 2, "a", "10"), line("i-1.csv", 2, "a", "10"), line("i-1.csv", 3, "", "7"), line("i-2.csv", 2, "a", "20"),
+             line("i-3.csv", 2, "a", "30"), line("i-3.csv", 3, "b", "-1")]
+    landed = spark.createDataFrame(lines, FACILITY_LINES)
+    with pytest.raises(FileNotFoundError):
+        jobs.read_inventory(spark, scratch)
+    merged = {r["facility_id"]: (r["name"], r["resource_type"], r["on_hand_units"], r["change"], r["source_file"])
+              for r in jobs.merge_inventories(spark, stock, landed, scratch).collect()}
+    assert merged == {"a": (" a", "", 20, "replaced", "i-2.csv"), "b": ("old", "water", 1, "kept", None), "": (" ", "", 7, "added", "i-1.csv")}
+    quarantine = spark.read.parquet(latest_version(spark, scratch, "quarantine/_SUCCESS") + "/quarantine")
+    assert [tuple(r) for r in quarantine.collect()] == [("i-3.csv", 3, "negative_on_hand")]
+    current = jobs.read_inventory(spark, scratch)
+    os.makedirs(os.path.join(scratch, "v=9999-unfinished", "facilities"))  # a merge that stopped half-way
+    before = sorted(map(tuple, jobs.read_inventory(spark, scratch).collect()))
+    again = jobs.merge_inventories(spark, current, landed, os.path.join(scratch, "again"))
+    assert sorted(map(tuple, again.drop("change", "source_file").collect())) == before
+
+
+def test_build_is_reopened_from_its_place(spark, scratch, sf_small):
+    alerts, stock = (spark.read.parquet(os.path.join(sf_small, f"{t}.parquet")) for t in ("alert_areas", "facility_stock"))
+    here, there = os.path.join(scratch, "here"), os.path.join(scratch, "there")
+    with pytest.raises(FileNotFoundError):
+        jobs.reopen(spark, here)
+    report_folder = jobs.store_build(spark, stock, alerts, here, report_path=os.path.join(scratch, "ranked"))
+    jobs.store_build(spark, stock.limit(3), alerts, there, as_of=dt.datetime(2026, 7, 1))
+    want = sorted(map(tuple, risk.facility_risk(stock, alerts).collect()))
+    assert sorted(map(tuple, jobs.reopen(spark, here).collect())) == want
+    assert spark.sql("SELECT * FROM facility_risk").count() == len(want)
+    assert jobs.reopen(spark, there).count() == 3
+    (file,) = glob.glob(os.path.join(report_folder, "*.csv"))
+    with open(file, newline="", encoding="utf-8") as f:
+        rows = list(csv.DictReader(f))
+    assert [r["facility_id"] for r in rows] == [r[0] for r in sorted(want, key=lambda r: (-r[13], r[0]))]
+    # A new build takes the place of the first; one that was cut short does not.
+    jobs.store_build(spark, stock.limit(2), alerts, here)
+    os.makedirs(os.path.join(here, "v=9999-unfinished", "alerts"))
+    assert jobs.reopen(spark, here).count() == 2
+
+
 def test_inventory_reports_match_single_file_builds(spark, scratch, sf_small):
     snaps = spark.read.parquet(os.path.join(sf_small, "alert_snapshots.parquet"))
     lines = spark.read.parquet(os.path.join(sf_small, "facility_rows.parquet"))
