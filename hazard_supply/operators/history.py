@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazard_supply.operators import exposure
+from hazard_supply.operators.ordering import running_totals
 from hazard_supply.operators.risk import risk_band, shortfall_points, days_of_supply, weather_points
 
 
@@ -204,19 +205,13 @@ BANDS = ["HIGH", "MEDIUM", "LOW"]
 def risk_band_timeline(facilities: DataFrame, alerts: DataFrame) -> DataFrame:
     """Facilities per risk band at every retrieval instant, over all alert rows.
 
-    Evaluating every facility at every instant would cost instants x
-    facilities.  A facility's band depends only on its shortfall points and
-    its county's highest active rank (0..4), so facilities are summarised
-    once per county as band counts for each possible rank; each instant then
-    needs only the counties exposed at it:
-
-        total(t) = baseline (every county at rank 0)
-                   + sum over exposed counties of (counts at rank r - counts at rank 0)
-
-    Exposure at t uses every alert row in force at t.  Distinct
-    (county, interval, rank) rows are matched to instants by an equi-join on
-    UTC day buckets plus the interval test, so the join is never a
-    cartesian product.
+    A facility's band depends only on its shortfall points and its county's
+    highest active rank (0..4), so facilities are summarised once per county as
+    band counts for each possible rank.  Time is then swept once: when a
+    county enters or leaves a rank, its counts at that rank are exchanged for those
+    one rank lower, and running totals of these changes give the bands at each
+    instant.  The work grows with the changes and the instants, not with
+    instants x counties.
     """
     fac = facilities.select(
         "county_fips",
@@ -229,32 +224,30 @@ def risk_band_timeline(facilities: DataFrame, alerts: DataFrame) -> DataFrame:
             cols.append(F.count(F.when(band == b, 1)).alias(f"n{r}_{b}"))
     profile = fac.groupBy("county_fips").agg(*cols)
 
-    instants = alerts.select("retrieved_at").distinct().withColumnRenamed("retrieved_at", "as_of")
-    exposure_at = _exposure_by_instant(alerts, instants)  # (as_of, county_fips, rank)
-
-    # Per (instant, band): facilities and exposed facilities in exposed counties,
-    # minus what those counties contribute to the rank-0 baseline.
-    ex = exposure_at.join(profile, "county_fips")
-    deltas = []
+    # What each run of a county at a rank adds to a band: exposed facilities, and
+    # facilities in all (rank 0 scores like no alert, so it moves none).
+    runs = _rank_runs(alerts).join(profile, "county_fips")
+    changes = []
     for b in BANDS:
-        at_rank = F.col(f"n0_{b}")
-        for r in range(1, 5):
-            at_rank = F.when(F.col("rank") == r, F.col(f"n{r}_{b}")).otherwise(at_rank)
-        deltas.append(F.struct(F.lit(b).alias("risk_band"),
-                               (at_rank - F.col(f"n0_{b}")).alias("delta"),
-                               at_rank.alias("exposed")))
-    per = (ex.select("as_of", F.explode(F.array(*deltas)).alias("d"))
-           .groupBy("as_of", F.col("d.risk_band").alias("risk_band"))
-           .agg(F.sum("d.delta").alias("delta"), F.sum("d.exposed").alias("exposed")))
-    baseline = (profile.select(F.explode(F.array(*[
-        F.struct(F.lit(b).alias("risk_band"), F.col(f"n0_{b}").alias("n")) for b in BANDS])).alias("x"))
-        .groupBy(F.col("x.risk_band").alias("risk_band")).agg(F.sum("x.n").alias("base")))
-    grid = instants.select("as_of", F.explode(F.array(*[F.lit(b) for b in BANDS])).alias("risk_band"))
-    grid = grid.join(F.broadcast(baseline), "risk_band")  # baseline has at most three rows
-    out = grid.join(per, ["as_of", "risk_band"], "left").select(
-        "as_of", "risk_band",
-        (F.col("base") + F.coalesce("delta", F.lit(0))).cast("long").alias("facilities"),
-        F.coalesce("exposed", F.lit(0)).cast("long").alias("exposed"))
+        gains = [F.col(f"n{r}_{b}") - (F.col(f"n{r - 1}_{b}") if r else 0) for r in range(5)]
+        gain = F.element_at(F.array(*gains), F.col("level") + 1)
+        moved = F.when(F.col("level") > 0, gain).otherwise(0)
+        # Both ends belong to the run: it starts before an instant at its start and ends after one at its end.
+        changes += [F.struct(F.lit(b).alias("risk_band"), F.col(at).alias("at"), F.lit(phase).alias("phase"),
+                             (sign * moved).alias("moved"), (sign * gain).alias("gain"))
+                    for at, phase, sign in (("start", 0, 1), ("end", 2, -1))]
+    changes = runs.select(F.inline(F.array(*changes))).groupBy("risk_band", "at", "phase").agg(
+        F.sum("moved").alias("moved"), F.sum("gain").alias("gain"))
+    instants = alerts.select(F.col("retrieved_at").alias("at")).distinct().select(
+        F.explode(F.array(*[F.lit(b) for b in BANDS])).alias("risk_band"), "at", F.lit(1).alias("phase"),
+        F.lit(0).cast("long").alias("moved"), F.lit(0).cast("long").alias("gain"))
+    swept = running_totals(changes.unionByName(instants), "risk_band", [F.col("at"), F.col("phase")],
+                           {"delta": "moved", "exposed": "gain"}).where("phase = 1")
+    baseline = profile.agg(*[F.sum(f"n0_{b}").alias(b) for b in BANDS]).select(F.inline(F.array(*[
+        F.struct(F.lit(b).alias("risk_band"), F.col(b).alias("base")) for b in BANDS])))
+    out = swept.join(F.broadcast(baseline), "risk_band").select(  # baseline has one row per band
+        F.col("at").alias("as_of"), "risk_band", (F.col("base") + F.col("delta")).cast("long").alias("facilities"),
+        F.col("exposed").cast("long").alias("exposed"))
     return out.where(F.col("facilities") > 0)
 
 
@@ -279,18 +272,14 @@ def merge_intervals(df: DataFrame, keys: list[str], start: str = "start", end: s
     return local.groupBy(*keys, "_run").agg(F.min(start).alias(start), F.max(end).alias(end)).drop("_run")
 
 
-def _exposure_by_instant(alerts: DataFrame, instants: DataFrame) -> DataFrame:
-    """(as_of, county_fips, rank): counties with an alert row in force at each instant.
+def _rank_runs(alerts: DataFrame) -> DataFrame:
+    """(county_fips, level, start, end): when a county has an alert of this rank or higher in force.
 
-    Open ends are clipped to the span of the instants.  Each interval counts
-    for every rank level up to its own, and intervals are merged per
-    (county, level), so what is expanded over days is bounded by counties x
-    5 levels x days, however many alerts there are.  Instants meet the
-    merged runs through an equi-join on (UTC day) plus the interval test;
-    a county's rank at an instant is the highest level covering it.
+    Open ends are clipped to the span of the retrieval instants.  Each interval
+    counts for every rank up to its own, and intervals are merged per (county, level).
     """
-    lo = instants.agg(F.min("as_of")).scalar()
-    hi = instants.agg(F.max("as_of")).scalar()
+    lo = alerts.agg(F.min("retrieved_at")).scalar()
+    hi = alerts.agg(F.max("retrieved_at")).scalar()
     start = F.greatest(F.coalesce(F.col("effective_at"), lo), lo)
     end = F.least(F.coalesce(F.col("expires_at"), hi), hi)
     iv = (alerts.where(F.col("effective_at").isNull() | F.col("expires_at").isNull()
@@ -299,8 +288,4 @@ def _exposure_by_instant(alerts: DataFrame, instants: DataFrame) -> DataFrame:
           .where(F.col("start") <= F.col("end")))
     levels = iv.select("county_fips", "start", "end",
                        F.explode(F.sequence(F.lit(0), F.greatest(F.col("severity_rank"), F.lit(0)))).alias("level"))
-    runs = merge_intervals(levels, ["county_fips", "level"])
-    runs = runs.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
-    inst = instants.withColumn("day", F.to_date("as_of"))
-    hit = runs.join(inst, "day").where((F.col("start") <= F.col("as_of")) & (F.col("end") >= F.col("as_of")))
-    return hit.groupBy("as_of", "county_fips").agg(F.max("level").alias("rank"))
+    return merge_intervals(levels, ["county_fips", "level"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazard_supply.operators.ordering import last_seen, running_total
+from hazard_supply.operators.ordering import last_seen, running_totals
 
 
 def resupply_plan(risk: DataFrame) -> DataFrame:
@@ -35,5 +35,5 @@ def resupply_plan(risk: DataFrame) -> DataFrame:
 def _line(stock: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Where each facility's units start on the line of its resource type, and ``name`` with its id and their end."""
     sized = stock.withColumn("size", F.abs("over"))
-    line = running_total(sized, "resource_type", order, "size", "start")
+    line = running_totals(sized, "resource_type", order, {"start": "size"})
     return line.select("resource_type", "start", F.struct(F.col("facility_id").alias("id"), (F.col("start") + F.col("size")).alias("end")).alias(name))
