@@ -11,12 +11,11 @@ from hazard_supply.sources.facilities import distinct_lines, read_facilities
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
-def line_errors(typed: DataFrame) -> DataFrame:
-    """First broken rule of each typed line, in the order the rules are applied.
+def rule_errors(typed: DataFrame) -> DataFrame:
+    """First rule that each typed line breaks on its own, in the order the rules are applied.
 
     Typing error; county not exactly five ASCII digits; negative stock;
-    non-positive demand; negative safety days; a unit count outside 32 bits;
-    then a facility id already used on an earlier clean line of the file.
+    non-positive demand; negative safety days; a unit count outside 32 bits.
     """
     def out_of_int(c):
         return (F.col(c) < INT_MIN) | (F.col(c) > INT_MAX)
@@ -27,7 +26,12 @@ def line_errors(typed: DataFrame) -> DataFrame:
             .when(F.col("daily_demand_units") <= 0, F.lit("nonpositive_demand"))
             .when(F.col("safety_stock_days") < 0, F.lit("negative_safety_stock"))
             .when(out_of_int("on_hand_units") | out_of_int("daily_demand_units"), F.lit("int_overflow")))
-    checked = typed.withColumn("error", rule)
+    return typed.withColumn("error", rule)
+
+
+def line_errors(typed: DataFrame) -> DataFrame:
+    """:func:`rule_errors`, then a facility id already used on an earlier clean line of the file."""
+    checked = rule_errors(typed)
     # The first clean line of each (file, id) keeps the id; later clean lines repeat it.
     # Only ids that repeat are joined back, so many lines under one id stay spread over tasks.
     firsts = (checked.where(F.col("error").isNull())

@@ -13,16 +13,17 @@ from hazard_supply.operators import exposure, history
 from hazard_supply.operators import snapshots as S
 from hazard_supply.schemas import ALERT_COLUMNS, ALERTS
 from hazard_supply.sources import archive as arc
+from hazard_supply.sources.facilities import type_lines
 from hazard_supply.streaming.sinks import latest_per_key, read_batches, write_batch
 
 
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process everything available now through ``handler`` and stop.
 
     Progress is kept in ``checkpoint``; a later call resumes after the last
     committed batch, and a batch interrupted mid-way is replayed.
     """
-    q = (stream.writeStream.foreachBatch(handler)
+    q = (stream.writeStream.outputMode(mode).foreachBatch(handler)
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -87,13 +88,11 @@ def aggregate_stream(spark: SparkSession, aggregated: DataFrame, out_dir: str, c
     def handle(updated: DataFrame, batch_id: int) -> None:
         write_batch(updated, batch_id, f"{out_dir}/changes")
 
-    q = (aggregated.writeStream.outputMode("update").foreachBatch(handle)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    run_to_end(aggregated, handle, checkpoint, "update")
 
 
 def current(spark: SparkSession, out_dir: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
-    """The keyed table kept by :func:`aggregate_stream` or :func:`facility_validation_stream`.
+    """The keyed table kept by :func:`aggregate_stream`.
 
     With ``schema`` the table is empty while no batch has been written.
     """
@@ -123,28 +122,31 @@ def weather_history_stream(spark: SparkSession, alerts: DataFrame, out_dir: str,
 def facility_validation_stream(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Keep each inventory file's verdict current; quarantine its bad lines.
 
-    A file is re-validated whole whenever any of its lines arrives, because
-    a late line can change which later line repeats a facility id.  Lines
-    accumulate partitioned by file, so a batch reads back only the files it
-    touched.  Returns the verdicts of all files so far.
+    A late line can change which later line repeats a facility id, and nothing
+    else about other lines.  So the state store keeps, for each id of a file, the
+    numbers of its lines and their errors; a batch updates the ids it brings, and
+    no earlier line is read again.  Returns the verdicts of all files so far.
     """
-    input_path, changes_path = f"{out_dir}/input", f"{out_dir}/changes"
-    line_schema = lines.schema
+    seen = fac_ops.rule_errors(type_lines(lines)).groupBy("file_name", "facility_id").agg(
+        F.collect_set(F.struct("line_no", "error")).alias("lines"))  # copies of a line are equal
+    clean = F.array_sort(F.filter("lines", lambda x: x["error"].isNull()))
+    repeats = F.transform(F.slice(clean, 2, F.greatest(F.size(clean), F.lit(1))), lambda x: F.struct(
+        x["line_no"].alias("line_no"), F.lit("duplicate_facility_id").alias("error")))
+    ids = seen.select("file_name", "facility_id", F.size("lines").alias("lines"),
+                      F.array_sort(F.concat(F.filter("lines", lambda x: x["error"].isNotNull()), repeats)).alias("bad"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, input_path, partition_by=["file_name"])
-        touched = [r["file_name"] for r in batch.select("file_name").distinct().collect()]
-        if not touched:
-            return
-        relevant = (read_batches(spark, input_path, line_schema)
-                    .where(F.col("file_name").isin(touched)).drop("batch_id"))
-        checked = fac_ops.validate_facilities(relevant).checkpoint()
-        write_batch(fac_ops.facility_validation_report(checked), batch_id, changes_path)
-        bad = (checked.where(F.col("error").isNotNull())
-               .select("file_name", "line_no", "facility_id", "error"))
-        write_batch(bad, batch_id, f"{out_dir}/quarantine")
-
-    run_to_end(lines, handle, checkpoint)
-    no_lines = spark.createDataFrame([], line_schema)
-    verdicts = fac_ops.facility_validation_report(fac_ops.validate_facilities(no_lines))
-    return current(spark, out_dir, ["file_name"], verdicts.schema)
+    aggregate_stream(spark, ids, out_dir, checkpoint)
+    return facility_verdicts(spark, out_dir, ids.schema)
+
+
+def facility_verdicts(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
+    """The verdict on every inventory file that :func:`facility_validation_stream` has met."""
+    files = current(spark, out_dir, ["file_name", "facility_id"], schema).groupBy("file_name").agg(
+        F.sum("lines").alias("lines"), F.sum(F.size("bad")).alias("bad_lines"), F.min(F.get("bad", 0)).alias("first"))
+    return files.select("file_name", "lines", "bad_lines", F.col("first.line_no").alias("first_error_line"), F.col("first.error").alias("first_error"),
+                        F.when(F.col("bad_lines") == 0, "valid").otherwise("rejected").alias("status"))
+
+
+def bad_facility_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantine of :func:`facility_validation_stream`: every bad line so far, with the rule it breaks."""
+    return current(spark, out_dir, ["file_name", "facility_id"]).select("file_name", "facility_id", F.inline("bad"))

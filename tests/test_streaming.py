@@ -72,8 +72,21 @@ def test_facility_verdicts_follow_split_files(spark, scratch, sf_small):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     run_in_landings(spark, scratch, src, FACILITY_LINES, 4,
                     lambda s: sj.facility_validation_stream(spark, s, out, ckpt), sort_desc="line_no")
-    same(sj.current(spark, out, ["file_name"]),
-         fac_ops.facility_validation_report(fac_ops.validate_facilities(spark.read.parquet(src))))
+    checked = fac_ops.validate_facilities(spark.read.parquet(src))
+    same(sj.facility_verdicts(spark, out), fac_ops.facility_validation_report(checked))
+    columns = ["file_name", "line_no", "facility_id", "error"]
+    same(sj.bad_facility_lines(spark, out).select(columns), checked.where("error IS NOT NULL").select(columns))
+
+
+def test_late_lines_move_the_repeat(spark, scratch):
+    """Made-up lines of one file that list an id three times, the earliest last."""
+    out, ckpt, landing = (os.path.join(scratch, x) for x in ("out", "ckpt", "landing"))
+    for line_no, stock in ((5, "1"), (7, "1"), (7, "1"), (3, "1"), (2, "x")):
+        row = ("i.csv", line_no, "a", "", "48201", "water", stock, "1", "1", None)
+        spark.createDataFrame([row], FACILITY_LINES).write.mode("append").parquet(landing)
+        verdict = sj.facility_validation_stream(spark, spark.readStream.schema(FACILITY_LINES).parquet(landing), out, ckpt)
+    assert [tuple(r) for r in verdict.collect()] == [("i.csv", 4, 3, 2, "bad_on_hand_units", "rejected")]
+    assert sorted(r["line_no"] for r in sj.bad_facility_lines(spark, out).collect()) == [2, 5, 7]
 
 
 def test_normalize_stream_judges_each_name_once(spark, scratch, sf_small):
