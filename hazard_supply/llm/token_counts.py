@@ -2,14 +2,13 @@
 
 Huge texts are encoded in overlapping chunks.  Two neighbouring chunks are
 spliced at a place inside their overlap where both have a token boundary that no
-merge can cross: in front of a space that follows another character, given that
-no piece of the vocabulary holds such a pair.  Where an overlap has no such
-place, it is widened until the two chunks are one.
+merge can cross: between two characters that no piece of the vocabulary holds
+side by side.  Where an overlap has no such place, the first chunk is doubled
+until there is one, so that the work stays in proportion to the text.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -30,7 +29,8 @@ class ChunkCounter:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.chunk, self.overlap = chunk, overlap
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        self.can_cut = not any(re.search(f"[^{_SPACE}]{_SPACE}", p) for p in pieces)
+        written = [p for i, p in enumerate(pieces) if not self.model.is_byte(i) and not self.model.is_control(i)]
+        self.joined = {p[i : i + 2] for p in written for i in range(len(p) - 1)}
         # Characters of each piece; of the byte pieces of one character, the first counts.
         self.chars = np.array([len(p) if not self.model.is_byte(i) else 0x80 > (b := int(p[3:5], 16)) or b >= 0xC0
                                for i, p in enumerate(pieces)], np.int64)
@@ -48,29 +48,39 @@ class ChunkCounter:
         plans = []
         for text in texts:
             step = self.chunk - self.overlap
-            long = self.can_cut and len(text) > self.chunk
+            long = len(text) > self.chunk
             plans.append([(i, min(len(text), i + self.chunk)) for i in range(0, len(text) - self.overlap, step)] if long else [(0, len(text))])
         encoded = iter(self._encode([text[a:b] for text, plan in zip(texts, plans, strict=True) for a, b in plan]))
         return [self._spliced(text, [(a, b, next(encoded)) for a, b in plan]) for text, plan in zip(texts, plans, strict=True)]
 
+    def _cut(self, text: str, places: np.ndarray, a: int, end: int) -> int | None:
+        """The first of the places inside ``text[a:end]`` that no merge can cross."""
+        written = text[a:end].replace(" ", _SPACE)
+        if self.model.normalize(text[a:end]) != _SPACE + written:  # the vocabulary sees other characters
+            return None
+        return next((p for p in map(int, places) if p > a and written[p - a - 1 : p - a + 1] not in self.joined), None)
+
     def _spliced(self, text: str, chunks: list[tuple[int, int, list[int]]]) -> int:
         (start, end, ids), total, done = chunks[0], 0, 0  # tokens before ``done`` of the first are counted
+        one = self._starts(text[start:end], ids) if len(chunks) > 1 else None
         for a, b, following in chunks[1:]:
-            one, two = self._starts(text[start:end], ids), self._starts(text[a:b], following)
+            if b <= end:  # inside a chunk that was widened
+                continue
+            two = self._starts(text[a:b], following)
             common = [] if one is None or two is None else np.intersect1d(
                 one[np.searchsorted(one, a - start) :] + start, two[: np.searchsorted(two, end - a)] + a)
-            cut = next((p for p in map(int, common) if p > a and text[p] == " " and text[p - 1] not in (" ", _SPACE)), None)
+            cut = self._cut(text, common, a, end)
             if cut is None:
-                (ids,) = self._encode([text[start:b]])
-                end = b
+                end = min(len(text), max(b, 2 * end - start))
+                (ids,) = self._encode([text[start:end]])
+                one = self._starts(text[start:end], ids)
                 if done:  # the part already counted ends at a boundary that stays
-                    starts = self._starts(text[start:end], ids)
-                    if starts is None:
+                    if one is None:
                         return len(self._encode([text])[0])
-                    done = int(np.searchsorted(starts + start, kept))
+                    done = int(np.searchsorted(one + start, kept))
                 continue
             total += int(np.searchsorted(one + start, cut)) - done
-            start, end, ids, kept = a, b, following, cut
+            start, end, ids, one, kept = a, b, following, two, cut
             done = int(np.searchsorted(two + a, cut))
         return total + len(ids) - done
 
