@@ -1,9 +1,9 @@
-"""Exact top-k inner products with bounds from the largest components.
+"""Exact top-k inner products by reading sorted lists, without looking any item up before the end.
 
-Queries are multiplied with the candidates' components down to a certain size.
-What is left out of a candidate is at most that size, which bounds its score
-from below and above.  Once few candidates can still be among the best k, their
-scores are resolved in full; until then smaller components are taken in too.
+A block of candidates has one list for each dimension, largest magnitudes first.
+The lists are read from the top, a stretch at a time.  What is not read yet
+is at most as large as the last value read, which bounds every score from below and above.  Once
+few candidates can still be among the best k, reading stops and their scores are resolved in full.
 """
 
 from __future__ import annotations
@@ -20,6 +20,24 @@ from hazard_supply.session import configure
 _BLOCK = 4096  # queries or candidates in one block
 
 
+class SortedLists:
+    """The components of some items as one list for each dimension, by falling magnitude."""
+
+    def __init__(self, items: np.ndarray):
+        self.items, self.order = items, np.argsort(-np.abs(items), axis=0, kind="stable")
+        self.read = 0  # entries taken from each list
+        self.unread = np.ones_like(items)
+
+    def advance(self, upto: int) -> tuple[np.ndarray, np.ndarray]:
+        """Read each list up to a place; returns the new entries at their items, and each list's largest possible rest."""
+        at = self.order[self.read : upto], np.arange(self.items.shape[1])
+        new = np.zeros_like(self.items)
+        new[at] = self.items[at]
+        self.unread[at] = 0
+        self.read = upto
+        return new, np.abs(new[self.order[upto - 1], at[1]])
+
+
 def top_of_block(queries: np.ndarray, query_ids: np.ndarray, items: np.ndarray, item_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best items of each query: query ids, item ids and scores.
 
@@ -27,18 +45,17 @@ def top_of_block(queries: np.ndarray, query_ids: np.ndarray, items: np.ndarray,
     item is never its own query's result.
     """
     order = np.argsort(item_ids, kind="stable")
-    items, item_ids, size = items[order], item_ids[order], np.abs(items[order])
-    weight, out = np.abs(queries), []
+    items, item_ids = items[order], item_ids[order]
     own = [np.flatnonzero(item_ids == q) for q in query_ids]
     counts = np.array([min(k, len(items) - len(o)) for o in own])
-    depths = np.quantile(size, [0.75, 0.5, 0.25]) if size.size else []
-    active = np.flatnonzero(counts > 0)
-    for depth in [*depths, 0.0]:
+    active, out = np.flatnonzero(counts > 0), []
+    known, lists = np.zeros((len(active), len(items))), SortedLists(items)
+    for share in (0.5, 0.75, 0.875, 1.0):
         if not len(active):
             break
-        seen = size >= depth  # components of this size or more
-        known = queries[active] @ np.where(seen, items, 0).T
-        slack = depth * (weight[active] @ (~seen).T.astype(np.float64))
+        new, rest = lists.advance(math.ceil(share * len(items)))
+        known += queries[active] @ new.T
+        slack = np.abs(queries[active]) @ (lists.unread * rest).T
         low, high = known - slack, known + slack
         still = []
         for row, q in enumerate(active):
@@ -46,13 +63,13 @@ def top_of_block(queries: np.ndarray, query_ids: np.ndarray, items: np.ndarray,
             least = np.partition(low[row], -counts[q])[-counts[q]]
             left = np.flatnonzero(high[row] >= least)
             left = left[high[row, left] > -np.inf]
-            if depth > 0 and len(left) > 8 * k:
-                still.append(q)
+            if share < 1 and len(left) > 8 * k:
+                still.append(row)
                 continue
             scores = items[left] @ queries[q]
             best = np.lexsort((item_ids[left], -scores))[: counts[q]]
             out.append((np.full(len(best), query_ids[q]), item_ids[left[best]], scores[best]))
-        active = np.array(still, np.int64)
+        active, known = active[still], known[still]
     if not out:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     return tuple(np.concatenate(part) for part in zip(*out, strict=True))
