@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazard_supply.operators import exposure
-from hazard_supply.operators.ordering import running_totals
+from hazard_supply.operators.ordering import global_position, running_totals
 from hazard_supply.operators.risk import risk_band, shortfall_points, days_of_supply, weather_points
+from hazard_supply.schemas import ALERT_COLUMNS
 
 
 def self_active(alerts: DataFrame) -> DataFrame:
@@ -140,6 +141,37 @@ def event_county_coverage(alerts: DataFrame) -> DataFrame:
             .select("event", "alerts", "counties", "rows", "max_rank"))
 
 
+def compact_history(alerts: DataFrame) -> DataFrame:
+    """Each alert-county record once per unbroken run of retrievals that listed it.
+
+    A record is all columns but ``retrieved_at``; repeated rows count once, and an
+    instant without the record ends its run.  A record is shipped once per task
+    with the instants seen there, and its runs are cut in one pass over them.
+
+    Adds first_retrieved, last_retrieved and retrievals to the record's columns;
+    :func:`restore_retrieval` reverses it.
+    """
+    record = [c for c in ALERT_COLUMNS if c != "retrieved_at"]
+    numbers = global_position(alerts.select("retrieved_at").distinct(), [F.col("retrieved_at")], "n")
+    seen = F.array_sort(F.collect_set(F.struct("n", "retrieved_at")))
+    records = alerts.join(numbers, "retrieved_at").groupBy(*record).agg(seen.alias("seen"))
+
+    def at_edge(step: int) -> Column:
+        """The instants whose neighbour on one side is not the retrieval next to them."""
+        return F.filter("seen", lambda x, i: F.coalesce(F.get("seen", i + step)["n"] != x["n"] + step, F.lit(True)))
+
+    runs = records.select(*record, F.explode(F.arrays_zip(at_edge(-1).alias("first"), at_edge(1).alias("last"))).alias("run"))
+    first, last = F.col("run.first"), F.col("run.last")
+    return runs.select(*record, first["retrieved_at"].alias("first_retrieved"), last["retrieved_at"].alias("last_retrieved"),
+                       (last["n"] - first["n"] + 1).alias("retrievals"))
+
+
+def restore_retrieval(compacted: DataFrame, retrieved_at: Column) -> DataFrame:
+    """The distinct alert rows of one retrieval instant, from :func:`compact_history` alone."""
+    listed = compacted.where((F.col("first_retrieved") <= retrieved_at) & (F.col("last_retrieved") >= retrieved_at))
+    return listed.withColumn("retrieved_at", retrieved_at).select(*ALERT_COLUMNS)
+
+
 def county_alert_episodes(alerts: DataFrame) -> DataFrame:
     """Per county, maximal periods in which some alert was in force.
 

@@ -101,6 +101,17 @@ SELECT as_of, CASE WHEN raw >= 60 THEN 'HIGH' WHEN raw >= 30 THEN 'MEDIUM' ELSE
 FROM s GROUP BY ALL
 """
 
+COMPACT_ALERT_HISTORY_SQL = """
+WITH numbered AS (SELECT DISTINCT *, dense_rank() OVER (ORDER BY retrieved_at) AS n FROM alert_areas),
+runs AS (SELECT *, n - row_number() OVER (PARTITION BY alert_id, county_fips, event, severity, severity_rank, certainty, urgency,
+                                          area_description, effective_at, expires_at, source_url ORDER BY n) AS run FROM numbered)
+SELECT alert_id, county_fips, event, severity, severity_rank, certainty, urgency, area_description, effective_at, expires_at, source_url,
+       min(retrieved_at) AS first_retrieved, max(retrieved_at) AS last_retrieved, count(*) AS retrievals
+FROM runs GROUP BY run, alert_id, county_fips, event, severity, severity_rank, certainty, urgency,
+                   area_description, effective_at, expires_at, source_url
+"""
+
+
 def county_weather_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.county_weather_history(alert_areas(spark, tables_dir))
 

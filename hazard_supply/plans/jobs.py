@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazard_supply.operators import exposure, facilities as fac_ops, risk, snapshots as S
+from hazard_supply.operators import exposure, facilities as fac_ops, history, risk, snapshots as S
 from hazard_supply.operators.ordering import global_position
 from hazard_supply.schemas import (
     ALERT_COLUMNS, ALERTS, FACILITIES, FACILITY_COLUMNS, FACILITY_RISK_COLUMNS, MERGED_FACILITIES, VERDICTS)
@@ -324,3 +324,14 @@ def load_new_snapshots(spark: SparkSession, history: DataFrame, snapshots: DataF
 def incremental_alert_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return load_new_snapshots(spark, alert_areas(spark, tables_dir), alert_snapshots(spark, tables_dir),
                               out_dir or job_dir(spark, "alert_history", tables_dir))
+
+
+def compact_alert_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write alert_areas without its repetition, as a new version under ``out_dir``, and return it.
+
+    ``operators.history.restore_retrieval`` gives the alerts of any retrieval back from that table.
+    """
+    version = new_version(out_dir or job_dir(spark, "compact_history", tables_dir))
+    compacted = history.compact_history(alert_areas(spark, tables_dir))
+    compacted.write.mode("errorifexists").parquet(version)
+    return spark.read.schema(compacted.schema).parquet(version)
