@@ -11,6 +11,6 @@ Every sink is written from ``foreachBatch`` so that a replayed micro-batch
   aggregations whose state lives in Spark's state store; every updated key
   is appended to a change log and the current table is the latest value
   per key;
-* inventory verdicts, which depend on whole files, re-validate only the
-  files a batch touched, read back from an input log partitioned by file.
+* inventory verdicts come from a streaming aggregation too: its state holds the
+  lines of each facility id of a file.
 """
