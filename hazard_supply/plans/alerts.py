@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazard_supply.functions import json as J
 from hazard_supply.functions.severity import severity_rank
+from hazard_supply.operators import feed_fields
 from hazard_supply.operators import snapshots as S
 from hazard_supply.sources import snapshots as src
 from hazard_supply.plans.tables import alert_areas, alert_snapshots
@@ -135,3 +136,8 @@ def rank_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (alert_areas(spark, tables_dir).groupBy("severity")
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select("severity", severity_rank(F.col("severity")).alias("severity_rank"), "row_count"))
+
+
+def feed_field_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field the snapshots carry, with its JSON types and when each was first and last seen."""
+    return feed_fields.feed_field_history(alert_snapshots(spark, tables_dir))

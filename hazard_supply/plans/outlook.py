@@ -1,4 +1,4 @@
-"""Jobs that look beyond one report: resupply, forecast cover, changes and sensitivity."""
+"""Jobs that look beyond one report: resupply, forecast cover, changes, sensitivity and confidence."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazard_supply.operators import outlook, resupply, risk
+from hazard_supply.operators import confidence, outlook, resupply, risk
 from hazard_supply.plans.exposure import AS_OF_SQL
+from hazard_supply.plans.history import COUNTY_WEATHER_HISTORY_SQL
 from hazard_supply.plans.tables import alert_areas, facility_stock
 
 
@@ -84,6 +85,38 @@ SELECT supply_points, demand_factor, count(*) FILTER (WHERE raw < 30) AS low, co
 FROM tried GROUP BY ALL
 """
 
+_SHORTFALL_SQL = """coalesce(least(60, greatest(0, (safety_stock_days - round(on_hand_units::DOUBLE / daily_demand_units * 100) / 100)
+                                       / nullif(safety_stock_days, 0) * 60)), 0)"""
+
+RISK_UNCERTAINTY_SQL = f"""
+WITH a AS (
+  SELECT county_fips, alert_id, max(severity_rank) AS r,
+         max(CASE certainty WHEN 'Observed' THEN 1 WHEN 'Likely' THEN 0.75 WHEN 'Possible' THEN 0.25 WHEN 'Unlikely' THEN 0 ELSE 0.5 END)::DOUBLE AS p
+  FROM alert_areas
+  WHERE (effective_at IS NULL OR effective_at <= {AS_OF_SQL}) AND (expires_at IS NULL OR expires_at >= {AS_OF_SQL})
+  GROUP BY ALL),
+up_to AS (SELECT county_fips, k, coalesce(product(1 - p) FILTER (WHERE r > k), 1) AS c FROM a, range(0, 5) t(k) GROUP BY ALL),
+exactly AS (SELECT county_fips, k, c - coalesce(lag(c) OVER (PARTITION BY county_fips ORDER BY k), 0) AS p FROM up_to),
+scored AS (
+  SELECT facility_id, f.county_fips, coalesce(p, 1) AS p, {_SHORTFALL_SQL} + coalesce(k, 0) / 4.0::DOUBLE * 40 AS raw
+  FROM facility_stock f LEFT JOIN exactly USING (county_fips))
+SELECT facility_id, county_fips, sum(p * raw) AS expected_score, coalesce(sum(p) FILTER (WHERE raw >= 30), 0) AS medium_or_high,
+       coalesce(sum(p) FILTER (WHERE raw >= 60), 0) AS high
+FROM scored GROUP BY ALL
+"""
+
+RISK_BACKTEST_SQL = f"""
+WITH h AS (SELECT county_fips, retrieved_at, highest_severity_rank AS r FROM ({COUNTY_WEATHER_HISTORY_SQL})),
+t AS (SELECT DISTINCT retrieved_at AS t FROM alert_areas WHERE retrieved_at + INTERVAL 168 HOURS <= (SELECT max(retrieved_at) FROM alert_areas)),
+c AS (SELECT t, c.county_fips, coalesce(max(r) FILTER (WHERE retrieved_at = t), 0) AS shown, coalesce(max(r), 0) AS reached
+      FROM t CROSS JOIN (SELECT DISTINCT county_fips FROM facility_stock) c
+      LEFT JOIN h ON h.county_fips = c.county_fips AND retrieved_at BETWEEN t AND t + INTERVAL 168 HOURS GROUP BY ALL),
+s AS (SELECT t, {_SHORTFALL_SQL} + shown / 4.0::DOUBLE * 40 AS a, {_SHORTFALL_SQL} + reached / 4.0::DOUBLE * 40 AS b FROM facility_stock JOIN c USING (county_fips))
+SELECT t AS retrieved_at, CASE WHEN a >= 60 THEN 'HIGH' WHEN a >= 30 THEN 'MEDIUM' ELSE 'LOW' END AS shown_band,
+       CASE WHEN b >= 60 THEN 'HIGH' WHEN b >= 30 THEN 'MEDIUM' ELSE 'LOW' END AS reached_band, count(*) AS facilities
+FROM s GROUP BY ALL
+"""
+
 
 def _report(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
     return risk.facility_risk(facility_stock(spark, tables_dir), alert_areas(spark, tables_dir), as_of)
@@ -108,3 +141,13 @@ def risk_sensitivity(spark: SparkSession, tables_dir: str, supply_points: Sequen
                      demand_factors: Sequence[float] = (0.5, 1.0, 1.5, 2.0), as_of=None) -> DataFrame:
     """How the risk bands shift with the weight of supply against weather, and with demand."""
     return outlook.sensitivity(_report(spark, tables_dir, as_of), list(supply_points), list(demand_factors))
+
+
+def risk_uncertainty(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Expected risk score of each facility and its chances of a higher band, by the certainty of its county's alerts."""
+    return confidence.risk_uncertainty(facility_stock(spark, tables_dir), alert_areas(spark, tables_dir), as_of)
+
+
+def risk_backtest(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """For every past retrieval, how many facilities kept the band shown and how many reached a higher one within ``days``."""
+    return confidence.risk_backtest(facility_stock(spark, tables_dir), alert_areas(spark, tables_dir), days)

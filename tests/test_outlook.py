@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from hazard_supply.operators import outlook, resupply, risk
+from hazard_supply.operators import confidence, outlook, resupply, risk
 from hazard_supply.plans import outlook as plans
 from hazard_supply.schemas import ALERTS, FACILITIES
 from tests.compare import assert_same
@@ -17,6 +17,7 @@ from tests.conftest import data_root
 SQL = {
     "resupply_plan": plans.RESUPPLY_PLAN_SQL, "facility_cover_forecast": plans.FACILITY_COVER_FORECAST_SQL,
     "risk_report_changes": plans.RISK_REPORT_CHANGES_SQL, "risk_sensitivity": plans.RISK_SENSITIVITY_SQL,
+    "risk_uncertainty": plans.RISK_UNCERTAINTY_SQL, "risk_backtest": plans.RISK_BACKTEST_SQL,
 }
 NOON = dt.datetime(2026, 8, 1, 12, tzinfo=dt.timezone.utc)
 
@@ -90,3 +91,28 @@ def test_changes_swap_with_the_instants(spark):
 def test_sensitivity_of_no_facilities(spark):
     report = risk.facility_risk(spark.createDataFrame([], FACILITIES), spark.createDataFrame([], ALERTS))
     assert [tuple(r) for r in outlook.sensitivity(report, [60], [1.0]).collect()] == [(60, 1.0, 0, 0, 0, 0)]
+
+
+def test_chances_by_hand(spark):
+    facilities = spark.createDataFrame([facility("empty", 0), facility("full", 99), facility("elsewhere", 0, county="1")], FACILITIES)
+    severe, extreme, minor = alert("Severe", 3), alert("Extreme", 4), alert("Minor", 1)
+    unsure = extreme[:5] + ("Possible",) + extreme[6:]
+    observed = minor[:5] + ("Observed",) + minor[6:]
+    alerts = spark.createDataFrame([severe, severe, unsure, observed], ALERTS)
+    got = {r[0]: tuple(r[2:]) for r in confidence.risk_uncertainty(facilities, alerts).collect()}
+    # Rank 4 with 1/4, else rank 3 with 3/4, else rank 1.
+    expected = (4 * 0.25 + 3 * 0.75 * 0.75 + 1 * 0.75 * 0.25) * 10
+    assert got == {"empty": (60 + expected, 1.0, 1.0), "full": (expected, 1 - 0.75 * 0.25, 0.0), "elsewhere": (60.0, 1.0, 1.0)}
+
+
+def test_backtest_by_hand(spark):
+    """Both ends of the days ahead count; an alert past its end isn't shown."""
+    day = dt.timedelta(days=1)
+    facilities = spark.createDataFrame([facility("a", 15), facility("b", 99, county="1")], FACILITIES)
+    alerts = spark.createDataFrame([
+        alert("Minor", 1, retrieved=NOON), alert("Extreme", 4, retrieved=NOON + 2 * day), alert("Extreme", 4, end=NOON, retrieved=NOON + 3 * day),
+        alert("Unknown", 0, retrieved=NOON + 5 * day), alert("Extreme", 4, retrieved=NOON - day / 24, end=NOON - day)], ALERTS)
+    found = confidence.risk_backtest(facilities, alerts, days=2).withColumn("retrieved_at", F.unix_seconds("retrieved_at"))
+    times = {NOON - day / 24: ("MEDIUM", "MEDIUM"), NOON: ("MEDIUM", "HIGH"), NOON + 2 * day: ("HIGH", "HIGH"), NOON + 3 * day: ("MEDIUM", "MEDIUM")}
+    want = {(int(t.timestamp()), *bands, 1) for t, own in times.items() for bands in (own, ("LOW", "LOW"))}
+    assert {tuple(r) for r in found.collect()} == want
