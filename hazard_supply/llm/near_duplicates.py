@@ -23,7 +23,7 @@ from hazard_supply.session import configure
 
 _BAND = 2  # minhashes in a band; a table key joins two bands
 _MISS = 1e-4  # chance that one collection has no equal band for a pair at the threshold
-_BLOCK = 600_000  # shingles of one group that are compared in one piece
+_BLOCK = 600_000  # shingles of one group in a part
 _PER_DOCUMENT = 200  # what a document adds to that besides its shingles
 _SIGNED = "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>"
 
@@ -74,46 +74,73 @@ def _sign(bands: int, size: int):
     return run
 
 
-def linked_pairs(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join all sets similar enough, without those implied by others.
 
-    Two sets are similar when ``100 * intersection >= percent * union``.  Where
-    ``sides`` holds two values, only sets of different sides are compared.
+    Two sets are similar when ``100 * intersection >= percent * union``.  Such
+    sets share at least one of their rarest shingles, as many as either may lack
+    and one more, so only those that do are compared; a passage common to many
+    texts makes no candidates.  A pair needs no look once other links join it:
+    sets are taken from outside the largest class until none is left there, and
+    n copies of one text cost n comparisons.
     """
     sizes = np.array([len(s) for s in sets])
     offsets = np.concatenate([[0], np.cumsum(sizes)])
+    owners = np.repeat(np.arange(len(sets)), sizes)
     _, ids, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(ids, kind="stable")]
-    first = np.cumsum(counts) - counts
-    label, out, two_sided = np.arange(len(sets)), [], len(np.unique(sides)) > 1
-    for a in range(len(sets) - 1):
-        own = ids[offsets[a] : offsets[a + 1]]
-        own = own[counts[own] > 1]
-        length = counts[own]
-        at = np.arange(length.sum()) + np.repeat(first[own] - (np.cumsum(length) - length), length)
-        shared = np.bincount(owners[at], minlength=len(sets))
-        near = 100 * shared >= percent * (sizes[a] + sizes - shared)
-        near[: a + 1] = False
-        if two_sided:
-            near &= sides != sides[a]
-        for b in np.flatnonzero(near & (label != label[a])):
-            if label[b] != label[a]:
-                out.append((a, int(b)))
-                label[label == label[b]] = label[a]
-    return out
+    by_rarity = np.empty(len(counts), np.int64)
+    by_rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    ids = np.sort(owners * len(counts) + by_rarity[ids]) - owners * len(counts)  # in each set, the rarest first
+
+    rare = np.arange(len(ids)) - offsets[owners] <= (sizes - -(-percent * sizes // 100))[owners]
+    rare_ids, rare_owners = ids[rare], owners[rare]
+    rare_from = np.searchsorted(rare_owners, np.arange(len(sets) + 1))
+    holders = rare_owners[np.argsort(rare_ids, kind="stable")]
+    held = np.bincount(rare_ids, minlength=len(counts))
+    held_from = np.cumsum(held) - held
+
+    label, waiting, out = np.arange(len(sets)), np.ones(len(sets), bool), []
+    in_a = np.zeros(len(counts), bool)
+    while True:
+        outside = np.flatnonzero(waiting & (label != np.bincount(label).argmax()))
+        if not len(outside):
+            return out
+        a = outside[0]
+        waiting[a] = False
+        own = rare_ids[rare_from[a] : rare_from[a + 1]]
+        others = np.unique(holders[_ranges(held_from[own], held[own])])
+        others = others[(label[others] != label[a]) & (100 * np.minimum(sizes[others], sizes[a]) >= percent * np.maximum(sizes[others], sizes[a]))]
+        if len(others):
+            in_a[ids[offsets[a] : offsets[a + 1]]] = True
+            shared = _count_in(in_a, ids, offsets[others], sizes[others])
+            in_a[ids[offsets[a] : offsets[a + 1]]] = False
+            for b in others[100 * shared >= percent * (sizes[a] + sizes[others] - shared)]:
+                if label[b] != label[a]:
+                    out.append((int(a), int(b)))
+                    label[label == label[b]] = label[a]
+
+
+def _count_in(wanted: np.ndarray, ids: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """How many ids of each range are wanted."""
+    return np.add.reduceat(wanted[ids[_ranges(start, length)]], np.cumsum(length) - length, dtype=np.int64)
+
+
+def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.arange(length.sum()) + np.repeat(start - (np.cumsum(length) - length), length)
 
 
 def _confirm(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("group", "ascending"), ("low", "ascending"), ("high", "ascending"), ("node", "ascending")])
-        group, low, high, node, part = (table.column(c).to_numpy() for c in ("group", "low", "high", "node", "part"))
+        table = table.sort_by([(c, "ascending") for c in ("group", "chunk", "part", "node")])
+        group, chunk, part, node = (table.column(c).to_numpy() for c in ("group", "chunk", "part", "node"))
         sets = table.column("shingles")
-        change = (np.diff(group) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)
+        change = (np.diff(group) != 0) | (np.diff(chunk) != 0) | (np.diff(part) != 0)
         cuts = np.concatenate([[0], np.flatnonzero(change) + 1, [len(group)]])
         out = []
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             arrays = [np.frombuffer(s.as_buffer(), np.uint64) for s in sets[start:end]]
-            out += [(node[start + a], node[start + b]) for a, b in linked_pairs(arrays, part[start:end], percent)]
+            out += [(node[start + a], node[start + b]) for a, b in linked_pairs(arrays, percent)]
         ends = np.array(out, np.int64).reshape(-1, 2)
         return pa.table({"a": ends[:, 0].copy(), "b": ends[:, 1].copy()})
 
@@ -124,12 +151,57 @@ def _sets_of(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), size)], pa.binary())
-            yield pa.record_batch([batch.column("group"), batch.column("node"), batch.column("parts"), sets],
-                                  names=["group", "node", "parts", "shingles"])
+            yield pa.record_batch([batch.column("group"), batch.column("node"), batch.column("places"), sets],
+                                  names=["group", "node", "places", "shingles"])
 
     return run
 
 
+def _links(texts: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
+    """Compare the texts that meet in a place, that is one ``(chunk, part)`` of a group.
+
+    ``placed`` has ``doc_id``, ``text_key``, ``group``, ``node``, ``load`` and the
+    ``places`` of each text.  Tasks get about one block each.
+    """
+    load = placed.agg(F.sum(F.col("load") * F.array_size("places"))).first()[0] or 0
+    sets = (texts.join(placed.drop("load"), ["doc_id", "text_key"]).dropDuplicates(["node"])
+            .mapInArrow(_sets_of(size), "group long, node long, places array<struct<chunk: int, part: int>>, shingles binary"))
+    return (sets.select("group", "node", "shingles", F.inline("places"))
+            .groupBy(F.pmod(F.xxhash64("group", "chunk", "part"), F.lit(max(1, math.ceil(load / _BLOCK)))).alias("shard"))
+            .applyInArrow(_confirm(percent), "a long, b long"))
+
+
+def _compare_groups(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Components of the texts linked within each candidate group, as ``(node, component)``.
+
+    A group is cut into parts of bounded size.  Each part is compared in itself and
+    with the group's first text.  What that links to the first text is settled;
+    only the rest, in chunks, meets the other parts.  So near copies of one text
+    are read once, however many there are.
+    """
+    members = members.withColumn("load", F.col("n_shingles") + _PER_DOCUMENT)
+    parts = members.groupBy("group").agg(F.least(F.ceil(F.sum("load") / _BLOCK), F.count(F.lit(1))).cast("int").alias("parts"))
+    members = (members.join(parts, "group").withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
+               .select("group", "node", "doc_id", "text_key", "load", "parts", "part").checkpoint())
+    # A group is named after its first node.
+    own = F.expr("""transform(if(node = group, sequence(0, parts - 1), array(part)), p -> struct(0 as chunk, p as part))""")
+    links = _links(texts, members.withColumn("places", own).drop("parts", "part"), size, percent).checkpoint()
+    linked = connected_components(links)
+
+    split = members.where("parts > 1").join(linked, "node", "left")
+    rest = split.where(F.coalesce("component", "node") != F.col("group")).select("group", "node", "load").checkpoint()
+    if not rest.take(1):
+        return linked
+    chunks = rest.groupBy("group").agg(F.ceil(F.sum("load") / _BLOCK).cast("int").alias("chunks"))
+    again = (members.join(chunks, "group").join(rest.select("node", F.lit(True).alias("is_rest")), "node", "left")
+             .withColumn("places", F.expr("""array_union(
+                 transform(sequence(0, chunks - 1), c -> struct(c as chunk, part as part)),
+                 if(is_rest, transform(sequence(0, parts - 1), p -> struct(cast(pmod(xxhash64(node, 1), chunks) as int) as chunk, p as part)),
+                    cast(array() as array<struct<chunk: int, part: int>>)))""")))
+    more = _links(texts, again.select("group", "node", "doc_id", "text_key", "load", "places"), size, percent)
+    return connected_components(links.union(more))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by near-duplicate texts.
 
@@ -146,8 +218,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     a null component.
 
     Equal sets are one node from the start, so thousands of copies cost one
-    comparison.  A large group is cut into blocks that are compared two at a
-    time, each in a task of bounded size.
+    comparison.  Large groups are compared in parts, see :func:`_compare_groups`.
     """
     spark = configure(docs.sparkSession)
     bands = bands_needed(percent)
@@ -164,23 +235,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     meetings = tables.join(firsts, "key").where("node > center").select("node", "center").distinct()
     groups = connected_components(meetings).withColumnRenamed("component", "group")
 
-    members = groups.join(nodes.select("node", "doc_id", "text_key", "n_shingles"), "node").checkpoint()
-    parts = members.groupBy("group").agg(
-        F.ceil(F.sum(F.col("n_shingles") + _PER_DOCUMENT) / _BLOCK).cast("int").alias("parts"))
-    wanted = members.join(parts, "group").select("group", "node", "parts", "doc_id", "text_key")
-    sets = (texts.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["node"])
-            .mapInArrow(_sets_of(shingle_words), "group long, node long, parts int, shingles binary")
-            .withColumn("part", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
-            .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))))
-    # Each block is copied once for every block of its group.
-    copied = members.join(parts, "group").agg(F.sum((F.col("n_shingles") + _PER_DOCUMENT) * F.col("parts"))).first()[0] or 0
-    shards = max(1, math.ceil(copied / _BLOCK))
-    links = (sets.select("group", "node", "part", "shingles", F.least("part", "other").alias("low"),
-                         F.greatest("part", "other").alias("high"))
-             .groupBy(F.pmod(F.xxhash64("group", "low", "high"), F.lit(shards)).alias("shard"))
-             .applyInArrow(_confirm(percent), "a long, b long"))
-
-    linked = connected_components(links)
+    members = groups.join(nodes.select("node", "doc_id", "text_key", "n_shingles"), "node")
+    linked = _compare_groups(texts, members, shingle_words, percent)
     rooted = nodes.join(linked, "node", "left").select(
         "set_a", "set_b", "doc_id", F.coalesce("component", "node").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
