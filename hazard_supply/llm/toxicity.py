@@ -9,6 +9,7 @@ scores as high as its worst window.  Everything is trained in numpy.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,14 +26,34 @@ _WINDOW, _STEP, _HIDDEN = 24, 12, 8
 _PRIOR = 4.0  # texts that count for the average before any evidence
 _LETTERS = np.ones(256, bool)
 _LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = False
+_LETTER = r"[0-9A-Za-z\x80-\U0010ffff]"
+_LONGEST = 1024  # letters in a word; longer runs, as in scripts without spaces, are cut
+_OVERLONG = re.compile(f"({_LETTER}{{{_LONGEST}}})(?={_LETTER})")
+_PORTION = 100 * _STEP  # words of a text that are scored at a time
+
+
+def _next_words(n: int) -> re.Pattern[str]:
+    return re.compile(f"(?:(?:(?!{_LETTER})[\\x00-\\x7f])*+{_LETTER}++){{{n}}}+")
+
+
+_NEXT = {n: _next_words(n) for n in (_STEP, _STEP + 1, _PORTION)}
+
+
+def portions(text: str) -> Iterator[str]:
+    """Cut a text into overlapping portions that together have exactly its windows."""
+    text, start = _OVERLONG.sub(r"\1 ", text.lower()), 0
+    while len(text) - start > _PORTION and (whole := _NEXT[_PORTION].match(text, start)) and _NEXT[_STEP + 1].match(text, whole.end()):
+        yield text[start : _NEXT[_STEP].match(text, whole.end()).end()]
+        start = whole.end()
+    yield text[start:]
 
 
 def _places(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Hash places of words and of byte sequences, first bytes of words, first words of texts.
+    """Hash places of words and of byte sequences, first bytes of words, first words of lower-case texts.
 
     A sequence that reaches past its word has place 0, which never holds evidence.
     """
-    raw, at = text_bytes(pa.array([f" {text.lower()} " for text in texts], pa.large_string()))
+    raw, at = text_bytes(pa.array([f" {text} " for text in texts], pa.large_string()))
     raw = np.where(_LETTERS[raw], raw, np.uint8(32))
     starts, ends, first = word_bounds(raw, at, _LETTERS)
     places = [(hash_spans(raw, starts, ends) % np.uint64(_SIZE - 1)).astype(np.int64) + 1]
@@ -60,7 +81,21 @@ class Model:
     weights: dict[str, np.ndarray]
 
     def score(self, texts: list[str]) -> np.ndarray:
-        """Highest window score of each text."""
+        """Highest window score of each text, in memory that doesn't grow with its length."""
+        out, some, owners, size = np.zeros(len(texts)), [], [], 0
+        for i, text in enumerate(texts):
+            for portion in portions(text):
+                some.append(portion)
+                owners.append(i)
+                size += len(portion)
+                if size > 1 << 20:
+                    np.maximum.at(out, owners, self._score(some))
+                    some, owners, size = [], [], 0
+        if some:
+            np.maximum.at(out, owners, self._score(some))
+        return out
+
+    def _score(self, texts: list[str]) -> np.ndarray:
         places, starts, first = _places(texts)
         inputs = word_inputs([table[p] for table, p in zip(self.evidence, places, strict=True)], starts)
         windows, of_text = cut_windows(inputs, first)
@@ -144,6 +179,7 @@ def train(texts: list[str], toxic: list[int], steps: int = 1200, seed: int = 5)
     the evidence it meets, as a new text has none there.
     """
     y, random = np.array(toxic, np.int64), np.random.default_rng(seed)
+    texts = [_OVERLONG.sub(r"\1 ", text.lower()) for text in texts]
     counts = np.zeros((2, 1 + len(_GRAMS), _SIZE), np.float32)
     for text, label in zip(texts, toxic, strict=True):
         for kind, place in enumerate(_places([text])[0]):
@@ -213,7 +249,11 @@ def score_toxicity(docs: DataFrame, model: Model | None) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: Model | None, threshold: float = 0.7) -> DataFrame:
-    """Keep the rows whose text scores below the threshold, with all their columns."""
+    """Keep the rows whose text scores below the threshold, with all their columns.
+
+    A null text is scored as an empty one.  Repeated rows stay repeated, and
+    without a model all rows stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
