@@ -2,7 +2,9 @@
 
 The ids that fail a filter are stored, one table per filter.  What a filter
 removes after others is then an anti-join of its table with theirs, and what
-they had removed already a semi-join.  Only the set of earlier filters
+they had removed already a semi-join.  These tables grow with the corpus while
+their compressed files stay small, so the joins are told to sort both sides
+rather than to send one whole to every task.  Only the set of earlier filters
 matters, not their order, so all orders follow from one small table of counts
 by filter and set.  Documents that fail no filter survive every set; of them
 only the number is needed.
@@ -40,7 +42,7 @@ def text_failures(docs: DataFrame) -> DataFrame:
                        F.col("text").rlike("[#$%&*|]").alias("D"))
     read = _stored(read, "rows")
     # The first id of each text is looked up by id, so that many copies of a text are no hot key.
-    firsts = read.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
+    firsts = read.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True)).hint("merge")
     return (read.join(firsts, ["doc_id", "digest"], "left")
             .select("row", "doc_id", "lang", "A", "B", "C", "D", (F.col("doc_id").isNotNull() & F.col("first").isNull()).alias("E")))
 
@@ -58,7 +60,7 @@ def audit_filters(failures: DataFrame, labels: DataFrame, filters: str = "ABCDE"
     unique_fails, good_lost, toxic_lost and shapley: what the step's filter
     removes, summed over all orders.
     """
-    marks = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    marks = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")).hint("merge")
     rows = failures.select("row", "doc_id", F.coalesce("lang", F.lit("")).alias("part"), *filters)
     parts = rows.groupBy("part").agg(F.count(F.lit(1)).alias("documents"))
     failed = F.filter(F.array(*[F.when(F.col(name), F.lit(name)) for name in filters]), lambda name: name.isNotNull())
@@ -70,7 +72,7 @@ def audit_filters(failures: DataFrame, labels: DataFrame, filters: str = "ABCDE"
     bit = F.element_at(F.create_map(*[F.lit(x) for i, name in enumerate(filters) for x in (name, 1 << i)]), F.col("filter"))
     sets = F.sequence(F.lit(0), F.lit((1 << len(filters)) - 1))
     tried = by_filter.select("*", F.explode(F.filter(sets, lambda s: s.bitwiseAND(bit) == 0)).alias("earlier"))
-    gone = by_filter.select("row", F.explode(F.filter(sets, lambda s: s.bitwiseAND(bit) != 0)).alias("earlier"))
+    gone = by_filter.select("row", F.explode(F.filter(sets, lambda s: s.bitwiseAND(bit) != 0)).alias("earlier")).hint("merge")
     key = ["part", "filter", "earlier"]
 
     def count(condition: Column) -> Column:

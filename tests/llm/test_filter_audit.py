@@ -54,3 +54,14 @@ def test_empty_tables(spark):
     assert audit_filters(text_failures(docs), labels).count() == 0
     one = spark.createDataFrame([(1, LONG, "en")], docs.schema)
     assert {tuple(r[3:]) for r in audit_filters(text_failures(one), labels).collect()} == {(1, 0, 0, 0, 0, 0, 0)}
+
+
+def test_growing_tables_are_never_sent_whole(spark):
+    """Also on a small corpus, where the planner would choose to: its files say little about the rows in them."""
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(TEXTS)], "doc_id long, text string, lang string")
+    failures = text_failures(docs)
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    for table in (failures, audit_filters(failures, labels)):
+        plan = table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+        sent = [line for line in plan.split("\n") if "BroadcastHashJoin" in line]
+        assert not [line for line in sent if "LeftAnti" in line or "LeftSemi" in line or "doc_id" in line]
