@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazard_supply.operators import exposure
-from hazard_supply.operators.ordering import global_position, running_totals
+from hazard_supply.operators.ordering import global_position, running_totals, send_if_few
 from hazard_supply.operators.risk import risk_band, shortfall_points, days_of_supply, weather_points
 from hazard_supply.schemas import ALERT_COLUMNS
 
@@ -145,25 +145,27 @@ def compact_history(alerts: DataFrame) -> DataFrame:
     """Each alert-county record once per unbroken run of retrievals that listed it.
 
     A record is all columns but ``retrieved_at``; repeated rows count once, and an
-    instant without the record ends its run.  A record is shipped once per task
-    with the instants seen there, and its runs are cut in one pass over them.
+    instant without the record ends its run.  Each row is shipped once, and runs
+    are cut in one pass over a record's rows in the order of their instants.
 
     Adds first_retrieved, last_retrieved and retrievals to the record's columns;
     :func:`restore_retrieval` reverses it.
     """
     record = [c for c in ALERT_COLUMNS if c != "retrieved_at"]
     numbers = global_position(alerts.select("retrieved_at").distinct(), [F.col("retrieved_at")], "n")
-    seen = F.array_sort(F.collect_set(F.struct("n", "retrieved_at")))
-    records = alerts.join(numbers, "retrieved_at").groupBy(*record).agg(seen.alias("seen"))
-
-    def at_edge(step: int) -> Column:
-        """The instants whose neighbour on one side is not the retrieval next to them."""
-        return F.filter("seen", lambda x, i: F.coalesce(F.get("seen", i + step)["n"] != x["n"] + step, F.lit(True)))
-
-    runs = records.select(*record, F.explode(F.arrays_zip(at_edge(-1).alias("first"), at_edge(1).alias("last"))).alias("run"))
-    first, last = F.col("run.first"), F.col("run.last")
-    return runs.select(*record, first["retrieved_at"].alias("first_retrieved"), last["retrieved_at"].alias("last_retrieved"),
-                       (last["n"] - first["n"] + 1).alias("retrievals"))
+    listed = alerts.join(send_if_few(numbers), "retrieved_at").select(*record, "retrieved_at", "n")
+    in_time = Window.partitionBy(*record).orderBy("n")
+    starts = F.coalesce(F.lag("n").over(in_time) < F.col("n") - 1, F.lit(True))
+    ends = F.coalesce(F.lead("n").over(in_time) > F.col("n") + 1, F.lit(True))
+    edges = listed.withColumns({"starts": starts, "ends": ends}).where("starts OR ends")
+
+    def last(column: str) -> Column:
+        """The value at the run's end, which is the row itself or the next edge."""
+        return F.when(F.col("ends"), F.col(column)).otherwise(F.lead(column).over(in_time))
+
+    runs = edges.withColumns({"last_retrieved": last("retrieved_at"), "last_n": last("n")}).where("starts")
+    return runs.select(*record, F.col("retrieved_at").alias("first_retrieved"), "last_retrieved",
+                       (F.col("last_n") - F.col("n") + 1).alias("retrievals"))
 
 
 def restore_retrieval(compacted: DataFrame, retrieved_at: Column) -> DataFrame:

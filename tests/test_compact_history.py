@@ -40,3 +40,14 @@ def test_every_retrieval_comes_back(spark):
         want = alerts.where(F.col("retrieved_at") == F.lit(instant)).select(ALERT_COLUMNS).distinct().collect()
         assert sorted(map(str, restored)) == sorted(map(str, want))
     assert history.compact_history(alerts.limit(0)).count() == 0
+
+
+def test_rows_are_shuffled_once_and_no_sets_are_collected(spark, sf_small):
+    alerts = spark.read.parquet(os.path.join(sf_small, "alert_areas.parquet"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = history.compact_history(alerts)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(alert_id" in plan and "hashpartitioning(retrieved_at" not in plan and "ObjectHashAggregate" not in plan
