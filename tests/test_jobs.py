@@ -423,3 +423,15 @@ def test_repeated_ids_within_a_file(spark):
     got = {(r["file_name"], r["line_no"]): r["error"] for r in jobs.fac_ops.line_errors(typed).collect()}
     assert len(got) == len(rows) and got[("a", 6)] == "bad"
     assert {k for k, v in got.items() if v == "duplicate_facility_id"} == {("a", 5), ("a", 7)}
+
+
+def test_the_report_is_sorted_once(spark, scratch, sf_small, monkeypatch):
+    """The file and the places in it come from one stored table."""
+    frame, sorts = type(spark.range(1)), []
+    order_by = frame.orderBy
+    monkeypatch.setattr(frame, "orderBy", lambda self, *columns, **options: sorts.append(columns) or order_by(self, *columns, **options))
+    places = jobs.export_report(spark, sf_small, out_dir=scratch)
+    assert len(sorts) == 1
+    path, = glob.glob(f"{scratch}/v=*/*.csv")
+    with open(path, newline="") as file:
+        assert [r["facility_id"] for r in csv.DictReader(file)] == [r["facility_id"] for r in places.orderBy("position").collect()]
