@@ -435,3 +435,14 @@ def test_the_report_is_sorted_once(spark, scratch, sf_small, monkeypatch):
     path, = glob.glob(f"{scratch}/v=*/*.csv")
     with open(path, newline="") as file:
         assert [r["facility_id"] for r in csv.DictReader(file)] == [r["facility_id"] for r in places.orderBy("position").collect()]
+
+
+def test_reopening_moves_no_facilities(spark, scratch, sf_small):
+    """County weather is small and goes to them, whatever size the planner expects."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.reopen_build(spark, sf_small, location=f"{scratch}/kept")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning" not in plan
