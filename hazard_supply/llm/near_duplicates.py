@@ -130,45 +130,36 @@ def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(length.sum()) + np.repeat(start - (np.cumsum(length) - length), length)
 
 
-def _confirm(percent: int):
+def _confirm(size: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in ("group", "chunk", "part", "node")])
         group, chunk, part, node = (table.column(c).to_numpy() for c in ("group", "chunk", "part", "node"))
-        sets = table.column("shingles")
+        texts = table.column("text")
         change = (np.diff(group) != 0) | (np.diff(chunk) != 0) | (np.diff(part) != 0)
         cuts = np.concatenate([[0], np.flatnonzero(change) + 1, [len(group)]])
         out = []
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-            arrays = [np.frombuffer(s.as_buffer(), np.uint64) for s in sets[start:end]]
-            out += [(node[start + a], node[start + b]) for a, b in linked_pairs(arrays, percent)]
+            sets = list(shingle_sets(texts[start:end].combine_chunks(), size))
+            out += [(node[start + a], node[start + b]) for a, b in linked_pairs(sets, percent)]
         ends = np.array(out, np.int64).reshape(-1, 2)
         return pa.table({"a": ends[:, 0].copy(), "b": ends[:, 1].copy()})
 
     return run
 
 
-def _sets_of(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), size)], pa.binary())
-            yield pa.record_batch([batch.column("group"), batch.column("node"), batch.column("places"), sets],
-                                  names=["group", "node", "places", "shingles"])
-
-    return run
-
-
 def _links(texts: DataFrame, placed: DataFrame, size: int, percent: int) -> DataFrame:
     """Compare the texts that meet in a place, that is one ``(chunk, part)`` of a group.
 
     ``placed`` has ``doc_id``, ``text_key``, ``group``, ``node``, ``load`` and the
-    ``places`` of each text.  Tasks get about one block each.
+    ``places`` of each text.  Tasks get about one block each.  Texts are shipped
+    rather than their shingle sets, which are larger and hardly compress.
     """
     load = placed.agg(F.sum(F.col("load") * F.array_size("places"))).first()[0] or 0
-    sets = (texts.join(placed.drop("load"), ["doc_id", "text_key"]).dropDuplicates(["node"])
-            .mapInArrow(_sets_of(size), "group long, node long, places array<struct<chunk: int, part: int>>, shingles binary"))
-    return (sets.select("group", "node", "shingles", F.inline("places"))
+    # Repeated rows of a document meet in the join already, so dropping them moves no text again.
+    found = texts.join(placed.drop("load"), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
+    return (found.select("group", "node", "text", F.inline("places"))
             .groupBy(F.pmod(F.xxhash64("group", "chunk", "part"), F.lit(max(1, math.ceil(load / _BLOCK)))).alias("shard"))
-            .applyInArrow(_confirm(percent), "a long, b long"))
+            .applyInArrow(_confirm(size, percent), "a long, b long"))
 
 
 def _compare_groups(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
@@ -227,9 +218,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = (signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b")
              .agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "bands")).alias("first"))
              .select("set_a", "set_b", "first.*", F.monotonically_increasing_id().alias("node")).checkpoint())
-    tables = nodes.select("node", F.expr(
-        f"""explode(flatten(transform(sequence(0, {bands - 1}), i -> transform(sequence(0, {bands - 1}),
-            j -> xxhash64(i, j, bands[i], bands[{bands} + j])))))""").alias("key"))
+    # Nodes meet in a table only if they share both of its bands, so bands of one node alone form no keys.
+    single = nodes.select("node", F.posexplode("bands").alias("i", "band"))
+    shared = single.groupBy("i", "band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("i", "band")
+    tables = (single.join(shared, ["i", "band"]).groupBy("node").agg(F.collect_list(F.struct("i", "band")).alias("bands"))
+              .select("node", F.expr(f"""explode(flatten(transform(filter(bands, x -> x.i < {bands}),
+                  x -> transform(filter(bands, y -> y.i >= {bands}), y -> xxhash64(x.i, y.i, x.band, y.band)))))""").alias("key"))
+              .checkpoint())
     firsts = (tables.groupBy("key").agg(F.min("node").alias("center"), F.max("node").alias("last"))
               .where("center < last").select("key", "center"))
     meetings = tables.join(firsts, "key").where("node > center").select("node", "center").distinct()
