@@ -130,7 +130,9 @@ def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(length.sum()) + np.repeat(start - (np.cumsum(length) - length), length)
 
 
-def _confirm(size: int, percent: int):
+def _confirm(rule: tuple[int, int]):
+    size, percent = rule  # words in a shingle, least likeness
+
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in ("group", "chunk", "part", "node")])
         group, chunk, part, node = (table.column(c).to_numpy() for c in ("group", "chunk", "part", "node"))
@@ -159,7 +161,7 @@ def _links(texts: DataFrame, placed: DataFrame, size: int, percent: int) -> Data
     found = texts.join(placed.drop("load"), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
     return (found.select("group", "node", "text", F.inline("places"))
             .groupBy(F.pmod(F.xxhash64("group", "chunk", "part"), F.lit(max(1, math.ceil(load / _BLOCK)))).alias("shard"))
-            .applyInArrow(_confirm(size, percent), "a long, b long"))
+            .applyInArrow(_confirm((size, percent)), "a long, b long"))
 
 
 def _compare_groups(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
