@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hazard_supply.llm.words import hash_windows, hash_words, mix, slices
 from hazard_supply.operators.components import connected_components
+from hazard_supply.operators.matching import split_by_keys
 from hazard_supply.session import configure
 
 _BAND = 2  # minhashes in a band; a table key joins two bands
@@ -158,7 +159,8 @@ def _links(texts: DataFrame, placed: DataFrame, size: int, percent: int) -> Data
     """
     load = placed.agg(F.sum(F.col("load") * F.array_size("places"))).first()[0] or 0
     # Repeated rows of a document meet in the join already, so dropping them moves no text again.
-    found = texts.join(placed.drop("load"), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
+    likely, _ = split_by_keys(texts, placed, ["doc_id", "text_key"])
+    found = likely.join(placed.drop("load"), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
     return (found.select("group", "node", "text", F.inline("places"))
             .groupBy(F.pmod(F.xxhash64("group", "chunk", "part"), F.lit(max(1, math.ceil(load / _BLOCK)))).alias("shard"))
             .applyInArrow(_confirm((size, percent)), "a long, b long"))
@@ -192,7 +194,7 @@ def _compare_groups(texts: DataFrame, members: DataFrame, size: int, percent: in
                  if(is_rest, transform(sequence(0, parts - 1), p -> struct(cast(pmod(xxhash64(node, 1), chunks) as int) as chunk, p as part)),
                     cast(array() as array<struct<chunk: int, part: int>>)))""")))
     more = _links(texts, again.select("group", "node", "doc_id", "text_key", "load", "places"), size, percent)
-    return connected_components(links.union(more))
+    return connected_components(linked.union(more))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

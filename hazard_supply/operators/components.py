@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazard_supply.session import configure
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+
+
 def _attach_to_smallest(links: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the smallest node next to it."""
-    both = links.union(links.select("b", "a"))
-    smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return (both.join(smallest, "a").where("b > a")
-            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+    smallest = F.least("a", F.min("b").over(Window.partitionBy("a")))
+    return (_both_ways(links).withColumn("m", smallest).distinct().where("b > a")
+            .select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _gather_smaller(links: DataFrame) -> DataFrame:
     """Tie the smaller neighbours of a node, and the node, to the smallest of them."""
-    down = links.where("a > b")
-    smallest = down.groupBy("a").agg(F.min("b").alias("m"))
-    siblings = down.join(smallest, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return siblings.union(smallest.select("a", "m")).distinct()
+    smallest = F.min("b").over(Window.partitionBy("a"))
+    return (links.withColumn("m", smallest).distinct()
+            .select(F.expr("if(b > m, b, a)").alias("a"), F.col("m").alias("b")))
+
+
+def _is_settled(links: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other neighbour."""
+    around = _both_ways(links).groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+    return not around.where("low < a AND low < high").take(1)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,25 +40,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     component)`` for the nodes that occur in a link between two different
     nodes.
 
-    Two rewritings alternate, each an aggregation and a join on one column:
-    larger neighbours move to the smallest node around, then smaller ones
-    do.  Links never multiply, and a chain shortens by a factor each time, so
-    the number of steps grows with the logarithm of its length.  It ends only
-    when a step changes nothing.
+    Two rewritings alternate, each with one shuffle: larger neighbours move to
+    the smallest node around, then smaller ones do.  Links never multiply, and
+    a chain shortens by a factor each time, so the number of steps grows with
+    the logarithm of its length.  It ends when every node is tied to the
+    smallest one of its component and to nothing else.
     """
     configure(links.sparkSession)
     first, second = links.columns
     links = (links.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"),
                           (F.col(first) != F.col(second)).alias("differ"))
-             .where("differ").select("a", "b").distinct().checkpoint())
-    state = None
-    while True:
-        links = _gather_smaller(_attach_to_smallest(links).checkpoint()).checkpoint()
-        seen = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                links.select("b", "b").distinct())
-        state = seen
+             .where("differ").select("a", "b").checkpoint())
+    while not _is_settled(links):
+        links = _gather_smaller(_attach_to_smallest(links)).checkpoint()
+    labels = F.array(*[F.struct(F.col(end).alias("node"), F.col("b").alias("component")) for end in ("a", "b")])
+    return links.select(F.inline(labels)).distinct()
 
 
 def county_alert_components(alerts: DataFrame) -> DataFrame:
