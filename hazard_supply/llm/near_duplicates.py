@@ -248,7 +248,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group of near-duplicates, with all its columns; repeated rows go."""
-    kept = near_duplicates(docs, shingle_words, percent).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key"))
-    same = docs["doc_id"].eqNullSafe(kept["_kept_id"]) & (F.xxhash64(docs["text"]) == kept["_kept_key"])
-    return docs.join(kept, same, "left_semi").dropDuplicates()
+    decided = near_duplicates(docs, shingle_words, percent).groupBy("doc_id", "text_key").agg(
+        F.max("kept").alias("kept"), F.count(F.lit(1)).alias("times"))
+    # Most rows stay and occur once; only the others are moved.
+    special = decided.where("NOT kept OR times > 1").select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"), F.col("kept").alias("_kept")).checkpoint()
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    likely, others = split_by_keys(keyed, special, ["_text_key"])
+    same = likely["doc_id"].eqNullSafe(special["_id"]) & (likely["_text_key"] == special["_text_key"])
+    left = likely.join(special.where("NOT _kept"), same, "left_anti").dropDuplicates()
+    return left.union(others).drop("_text_key")
