@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazard_supply.llm.words import hash_spans, hash_windows, hash_words, mix, slices, text_bytes, word_bounds
+from hazard_supply.operators.matching import split_by_keys
 from hazard_supply.session import configure
 
 _GRAM = 8  # words in the runs that anchors are chosen from
@@ -180,14 +181,21 @@ def mark_repeated(docs: DataFrame, size: int) -> DataFrame:
     compared = shared.where("different > 1")
     wanted = compared.groupBy("id", "text_key").agg(F.collect_list(F.struct("anchor", "piece", "times", "start", "n")).alias("wanted"))
     shards = max(1, math.ceil(compared.count() / _SHARD))
-    masks = (texts.join(wanted, ["id", "text_key"]).select("text", "wanted")
+    likely, _ = split_by_keys(texts, compared, ["id", "text_key"])
+    masks = (likely.join(wanted, ["id", "text_key"]).select("text", "wanted")
              .mapInArrow(_cut_pieces(size), "anchor long, piece long, times long, words binary")
              .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
              .applyInArrow(_match(size), "anchor long, piece long, mask binary"))
     whole = shared.where("different = 1").select("anchor", "piece", F.lit(None).cast("binary").alias("mask"))
     found = masks.union(whole).checkpoint()
     return (runs.join(found, ["anchor", "piece"]).select("text_key", "start", "n", "mask").distinct()
-            .groupBy("text_key").agg(F.collect_list(F.struct("start", "n", "mask")).alias("marks")))
+            .groupBy("text_key").agg(F.collect_list(F.struct("start", "n", "mask")).alias("marks")).checkpoint())
+
+
+def _with_marks(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add the ``marks`` of each text, null where it has none; only texts that may have some are moved."""
+    likely, others = split_by_keys(texts, marks, ["text_key"])
+    return likely.join(marks, "text_key", "left").unionByName(others.withColumn("marks", F.lit(None).cast(marks.schema["marks"].dataType)))
 
 
 def repeated_words(n_words: int, marks: list[dict] | None, size: int) -> np.ndarray:
@@ -229,7 +237,7 @@ def repeated_digests(docs: DataFrame, size: int = 35) -> DataFrame:
         return pa.record_batch([batch.column("doc_id"), pa.array([len(g) for *_, g in texts], pa.int64()), pa.array([int(g.sum()) for *_, g in texts], pa.int64()),
                                 pa.array([hashlib.sha256(k).hexdigest() for k in kept])], names=["doc_id", "n_words", "n_removed", "kept_sha256"])
 
-    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(mark_repeated(docs, size), "text_key", "left")
+    marked = _with_marks(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), mark_repeated(docs, size))
     return marked.select("doc_id", "text", "marks").mapInArrow(_each_text(size, finish), "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
@@ -253,5 +261,5 @@ def remove_repeated(docs: DataFrame, size: int = 50) -> DataFrame:
             left.append(None if old else b"".join([*parts, raw[done:]]).decode())
         return pa.record_batch([*batch.columns[: at], pa.array(left, pa.string()), *batch.columns[at + 1 : len(names)]], names=names)
 
-    marked = docs.select(*columns, F.col("text"), F.xxhash64("text").alias("text_key")).join(mark_repeated(docs, size), "text_key", "left")
+    marked = _with_marks(docs.select(*columns, F.col("text"), F.xxhash64("text").alias("text_key")), mark_repeated(docs, size))
     return marked.select(*[f"c{i}" for i in range(len(columns))], "text", "marks").mapInArrow(_each_text(size, finish), docs.schema)
