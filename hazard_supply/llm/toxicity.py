@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazard_supply.llm.words import gram_hashes, hash_spans, slices, text_bytes, word_bounds
+from hazard_supply.session import configure
 
 _SIZE = 1 << 20  # places of hashed words and byte sequences
 _GRAMS = (5, 7)  # bytes in a sequence, counting the space around a word
@@ -236,10 +237,10 @@ def score_toxicity(docs: DataFrame, model: Model | None) -> DataFrame:
     text is empty.  Returns one row per input row: ``doc_id``, ``text_key`` (hash
     of the text) and ``score``, which is 0 without a model.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = configure(docs.sparkSession).sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=1 << 20):
+        for batch in slices(batches):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             scores = shared.value.score(texts) if shared.value else np.zeros(len(texts))
             yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array(scores.astype(np.float64))],
@@ -254,10 +255,10 @@ def drop_toxic(docs: DataFrame, model: Model | None, threshold: float = 0.7) ->
     A null text is scored as an empty one.  Repeated rows stay repeated, and
     without a model all rows stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = configure(docs.sparkSession).sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=1 << 20):
+        for batch in slices(batches):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             yield batch.filter(pa.array(shared.value.score(texts) < threshold)) if shared.value else batch
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BLOCK = 1 << 21  # bytes hashed at once; bounds the working arrays
+_BITS = 18  # 2**18 bytes or values are hashed at once; bounds the working arrays
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 LOWER = np.arange(256, dtype=np.uint8)
@@ -65,9 +65,9 @@ def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     """Hash of each span of bytes or of 64-bit values; spans are in order of their starts and ends."""
     out, i = np.empty(len(starts), np.uint64), 0
     while i < len(starts):
-        j = max(i + 1, int(np.searchsorted(ends, starts[i] + _BLOCK, "right")))
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + (1 << _BITS), "right")))
         part = raw[starts[i] : ends[j - 1]]
-        bits = max(21, int(len(part)).bit_length())
+        bits = max(_BITS + 1, int(len(part)).bit_length())
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum((_BYTE_VALUE[part] if raw.dtype == np.uint8 else part) * _powers(bits, _BASE)[: len(part)], out=total[1:])
         s, e = starts[i:j] - starts[i], ends[i:j] - starts[i]
@@ -95,8 +95,12 @@ def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``most`` bytes of text, or one row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``most`` bytes of text, or one row.
+
+    The working arrays of a slice take many times its bytes, and a Python worker
+    keeps the most it ever took.
+    """
     for batch in batches:
         _, at = text_bytes(batch.column(column))
         i = 0
